@@ -13,6 +13,18 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 # Declared column types per table, in the order the public results database lists them.
 SCHEMAS: dict[str, list[tuple[str, str]]] = {
@@ -63,6 +75,28 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
 
 TABLE_NAMES = tuple(SCHEMAS)
 
+# Spark types of the type names used in the declared schemas.
+SPARK_TYPES: dict[str, DataType] = {
+    "bigint": LongType(),
+    "int": IntegerType(),
+    "double": DoubleType(),
+    "string": StringType(),
+    "boolean": BooleanType(),
+    "date": DateType(),
+    "array<int>": ArrayType(IntegerType()),
+    "array<boolean>": ArrayType(BooleanType()),
+    "array<string>": ArrayType(StringType()),
+}
+
+
+def struct_of(columns: list[tuple[str, str]]) -> StructType:
+    """A StructType from (name, type name) pairs; usable without a running session."""
+    return StructType([StructField(c, SPARK_TYPES[t], True) for c, t in columns])
+
+
+def table_schema(name: str) -> StructType:
+    return struct_of(SCHEMAS[name])
+
 # Tables whose size is fixed whatever the data volume; only these are broadcast unconditionally.
 FIXED_SIZE_TABLES = ("constructors", "status_codes")
 

@@ -1,12 +1,304 @@
-"""Streaming and incremental jobs."""
+"""Streaming and incremental jobs: live laps led, on-track moves, title fight, season totals.
+
+Each job reads its fact table as a Structured Streaming file source (new
+Parquet files landing in a folder are new rows; rows stored late or
+re-delivered are handled), keeps exact per-key state in the streaming
+checkpoint, and writes results to a stored table with ``foreachBatch``
+(see ``store``).  A stop and restart resumes from the checkpoint: offsets and
+state are committed with each batch, and a re-run batch rewrites the same
+rows, so nothing counts twice.
+
+The ``*_job`` functions run a job over a folder of tables until all present
+rows are read (``availableNow``) and return the stored table.
+"""
 
 from __future__ import annotations
 
-INCREMENTAL_SEASON_RESULTS_SQL = ""
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
+
+from lapforge.functions.expressions import digits_only, finishing_place, round_half_even_ratio
+from lapforge.functions.sql import RES_CTE
+from lapforge.operators import championship as ch
+from lapforge.sources.storage import run_folder
+from lapforge.sources.tables import fixed, load_tables, struct_of, table_schema
+from lapforge.streaming.store import read_stored, replace_keys
+
+SINCE = 2015
+LAP_KEY = ["raceId", "driverId", "lap", "position", "milliseconds"]
+
+
+def table_stream(spark: SparkSession, folder: str, file_glob: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming read of the Parquet files in ``folder`` matching ``file_glob``, typed as table ``name``."""
+    reader = spark.readStream.schema(table_schema(name)).option("pathGlobFilter", file_glob)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
+
+
+@dataclass
+class StreamPaths:
+    """Where a streaming job keeps its checkpoint and its stored tables."""
+
+    root: str
+
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.root}/checkpoint"
+
+    def table(self, name: str) -> str:
+        return f"{self.root}/tables/{name}"
+
+
+def _start(stream: DataFrame, paths: StreamPaths, handler, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.outputMode("update").foreachBatch(handler).option("checkpointLocation", paths.checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+# Laps led
+
+
+LAPS_LED_SCHEMA = struct_of([("year", "int"), ("driverId", "bigint"), ("laps_led", "bigint")])
+
+
+def start_live_laps_led(
+    spark: SparkSession, laps: DataFrame, races: DataFrame, paths: StreamPaths, available_now: bool = False
+) -> StreamingQuery:
+    """Keep ``laps_led`` per season and driver current from a stream of lap rows.
+
+    Exact copies are dropped by a streaming de-duplication on the whole lap
+    row (its state holds the lead laps seen so far, spread over the shuffle
+    partitions); the count per season and driver is a streaming aggregate whose
+    updated rows replace their stored rows.
+    """
+    calendar = races.filter(F.col("year") >= SINCE).select("raceId", "year")
+    counts = (
+        laps.filter(F.col("position") == 1)
+        .select(*LAP_KEY)
+        .dropDuplicates(LAP_KEY)
+        .join(calendar, "raceId")
+        .groupBy("year", "driverId")
+        .agg(F.count(F.lit(1)).alias("laps_led"))
+    )
+    table = paths.table("laps_led")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("year", "driverId", "laps_led")
+        replace_keys(spark, table, ["year", "driverId"], rows, rows)
+
+    return _start(counts, paths, handle, available_now)
+
+
+def live_laps_led_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Laps led from 2015, with the lap table read as a stream to the end."""
+    t = load_tables(spark, data_dir)
+    paths = StreamPaths(run_folder(spark, "live_laps_led"))
+    stream = table_stream(spark, data_dir, "lap_times.parquet", "lap_times")
+    start_live_laps_led(spark, stream, t.races, paths, available_now=True).awaitTermination()
+    return read_stored(spark, paths.table("laps_led"), LAPS_LED_SCHEMA)
+
+
+# On-track moves
+
+CAR_STATE = struct_of([("year", "int"), ("laps", "array<int>"), ("positions", "array<int>"), ("pits", "array<boolean>")])
+CAR_MOVES = struct_of([("raceId", "bigint"), ("driverId", "bigint"), ("year", "int"), ("gained", "bigint"), ("lost", "bigint"), ("counted", "bigint")])
+MOVES_SCHEMA = struct_of([("year", "int"), ("driverId", "bigint"), ("gained", "bigint"), ("lost", "bigint"), ("gain_ratio", "double")])
+
+
+def car_moves_from_laps(laps: pd.DataFrame) -> tuple[int, int, int]:
+    """Gained, lost and counted rows of one car's race from its (lap, position, pit) rows.
+
+    Rows are ordered by lap; a row counts when a previous row exists and
+    neither it nor the previous row is a pit lap.
+    """
+    laps = laps.drop_duplicates("lap").sort_values("lap")
+    pos = laps["position"].to_numpy()
+    pit = laps["pit"].to_numpy()
+    if len(pos) < 2:
+        return 0, 0, 0
+    delta = pos[:-1] - pos[1:]
+    ok = ~(pit[1:] | pit[:-1])
+    d = delta[ok]
+    return int(d[d > 0].sum()), int(-d[d < 0].sum()), int(ok.sum())
+
+
+def _update_car(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    race_id, driver_id = key
+    if state.exists:
+        year, laps, positions, pits = state.get
+        known = pd.DataFrame({"lap": list(laps), "position": list(positions), "pit": list(pits)})
+    else:
+        year, known = None, pd.DataFrame({"lap": [], "position": [], "pit": []})
+    frames = [known]
+    for b in batches:
+        if year is None and len(b):
+            year = int(b["year"].iloc[0])
+        frames.append(b[["lap", "position", "pit"]])
+    rows = pd.concat(frames, ignore_index=True)
+    rows = rows.astype({"lap": "int64", "position": "int64", "pit": "bool"}).drop_duplicates("lap").sort_values("lap")
+    state.update((year, rows["lap"].tolist(), rows["position"].tolist(), rows["pit"].tolist()))
+    gained, lost, counted = car_moves_from_laps(rows)
+    yield pd.DataFrame(
+        {"raceId": [race_id], "driverId": [driver_id], "year": [year], "gained": [gained], "lost": [lost], "counted": [counted]}
+    )
+
+
+def start_live_position_moves(
+    spark: SparkSession, laps: DataFrame, races: DataFrame, pit_stops: DataFrame, paths: StreamPaths,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Keep places gained and lost per season and driver current from a stream of lap rows.
+
+    Each lap row is tagged with its pit flag by a stream-static join, then a
+    stateful operator keyed by (race, car) keeps that car's laps of the race (a
+    race's worth of rows) and re-derives its moves whenever a row arrives, so a
+    late row corrects the deltas around it.  Per-car rows are stored; the
+    season totals of the touched drivers are re-aggregated from them.
+    """
+    calendar = races.filter(F.col("year") >= SINCE).select("raceId", "year")
+    stops = pit_stops.select("raceId", "driverId", "lap").distinct().withColumn("pit", F.lit(True))
+    tagged = (
+        laps.select(*LAP_KEY)
+        .join(calendar, "raceId")
+        .join(stops, ["raceId", "driverId", "lap"], "left")
+        .select("raceId", "driverId", "year", "lap", "position", F.coalesce("pit", F.lit(False)).alias("pit"))
+    )
+    cars = tagged.groupBy("raceId", "driverId").applyInPandasWithState(
+        _update_car, CAR_MOVES, CAR_STATE, "update", GroupStateTimeout.NoTimeout
+    )
+    car_table, moves_table = paths.table("car_moves"), paths.table("position_moves")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        replace_keys(spark, car_table, ["year", "raceId", "driverId"], batch, batch)
+        touched = batch.select("year", "driverId").distinct()
+        stored = read_stored(spark, car_table, CAR_MOVES).join(touched, ["year", "driverId"], "left_semi")
+        totals = (
+            stored.groupBy("year", "driverId")
+            .agg(F.sum("gained").alias("gained"), F.sum("lost").alias("lost"), F.sum("counted").alias("_n"))
+            .filter(F.col("_n") > 0)
+            .select(
+                "year", "driverId", F.col("gained").cast("long"), F.col("lost").cast("long"),
+                round_half_even_ratio("gained", "lost", 2).alias("gain_ratio"),
+            )
+        )
+        replace_keys(spark, moves_table, ["year", "driverId"], touched, totals)
+
+    return _start(cars, paths, handle, available_now)
+
+
+def live_position_moves_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-track moves from 2015, with the lap table read as a stream to the end."""
+    t = load_tables(spark, data_dir)
+    paths = StreamPaths(run_folder(spark, "live_position_moves"))
+    stream = table_stream(spark, data_dir, "lap_times.parquet", "lap_times")
+    start_live_position_moves(spark, stream, t.races, t.pit_stops, paths, available_now=True).awaitTermination()
+    return read_stored(spark, paths.table("position_moves"), MOVES_SCHEMA)
+
+
+# Title fight
+
+ROUND_POINTS_SCHEMA = struct_of([("year", "int"), ("driverId", "bigint"), ("round", "int"), ("points", "double")])
+TITLE_SCHEMA = struct_of([("year", "int"), ("driverId", "bigint"), ("round", "int"), ("cum_points", "double")])
+
+
+def start_live_title_fight(
+    spark: SparkSession, results: DataFrame, sprint_results: DataFrame, races: DataFrame, paths: StreamPaths,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Keep running points per season, driver and calendar round current from result streams.
+
+    Race and sprint rows are summed per (year, driver, round) by a streaming
+    aggregate; each batch stores the changed round totals and recomputes the
+    running totals of the touched driver-seasons over the whole calendar, so
+    a result arriving after later rounds still lands in its own round.
+    """
+    calendar = races.filter(F.col("year") >= SINCE).select("raceId", "year", "round")
+    facts = results.select("raceId", "driverId", "points").unionByName(sprint_results.select("raceId", "driverId", "points"))
+    per_round = facts.join(calendar, "raceId").groupBy("year", "driverId", "round").agg(F.sum("points").alias("points"))
+    rounds = ch.calendar_rounds(races, SINCE)
+    points_table, title_table = paths.table("round_points"), paths.table("title_fight")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        replace_keys(spark, points_table, ["year", "driverId", "round"], batch, batch.select(*ROUND_POINTS_SCHEMA.fieldNames()))
+        touched = batch.select("year", "driverId").distinct()
+        stored = read_stored(spark, points_table, ROUND_POINTS_SCHEMA).join(touched, ["year", "driverId"], "left_semi")
+        fight = ch.title_fight(stored, rounds).select(*TITLE_SCHEMA.fieldNames())
+        replace_keys(spark, title_table, ["year", "driverId"], touched, fight)
+
+    return _start(per_round, paths, handle, available_now)
+
+
+def live_title_fight_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running title points from 2015, with results and sprint results read as streams to the end."""
+    t = load_tables(spark, data_dir)
+    paths = StreamPaths(run_folder(spark, "live_title_fight"))
+    res = table_stream(spark, data_dir, "results.parquet", "results")
+    spr = table_stream(spark, data_dir, "sprint_results.parquet", "sprint_results")
+    start_live_title_fight(spark, res, spr, t.races, paths, available_now=True).awaitTermination()
+    return read_stored(spark, paths.table("title_fight"), TITLE_SCHEMA)
+
+
+# Season totals
+
+SEASON_TOTALS_SCHEMA = struct_of([("year", "int"), ("driverId", "bigint"), ("races", "bigint"), ("wins", "bigint"), ("podiums", "bigint"), ("dnf", "bigint"), ("race_points", "double"), ("last_round", "int")])
+
+
+def start_incremental_season_results(
+    spark: SparkSession, results: DataFrame, races: DataFrame, status_codes: DataFrame, constructors: DataFrame,
+    paths: StreamPaths, available_now: bool = False,
+) -> StreamingQuery:
+    """Merge newly arrived results rows into stored season totals per driver.
+
+    Only rows matching a race, a status code and a team count.  The totals are
+    a streaming aggregate per (year, driver); each batch upserts the changed
+    season rows into the stored table.
+    """
+    calendar = races.filter(F.col("year") >= SINCE).select("raceId", "year", "round")
+    fin = finishing_place("positionText")
+    totals = (
+        results.join(calendar, "raceId")
+        .join(fixed(status_codes.select("statusId")), "statusId")
+        .join(fixed(constructors.select("constructorId")), "constructorId")
+        .withColumns({"fin": fin, "classified": digits_only("positionText")})
+        .groupBy("year", "driverId")
+        .agg(
+            F.count(F.lit(1)).alias("races"),
+            F.count_if(F.col("fin") == 1).alias("wins"),
+            F.count_if(F.col("fin") <= 3).alias("podiums"),
+            F.count_if(~F.col("classified")).alias("dnf"),
+            F.sum("points").alias("race_points"),
+            F.max("round").alias("last_round"),
+        )
+    )
+    table = paths.table("season_totals")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*SEASON_TOTALS_SCHEMA.fieldNames())
+        replace_keys(spark, table, ["year", "driverId"], rows, rows)
+
+    return _start(totals, paths, handle, available_now)
 
 
-def live_laps_led_job(spark, data_dir):
-    raise NotImplementedError
+def incremental_season_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season totals from 2015, merged batch by batch from the results stream."""
+    t = load_tables(spark, data_dir)
+    paths = StreamPaths(run_folder(spark, "incremental_season_results"))
+    res = table_stream(spark, data_dir, "results.parquet", "results")
+    start_incremental_season_results(spark, res, t.races, t.status_codes, t.constructors, paths, True).awaitTermination()
+    return read_stored(spark, paths.table("season_totals"), SEASON_TOTALS_SCHEMA)
 
 
-live_position_moves_job = incremental_season_results_job = live_title_fight_job = live_laps_led_job
+INCREMENTAL_SEASON_RESULTS_SQL = f"""
+WITH {RES_CTE}
+SELECT year, driverId, COUNT(*) AS races, COUNT(*) FILTER (WHERE fin = 1) AS wins, COUNT(*) FILTER (WHERE fin <= 3) AS podiums,
+       COUNT(*) FILTER (WHERE NOT classified) AS dnf, SUM(points) AS race_points, MAX(round) AS last_round
+FROM res WHERE year >= {SINCE} GROUP BY year, driverId
+"""
