@@ -1,9 +1,128 @@
-"""Driver documents: every section for every driver, written as JSON."""
+"""The whole build: every section for every driver, written as JSON documents.
+
+Output layout under the target folder:
+
+* ``drivers/`` - one JSON object per driver: name, career totals, titles and
+  title years, wins by starting slot (JSON object keys are text), and per-season lists (season summary,
+  round-range split, overtaking place, running title points).  Every nested
+  list is bounded by the number of seasons (or seasons times rounds), never
+  by the number of races, so no document grows with a driver's race count.
+* ``timeline/``, ``comebacks/``, ``slams/`` - per-race rows keyed by driverId,
+  kept as rows rather than nested, since a long career has many races.
+* ``league/<section>/`` - sections stored once: lap leaders per season, slam
+  leaders and totals, cross-era profiles and axis shares, overtaking tables,
+  final standings and the date the data runs to.
+
+Shared intermediates (matched results, flagged laps, qualifying times) are
+persisted for the duration of the build and released at the end.
+"""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lapforge.operators import championship as ch
+from lapforge.operators import laps, profiles, qualifying, results, seasons, slams
+from lapforge.sources.sinks import write_json
+from lapforge.sources.storage import run_folder
+from lapforge.sources.tables import RacingTables, load_tables
+
+
+def _nest(df: DataFrame, order: list[str], name: str, key: str = "driverId") -> DataFrame:
+    """Per ``key``, the rows of ``df`` as an ordered array of structs named ``name``."""
+    cols = [c for c in df.columns if c != key]
+    ordered = order + [c for c in cols if c not in order]
+    return df.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(*ordered))).alias(name))
+
+
+def driver_documents(t: RacingTables) -> tuple[dict[str, DataFrame], list[DataFrame]]:
+    """All sections of the build as DataFrames, and the persisted intermediates to release."""
+    keep = StorageLevel.MEMORY_AND_DISK
+    res = results.enriched(t.results, t.races, t.status_codes, t.constructors).persist(keep)
+    flagged = laps.flagged_laps(t.lap_times, t.pit_stops, t.races).persist(keep)
+    times = qualifying.qualifying_times(t.qualifying, t.races).persist(keep)
+    lead = laps.lead_laps(t.lap_times, t.races)
+    led = laps.laps_led(lead)
+    fastest = qualifying.fastest_teammate(times)
+    gaps = qualifying.weekend_gaps(fastest)
+    summary = seasons.season_summary(
+        results.season_results(res),
+        results.pole_counts(res),
+        qualifying.qualifying_summary(times),
+        results.sprint_points(t.sprint_results, t.races),
+        laps.lead_share(laps.season_laps(t.lap_times, t.races)),
+        laps.position_moves(laps.lap_deltas(flagged)),
+        qualifying.teammate_h2h(times, t.drivers),
+        qualifying.season_quali_gap(gaps),
+    )
+    split = seasons.season_split(res, t.sprint_results, t.races, lead)
+    pool = laps.overtake_pool(flagged, t.results, t.races)
+    finals = ch.final_standings(t.driver_standings, t.races)
+    fight = ch.title_fight(ch.counted_points(t.results, t.sprint_results, t.races), ch.calendar_rounds(t.races))
+    slam_laps = slams.slam_laps(t.lap_times, t.races)
+    flags = slams.grand_slam_flags(res, slam_laps)
+    prof = profiles.driver_profiles(res, finals, t.drivers)
+    grid_wins = results.wins_by_grid(res).groupBy("driverId").agg(
+        F.map_from_entries(
+            F.transform(
+                F.sort_array(F.collect_list(F.struct("grid", "wins"))),
+                lambda e: F.struct(e["grid"].cast("string").alias("grid"), e["wins"].alias("wins")),
+            )
+        ).alias("wins_by_grid")
+    )
+    names = results.driver_names(t.drivers)
+    career = results.career_totals(res, t.sprint_results, t.races, led)
+    career = career.select("driverId", F.struct(*[c for c in career.columns if c != "driverId"]).alias("career"))
+    docs = (
+        names.join(career, "driverId", "left")
+        .join(ch.title_counts(finals, t.drivers), "driverId", "left")
+        .join(ch.champion_years(finals).withColumnRenamed("years", "title_years"), "driverId", "left")
+        .join(grid_wins, "driverId", "left")
+        .join(_nest(summary, ["year"], "seasons"), "driverId", "left")
+        .join(_nest(split, ["year", "label"], "split"), "driverId", "left")
+        .join(_nest(laps.overtake_rank(pool), ["year"], "overtake_places"), "driverId", "left")
+        .join(_nest(fight, ["year", "round"], "title_fight"), "driverId", "left")
+        .join(prof.select("driverId", F.struct(*[c for c in prof.columns if c != "driverId"]).alias("profile")), "driverId", "left")
+    )
+    sections = {
+        "drivers": docs,
+        "timeline": results.race_timeline(res),
+        "comebacks": results.comebacks(res),
+        "slams": slams.driver_slams(flags, res),
+        "league/excluded_slams": slams.excluded_slams(flags, res),
+        "league/lap_leaders_by_season": laps.lap_leaders_by_season(led, results.scored_seasons(res), t.drivers),
+        "league/slam_leaders": slams.slam_leaders(flags, res, t.results, t.drivers),
+        "league/slam_totals": slams.slam_totals(flags),
+        "league/driver_profiles": prof,
+        "league/profile_axis_shares": profiles.profile_axis_shares(prof),
+        "league/overtakes_by_volume": laps.overtakes_by_volume(pool, t.drivers),
+        "league/overtakes_by_ratio": laps.overtakes_by_ratio(pool, t.drivers),
+        "league/final_standings": finals,
+        "league/data_through": results.data_through(res),
+    }
+    return sections, [res, flagged, times]
+
+
+def build_driver_documents(t: RacingTables, out_dir: str) -> dict[str, tuple[str, StructType]]:
+    """Compute every section and write each to ``out_dir/<section>``; returns each path and schema."""
+    sections, persisted = driver_documents(t)
+    written = {}
+    try:
+        for name, df in sections.items():
+            path = f"{out_dir}/{name}"
+            write_json(df, path)
+            written[name] = (path, df.schema)
+    finally:
+        for df in persisted:
+            df.unpersist()
+    return written
 
 
 def build_driver_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Run the whole build into a fresh folder and return the per-driver documents written."""
+    written = build_driver_documents(load_tables(spark, data_dir), run_folder(spark, "driver_documents"))
+    path, schema = written["drivers"]
+    return spark.read.schema(schema).json(path)
