@@ -64,19 +64,25 @@ def grid_slot(grid: str | Column) -> Column:
     return F.nullif(col_of(grid).cast("int"), F.lit(0))
 
 
+# White-space characters stripped from the edges of lap-time text (those of the regex class \s).
+EDGE_CHARS = " \t\n\x0b\f\r"
+
+
 def lap_time_ms(text: str | Column) -> Column:
     """Parse "[m:]ss.fff" text to whole milliseconds, the fraction read as thousandths.
 
-    "1:23.4" is 83004 ms.  Hours, empty text, codes like "DNF" and null give null.
+    "1:23.4" is 83004 ms.  Hours, empty text, codes like "DNF" and null give
+    null.  One full-match test and one split per value; the parts are then
+    read by position from the end (fraction, seconds, optional minutes).
     """
-    t = F.regexp_replace(col_of(text), EDGE_SPACE, "")
-    ok = t.rlike(LAP_TIME_PATTERN)
-    minutes = F.regexp_extract(t, LAP_TIME_PATTERN, 1)
-    seconds = F.regexp_extract(t, LAP_TIME_PATTERN, 2).try_cast("long")
-    fraction = F.regexp_extract(t, LAP_TIME_PATTERN, 3).try_cast("long")
-    mins = F.when(minutes == "", F.lit(0).cast("long")).otherwise(minutes.try_cast("long"))
-    total = F.try_add(F.try_add(F.try_multiply(mins, F.lit(60000)), F.try_multiply(seconds, F.lit(1000))), fraction)
-    return F.when(ok, total)
+    t = F.btrim(col_of(text), F.lit(EDGE_CHARS))
+    parts = F.split(t, "[:.]")
+    n = F.size(parts)
+    fraction = F.element_at(parts, -1).try_cast("long")
+    seconds = F.element_at(parts, -2).try_cast("long")
+    minutes = F.when(n == 3, F.element_at(parts, 1).try_cast("long")).otherwise(F.lit(0).cast("long"))
+    total = F.try_add(F.try_add(F.try_multiply(minutes, F.lit(60000)), F.try_multiply(seconds, F.lit(1000))), fraction)
+    return F.when(t.rlike(LAP_TIME_PATTERN), total)
 
 
 def least_present(*cols: str | Column) -> Column:

@@ -58,7 +58,10 @@ SELECT year, driverId, COUNT(*) AS laps_led FROM laps WHERE position = 1 GROUP B
 
 
 def season_lead_totals(led: DataFrame) -> DataFrame:
-    """Per season, the total of lead laps, from the per-driver ``laps_led`` rows."""
+    """Per season, the total of lead laps, from the per-driver ``laps_led`` rows.
+
+    One row per calendar year, so it is broadcast where it is joined back.
+    """
     return led.groupBy("year").agg(F.sum("laps_led").cast("long").alias("season_lead_laps"))
 
 
@@ -69,7 +72,7 @@ def lead_share(laps: DataFrame) -> DataFrame:
     not from a window over the lap table.
     """
     per_driver = laps.groupBy("year", "driverId").agg(F.count_if(F.col("position") == 1).alias("laps_led"))
-    totals = season_lead_totals(per_driver)
+    totals = F.broadcast(season_lead_totals(per_driver))
     return per_driver.join(totals, "year").select(
         "year", "driverId", "laps_led", "season_lead_laps",
         F.coalesce(
@@ -194,6 +197,50 @@ SELECT raceId, driverId, lap, year, delta, greatest(delta, 0) AS gained, greates
 """
 
 
+def season_lap_facts(flagged: DataFrame) -> DataFrame:
+    """Per season and driver, every lap measure from one pass over the flagged lap rows.
+
+    ``laps_led`` (position-1 rows), ``gained``/``lost`` and ``clean_laps``
+    (the counted lap-to-lap moves) and ``starts`` (races with lap rows) are
+    reduced per car and race first, then per season and driver, so lead
+    share, on-track moves and the overtaking pool all read one aggregate and
+    the lap table is shuffled once.
+    """
+    delta = F.col("prev_position") - F.col("position")
+    clean = F.col("has_prev") & ~F.col("pit_in") & ~F.col("pit_out")
+    per_car = flagged.groupBy("raceId", "driverId", "year").agg(
+        F.count_if(F.col("position") == 1).alias("laps_led"),
+        F.sum(F.when(clean, F.greatest(delta, F.lit(0)))).alias("gained"),
+        F.sum(F.when(clean, F.greatest(-delta, F.lit(0)))).alias("lost"),
+        F.count_if(clean).alias("clean_laps"),
+    )
+    return per_car.groupBy("year", "driverId").agg(
+        F.sum("laps_led").cast("long").alias("laps_led"),
+        F.coalesce(F.sum("gained"), F.lit(0)).cast("long").alias("gained"),
+        F.coalesce(F.sum("lost"), F.lit(0)).cast("long").alias("lost"),
+        F.sum("clean_laps").cast("long").alias("clean_laps"),
+        F.count(F.lit(1)).alias("starts"),
+    )
+
+
+def lead_share_of(facts: DataFrame) -> DataFrame:
+    """``lead_share`` from ``season_lap_facts`` output."""
+    totals = F.broadcast(season_lead_totals(facts))
+    return facts.join(totals, "year").select(
+        "year", "driverId", "laps_led", "season_lead_laps",
+        F.coalesce(
+            round_half_even_ratio(F.col("laps_led") * 100, "season_lead_laps", 1), F.lit(0.0)
+        ).alias("pct_laps_led"),
+    )
+
+
+def position_moves_of(facts: DataFrame) -> DataFrame:
+    """``position_moves`` from ``season_lap_facts`` output: drivers with a counted move."""
+    return facts.filter(F.col("clean_laps") > 0).select(
+        "year", "driverId", "gained", "lost", round_half_even_ratio("gained", "lost", 2).alias("gain_ratio")
+    )
+
+
 def car_moves(deltas: DataFrame) -> DataFrame:
     """Places gained and lost per car and race; the per-race reduction before any season join."""
     return deltas.groupBy("raceId", "driverId", "year").agg(
@@ -225,17 +272,9 @@ def overtake_pool(flagged: DataFrame, results: DataFrame, races: DataFrame, min_
     """Per season, drivers with a counted move and at least ``min_starts`` races with laps.
 
     Unrounded ``_ratio`` is kept for ranking; ``ratio`` and ``avg_grid`` are rounded
-    half to even (2 and 1 dp).  Starts and moves come from one per-car reduction.
+    half to even (2 and 1 dp).  Starts and moves come from one lap aggregate.
     """
-    deltas = lap_deltas(flagged)
-    moves = car_moves(deltas)
-    starts = (
-        flagged.select("raceId", "driverId", "year").distinct()
-        .groupBy("year", "driverId").agg(F.count(F.lit(1)).alias("starts"))
-    )
-    per_driver = moves.groupBy("year", "driverId").agg(
-        F.sum("gained").cast("long").alias("gained"), F.sum("lost").cast("long").alias("lost")
-    )
+    facts = season_lap_facts(flagged).filter((F.col("clean_laps") > 0) & (F.col("starts") >= min_starts))
     grid = F.nullif(F.col("grid"), F.lit(0))
     grids = (
         results.select("raceId", "driverId", grid.alias("grid"))
@@ -243,16 +282,11 @@ def overtake_pool(flagged: DataFrame, results: DataFrame, races: DataFrame, min_
         .groupBy("year", "driverId")
         .agg(F.sum("grid").alias("_gs"), F.count("grid").alias("_gn"))
     )
-    return (
-        per_driver.join(starts, ["year", "driverId"])
-        .filter(F.col("starts") >= min_starts)
-        .join(grids, ["year", "driverId"], "left")
-        .select(
-            "year", "driverId", "starts", "gained", "lost",
-            F.try_divide(F.col("gained").cast("double"), F.nullif(F.col("lost"), F.lit(0))).alias("_ratio"),
-            round_half_even_ratio("gained", "lost", 2).alias("ratio"),
-            round_half_even_ratio("_gs", "_gn", 1).alias("avg_grid"),
-        )
+    return facts.join(grids, ["year", "driverId"], "left").select(
+        "year", "driverId", "starts", "gained", "lost",
+        F.try_divide(F.col("gained").cast("double"), F.nullif(F.col("lost"), F.lit(0))).alias("_ratio"),
+        round_half_even_ratio("gained", "lost", 2).alias("ratio"),
+        round_half_even_ratio("_gs", "_gn", 1).alias("avg_grid"),
     )
 
 

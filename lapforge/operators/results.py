@@ -137,11 +137,12 @@ GROUP BY ra.year, s.driverId
 """
 
 
-def season_results(res: DataFrame, since: int = SINCE) -> DataFrame:
+def season_results(res: DataFrame, since: int = SINCE, with_poles: bool = False) -> DataFrame:
     """Per season from ``since`` and driver: teams, entries, wins, podiums, retirements, rates and means.
 
     One partial-plus-final aggregate; the team list is a distinct set bounded
-    by the number of teams.
+    by the number of teams.  ``with_poles`` adds the grid-slot-one count of
+    ``pole_counts`` from the same pass.
     """
     fin, grid = F.col("fin"), F.col("grid")
     agg = (
@@ -161,6 +162,7 @@ def season_results(res: DataFrame, since: int = SINCE) -> DataFrame:
             F.coalesce(F.sum(F.col("gain")), F.lit(0)).cast("long").alias("net_gain"),
             F.count_if(F.col("fastest_lap")).alias("fastest_laps"),
             F.sum("points").alias("race_points"),
+            F.count_if(grid == 1).alias("poles"),
         )
     )
     return agg.select(
@@ -168,7 +170,7 @@ def season_results(res: DataFrame, since: int = SINCE) -> DataFrame:
         round_half_even_ratio(F.col("_classified") * 100, "races", 1).alias("finish_rate"),
         round_half_even_ratio("_grid_sum", "_grid_n", 2).alias("avg_grid"),
         round_half_even_ratio("_fin_sum", "_fin_n", 2).alias("avg_finish"),
-        "net_gain", "fastest_laps", "race_points",
+        "net_gain", "fastest_laps", "race_points", *(["poles"] if with_poles else []),
     )
 
 

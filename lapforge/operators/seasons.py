@@ -121,31 +121,36 @@ def season_summary(
     poles: DataFrame,
     quali: DataFrame,
     sprints: DataFrame,
-    share: DataFrame,
-    moves: DataFrame,
+    lap_facts: DataFrame,
+    lead_totals: DataFrame,
     h2h: DataFrame,
     gaps: DataFrame,
 ) -> DataFrame:
     """The flagship: one row per season_results row with every measure and its default.
 
-    All inputs are keyed by (year, driverId) and already aggregated, so the
-    left joins are between small tables sharing one hash partitioning; the
-    season lead-lap total is joined on year alone, from a per-year table.
+    All inputs but ``lead_totals`` are keyed by (year, driverId) and already
+    aggregated, so the left joins are between small tables sharing one hash
+    partitioning.  ``lap_facts`` (``season_lap_facts``) carries laps led and
+    on-track moves together, so the lap table feeds a single join;
+    ``lead_totals`` (one row per year, from ``season_lead_totals``) is joined
+    on year alone, so drivers who never led still get the season total.
     """
     keys = ["year", "driverId"]
-    totals = F.broadcast(share.groupBy("year").agg(F.max("season_lead_laps").alias("_season_lead")))
+    lap_cols = lap_facts.select(*keys, "laps_led", "gained", "lost", F.col("clean_laps").alias("_clean"))
     df = (
         seasons.join(poles, keys, "left")
         .join(quali.select(*keys, "fastest_quali", "avg_quali"), keys, "left")
         .join(sprints, keys, "left")
-        .join(share.select(*keys, "laps_led", "pct_laps_led"), keys, "left")
-        .join(totals, "year", "left")
-        .join(moves, keys, "left")
+        .join(lap_cols, keys, "left")
+        .join(F.broadcast(lead_totals.withColumnRenamed("season_lead_laps", "_season_lead")), "year", "left")
         .join(h2h, keys, "left")
         .join(gaps, keys, "left")
     )
     zero = F.lit(0).cast("long")
     sprint = F.coalesce(F.col("sprint_points"), F.lit(0.0))
+    season_lead = F.coalesce("_season_lead", zero)
+    laps_led = F.coalesce("laps_led", zero)
+    moved = F.coalesce(F.col("_clean"), zero) > 0
     return df.select(
         "year", "driverId", "team", "races", "wins", "podiums",
         F.coalesce("poles", zero).alias("poles"),
@@ -154,12 +159,12 @@ def season_summary(
         "race_points",
         sprint.alias("sprint_points"),
         "dnf", "finish_rate", "avg_grid", "avg_finish", "avg_quali", "net_gain", "fastest_laps",
-        F.coalesce("laps_led", zero).alias("laps_led"),
-        F.coalesce("_season_lead", zero).alias("season_lead_laps"),
-        F.coalesce("pct_laps_led", F.lit(0.0)).alias("pct_laps_led"),
-        F.coalesce("gained", zero).alias("gained"),
-        F.coalesce("lost", zero).alias("lost"),
-        "gain_ratio",
+        laps_led.alias("laps_led"),
+        season_lead.alias("season_lead_laps"),
+        F.coalesce(round_half_even_ratio(laps_led * 100, season_lead, 1), F.lit(0.0)).alias("pct_laps_led"),
+        F.when(moved, F.col("gained")).otherwise(zero).alias("gained"),
+        F.when(moved, F.col("lost")).otherwise(zero).alias("lost"),
+        F.when(moved, round_half_even_ratio("gained", "lost", 2)).alias("gain_ratio"),
         F.coalesce("h2h_n", zero).alias("h2h_n"),
         F.coalesce("h2h_won", zero).alias("h2h_won"),
         "h2h_pct",
@@ -170,6 +175,35 @@ def season_summary(
     )
 
 
+def season_summary_of(t) -> DataFrame:
+    """The flagship season table from the racing tables ``t`` (a ``RacingTables``).
+
+    The lap table is processed once (flagged, reduced per driver-season);
+    season lead-lap totals come from the position-1 rows alone, a filter the
+    Parquet scan applies.  The matched results feed the season aggregate with
+    poles included, and the parsed qualifying rows feed the summary, the
+    head-to-head and the gaps.
+    """
+    from lapforge.operators import laps, qualifying, results
+
+    res = results.enriched(t.results, t.races, t.status_codes, t.constructors)
+    times = qualifying.qualifying_times(t.qualifying, t.races)
+    facts = laps.season_lap_facts(laps.flagged_laps(t.lap_times, t.pit_stops, t.races))
+    lead_totals = laps.season_lead_totals(laps.laps_led(laps.lead_laps(t.lap_times, t.races)))
+    season = results.season_results(res, with_poles=True)
+    gaps = qualifying.weekend_gaps(qualifying.fastest_teammate(times))
+    return season_summary(
+        season.drop("poles"),
+        season.select("year", "driverId", "poles"),
+        qualifying.qualifying_summary(times),
+        results.sprint_points(t.sprint_results, t.races),
+        facts,
+        lead_totals,
+        qualifying.teammate_h2h(times, t.drivers),
+        qualifying.season_quali_gap(gaps),
+    )
+
+
 def _summary_sql() -> str:
     from lapforge.operators.laps import LEAD_SHARE_SQL, POSITION_MOVES_SQL
     from lapforge.operators.qualifying import QUALIFYING_SUMMARY_SQL, SEASON_QUALI_GAP_SQL, TEAMMATE_H2H_SQL

@@ -43,18 +43,20 @@ def driver_documents(t: RacingTables) -> tuple[dict[str, DataFrame], list[DataFr
     keep = StorageLevel.MEMORY_AND_DISK
     res = results.enriched(t.results, t.races, t.status_codes, t.constructors).persist(keep)
     flagged = laps.flagged_laps(t.lap_times, t.pit_stops, t.races).persist(keep)
+    facts = laps.season_lap_facts(flagged)
     times = qualifying.qualifying_times(t.qualifying, t.races).persist(keep)
     lead = laps.lead_laps(t.lap_times, t.races)
     led = laps.laps_led(lead)
     fastest = qualifying.fastest_teammate(times)
     gaps = qualifying.weekend_gaps(fastest)
+    season = results.season_results(res, with_poles=True)
     summary = seasons.season_summary(
-        results.season_results(res),
-        results.pole_counts(res),
+        season.drop("poles"),
+        season.select("year", "driverId", "poles"),
         qualifying.qualifying_summary(times),
         results.sprint_points(t.sprint_results, t.races),
-        laps.lead_share(laps.season_laps(t.lap_times, t.races)),
-        laps.position_moves(laps.lap_deltas(flagged)),
+        facts,
+        laps.season_lead_totals(led),
         qualifying.teammate_h2h(times, t.drivers),
         qualifying.season_quali_gap(gaps),
     )

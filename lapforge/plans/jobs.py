@@ -124,20 +124,7 @@ def season_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship season table for every driver and season from 2015."""
-    t = load_tables(spark, data_dir)
-    res = _res(t)
-    times = _times(t)
-    gaps = qualifying.weekend_gaps(qualifying.fastest_teammate(times))
-    return seasons.season_summary(
-        results.season_results(res),
-        results.pole_counts(res),
-        qualifying.qualifying_summary(times),
-        results.sprint_points(t.sprint_results, t.races),
-        laps.lead_share(laps.season_laps(t.lap_times, t.races)),
-        laps.position_moves(laps.lap_deltas(_flagged(t))),
-        qualifying.teammate_h2h(times, t.drivers),
-        qualifying.season_quali_gap(gaps),
-    )
+    return seasons.season_summary_of(load_tables(spark, data_dir))
 
 
 # Laps and overtaking

@@ -108,11 +108,8 @@ def _typed(df: DataFrame, name: str, text_input: bool) -> DataFrame:
     missing = [c for c, _ in SCHEMAS[name] if c not in df.columns]
     if missing:
         raise ValueError(f"table {name} lacks columns {missing}")
-    cols = []
-    for c, t in SCHEMAS[name]:
-        src = F.col(f"`{c}`")
-        cols.append((src.try_cast(t) if text_input else src.cast(t)).alias(c))
-    return df.select(*cols)
+    cast = "TRY_CAST" if text_input else "CAST"
+    return df.selectExpr(*[f"{cast}(`{c}` AS {t}) AS `{c}`" for c, t in SCHEMAS[name]])
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -161,8 +158,20 @@ class RacingTables:
         return self.table(name)
 
 
-def load_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> RacingTables:
-    return RacingTables(spark, root, fmt)
+# Typed table frames per session, folder and format, so that the jobs of one
+# session share one scan definition per table instead of re-reading footers.
+_OPENED: dict[tuple[int, str, str], RacingTables] = {}
+
+
+def load_tables(spark: SparkSession, root: str, fmt: str = "parquet", refresh: bool = False) -> RacingTables:
+    """The typed tables under ``root``, kept per session for later jobs.
+
+    ``refresh`` drops the kept frames, for a folder whose files have changed.
+    """
+    key = (id(spark), root.rstrip("/"), fmt)
+    if refresh or key not in _OPENED:
+        _OPENED[key] = RacingTables(spark, root, fmt)
+    return _OPENED[key]
 
 
 def fixed(df: DataFrame) -> DataFrame:
