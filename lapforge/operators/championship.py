@@ -89,7 +89,11 @@ SELECT d.driverId, CAST(coalesce(t.n, 0) AS BIGINT) AS titles FROM drivers d LEF
 
 
 def calendar_rounds(races: DataFrame, since: int = SINCE) -> DataFrame:
-    """Distinct (year, round) of the calendar from ``since``, with the label of the round's first race."""
+    """Distinct (year, round) of the calendar from ``since``, with the label of the round's first race.
+
+    A season has at most one round per day, so this table is bounded by
+    calendar years times 366 whatever the data volume.
+    """
     return (
         races.filter(F.col("year") >= since)
         .groupBy("year", "round")
@@ -117,12 +121,14 @@ def title_fight(points: DataFrame, rounds: DataFrame) -> DataFrame:
     """
     pts = points.select("year", "driverId", "round", F.col("points").cast("double").alias("_p"), F.lit(False).alias("_spine"))
     drivers = pts.select("year", "driverId").distinct()
-    spine = drivers.join(rounds.select("year", "round"), "year").select(
+    # Broadcast: the calendar's rounds are bounded (see calendar_rounds), and a
+    # shuffle join on year alone would put a whole season in one task.
+    spine = drivers.join(F.broadcast(rounds.select("year", "round")), "year").select(
         "year", "driverId", "round", F.lit(0.0).alias("_p"), F.lit(True).alias("_spine")
     )
     w = Window.partitionBy("year", "driverId").orderBy("round").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     running = pts.unionByName(spine).withColumn("cum_points", F.sum("_p").over(w)).filter(F.col("_spine"))
-    return running.join(rounds, ["year", "round"]).select("year", "driverId", "round", "race_label", "cum_points")
+    return running.join(F.broadcast(rounds), ["year", "round"]).select("year", "driverId", "round", "race_label", "cum_points")
 
 
 _TITLE_CTE = f"""pts AS (

@@ -319,9 +319,15 @@ def _gained_place(pool: DataFrame) -> DataFrame:
 
 
 def overtake_rank(pool: DataFrame) -> DataFrame:
-    """Per season, each pool driver's place by places gained and the pool size."""
-    sizes = pool.groupBy("year").agg(F.count(F.lit(1)).alias("pool_size"))
-    return _gained_place(pool).join(sizes, "year").select("year", "driverId", "place", "pool_size")
+    """Per season, each pool driver's place by places gained and the pool size.
+
+    Place and size come from two window functions over the same year
+    partitioning, so the pool (and the lap work behind it) is consumed once.
+    A place over the whole pool needs a season's pool members in one sorted
+    partition; that is one row per driver-season, not per lap or race.
+    """
+    size = F.count(F.lit(1)).over(Window.partitionBy("year"))
+    return _gained_place(pool).select("year", "driverId", "place", size.alias("pool_size"))
 
 
 OVERTAKE_RANK_SQL = f"""

@@ -1,14 +1,15 @@
 """Grand-slam operators: pole, win, fastest lap and every lap led in one race.
 
-Lap facts are reduced to one row per race (length, fastest lap) or per race
-and driver (lead laps) before they meet the results, so the joins never fan
-out.  Only distinct lap rows of races from 1982 count; the minimum race length
-keeps abandoned races from counting as slams.
+Only distinct lap rows of races from 1982 count; the minimum race length
+keeps abandoned races from counting as slams.  The lap rows are hash
+partitioned by ``raceId`` once, and every reduction (race length, fastest lap,
+lead laps per car) is a hash aggregate on that key, so the lap table is
+shuffled once and reduced before it meets the results.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapforge.functions.expressions import display_name, strip_grand_prix
@@ -20,17 +21,45 @@ LAP_COLUMNS = ["raceId", "driverId", "lap", "position", "milliseconds"]
 
 
 def slam_laps(lap_times: DataFrame, races: DataFrame, since: int = SLAM_SINCE) -> DataFrame:
-    """Distinct lap rows of races from ``since`` on, with their year."""
+    """Distinct lap rows of races from ``since`` on, with their year, hash partitioned by ``raceId``.
+
+    Every per-race and per-car reduction downstream is keyed by ``raceId``,
+    so this one partitioning serves the de-duplication and all of them.
+    """
     return (
         lap_times.select(*LAP_COLUMNS)
+        .repartition("raceId")
         .join(races.filter(F.col("year") >= since).select("raceId", "year"), "raceId")
         .dropDuplicates(LAP_COLUMNS + ["year"])
     )
 
 
+def car_lap_facts(laps: DataFrame) -> DataFrame:
+    """Per race and car: lead-lap count, first and last lead lap, last lap and best lap.
+
+    A hash aggregate on ``slam_laps`` rows; it reuses their ``raceId``
+    partitioning, so the lap table is shuffled once and reduced to one row
+    per car before any race-level step.
+    """
+    lead = F.col("position") == 1
+    return laps.groupBy("raceId", "driverId", "year").agg(
+        F.count_if(lead).alias("lead_n"),
+        F.min(F.when(lead, F.col("lap"))).alias("lead_lo"),
+        F.max(F.when(lead, F.col("lap"))).alias("lead_hi"),
+        F.max("lap").alias("last_lap"),
+        F.min(F.struct("milliseconds", "driverId", "lap")).alias("best"),
+    )
+
+
+def _race_level(cars: DataFrame) -> DataFrame:
+    """Adds the race length and the race's fastest lap to per-car rows (a window over one race's cars)."""
+    race = Window.partitionBy("raceId")
+    return cars.withColumns({"n_laps": F.max("last_lap").over(race), "race_best": F.min("best").over(race)})
+
+
 def race_lengths(laps: DataFrame) -> DataFrame:
     """Per race with lap rows: its year and the greatest lap number of any car."""
-    return laps.groupBy("raceId", "year").agg(F.max("lap").alias("n_laps"))
+    return car_lap_facts(laps).groupBy("raceId", "year").agg(F.max("last_lap").alias("n_laps"))
 
 
 RACE_LENGTHS_SQL = f"""
@@ -39,18 +68,13 @@ SELECT raceId, year, MAX(lap) AS n_laps FROM laps GROUP BY raceId, year
 """
 
 
-def led_every_lap(laps: DataFrame, lengths: DataFrame) -> DataFrame:
+def _leads_all(n_laps) -> Column:
+    return (F.col("lead_n") == n_laps) & (F.col("lead_lo") == 1) & (F.col("lead_hi") == n_laps)
+
+
+def led_every_lap(laps: DataFrame) -> DataFrame:
     """Drivers whose lead laps in a race number ``n_laps`` and run from lap 1 to ``n_laps``."""
-    lead = (
-        laps.filter(F.col("position") == 1)
-        .groupBy("raceId", "driverId")
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("lap").alias("_lo"), F.max("lap").alias("_hi"))
-    )
-    return (
-        lead.join(lengths.select("raceId", "n_laps"), "raceId")
-        .filter((F.col("_n") == F.col("n_laps")) & (F.col("_lo") == 1) & (F.col("_hi") == F.col("n_laps")))
-        .select("raceId", "driverId", "n_laps")
-    )
+    return _race_level(car_lap_facts(laps)).filter(_leads_all(F.col("n_laps"))).select("raceId", "driverId", "n_laps")
 
 
 _SLAM_LAP_CTE = f"""{laps_cte(SLAM_SINCE)},
@@ -71,8 +95,8 @@ SELECT raceId, driverId, n_laps FROM lel
 
 def race_fastest_lap(laps: DataFrame) -> DataFrame:
     """Per race, the lap row with the least time; ties to the lower driverId, then lap."""
-    best = F.min(F.struct("milliseconds", "driverId", "lap")).alias("_b")
-    return laps.groupBy("raceId").agg(best).select(
+    best = car_lap_facts(laps).groupBy("raceId").agg(F.min("best").alias("_b"))
+    return best.select(
         "raceId", F.col("_b.driverId").alias("driverId"), F.col("_b.lap").alias("lap"),
         F.col("_b.milliseconds").alias("milliseconds"),
     )
@@ -84,29 +108,47 @@ SELECT raceId, driverId, lap, milliseconds FROM fl
 """
 
 
-def grand_slam_flags(res: DataFrame, laps: DataFrame, since: int = SLAM_SINCE, min_laps: int = MIN_LAPS) -> DataFrame:
+def grand_slam_flags(
+    res: DataFrame, lap_times: DataFrame, races: DataFrame, since: int = SLAM_SINCE, min_laps: int = MIN_LAPS
+) -> DataFrame:
     """Per matched result from ``since``: won, led_all, fastest, n_laps, short_race and slam.
 
-    ``laps`` is ``slam_laps`` output.  The three per-race lap facts are left
-    joined, so races without laps keep their results with false flags.
+    The lap table is shuffled once and reduced to one row per car and race
+    (``car_lap_facts``).  The result rows join those car rows as marker rows
+    of one union, and windows over a race's rows (its cars and results, a
+    bounded set) give each result the race length, the race's fastest lap and
+    its own car's lead laps.  So every lap-derived input is consumed once and
+    no join fans out; races without lap rows keep their results with false
+    flags and null ``n_laps``, and a shared drive's rows get the same flags.
     """
-    lengths = race_lengths(laps)
-    led = led_every_lap(laps, lengths).select("raceId", "driverId", F.lit(True).alias("_led"))
-    fastest = race_fastest_lap(laps).select("raceId", "driverId", F.lit(True).alias("_fast"))
-    entries = res.filter(F.col("year") >= since).select("resultId", "raceId", "driverId", "year", "positionText", "grid")
-    joined = (
-        entries.join(lengths.select("raceId", "n_laps"), "raceId", "left")
-        .join(led, ["raceId", "driverId"], "left")
-        .join(fastest, ["raceId", "driverId"], "left")
+    null = {c: F.lit(None).cast(t) for c, t in (("resultId", "long"), ("positionText", "string"), ("grid", "int"))}
+    cars = car_lap_facts(slam_laps(lap_times, races, since)).select(
+        "raceId", "driverId", "year", "lead_n", "lead_lo", "lead_hi", "last_lap", "best",
+        *[v.alias(k) for k, v in null.items()],
     )
+    facts = {"lead_n": "long", "lead_lo": "int", "lead_hi": "int", "last_lap": "int",
+             "best": "struct<milliseconds:bigint,driverId:bigint,lap:int>"}
+    entries = res.filter(F.col("year") >= since).select(
+        "raceId", "driverId", "year", *[F.lit(None).cast(t).alias(c) for c, t in facts.items()],
+        "resultId", "positionText", "grid",
+    )
+    car = Window.partitionBy("raceId", "driverId")
+    rows = _race_level(cars.unionByName(entries)).withColumns(
+        {
+            "lead_n": F.max("lead_n").over(car),
+            "lead_lo": F.min("lead_lo").over(car),
+            "lead_hi": F.max("lead_hi").over(car),
+        }
+    ).filter(F.col("resultId").isNotNull())
+    n = F.col("n_laps")
     won = F.coalesce(F.col("positionText") == "1", F.lit(False))
-    led_all = F.coalesce(F.col("_led"), F.lit(False))
-    fast = F.coalesce(F.col("_fast"), F.lit(False))
-    short = F.coalesce(F.col("n_laps") < min_laps, F.lit(False))
+    led_all = F.coalesce(_leads_all(n), F.lit(False))
+    fast = F.coalesce(F.col("race_best.driverId") == F.col("driverId"), F.lit(False))
+    short = F.coalesce(n < min_laps, F.lit(False))
     pole = F.coalesce(F.col("grid") == 1, F.lit(False))
-    return joined.select(
+    return rows.select(
         "resultId", "raceId", "driverId", "year",
-        won.alias("won"), led_all.alias("led_all"), fast.alias("fastest"), "n_laps", short.alias("short_race"),
+        won.alias("won"), led_all.alias("led_all"), fast.alias("fastest"), n.alias("n_laps"), short.alias("short_race"),
         (won & pole & led_all & fast & ~short).alias("slam"),
         pole.alias("_pole"),
     )
@@ -168,42 +210,31 @@ SELECT resultId, driverId, year, race, n_laps AS laps FROM g WHERE won AND pole
 def slam_leaders(flags: DataFrame, res: DataFrame, results: DataFrame, drivers: DataFrame, n: int = 8) -> DataFrame:
     """The ``n`` drivers with most slams: span of slam years, career starts and seasons, slam races.
 
-    The ranking runs on per-driver slam counts; career figures are computed
-    only for the ``n`` kept drivers (semi join), and each kept driver's slam
-    list is bounded by its slam count.
+    One aggregate over the slam rows gives each driver's count, years and race
+    list (bounded by its slams); the global top ``n`` is then joined to
+    per-driver career counts, so the lap-derived flags are consumed once.
     """
     slams = _with_race(flags.filter("slam"), res)
-    counts = slams.groupBy("driverId").agg(
-        F.count(F.lit(1)).alias("slams"), F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+    per_driver = slams.groupBy("driverId").agg(
+        F.count(F.lit(1)).alias("slams"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.sort_array(F.collect_list(F.struct("date", "raceId", "year", strip_grand_prix("race").alias("race")))).alias("_r"),
     )
     order = [F.col("slams").desc(), F.col("driverId").asc()]
-    top = counts.orderBy(*order).limit(n).withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    keep = top.select("driverId")
-    starts = results.join(keep, "driverId", "left_semi").groupBy("driverId").agg(F.count(F.lit(1)).alias("starts"))
-    seasons = (
-        res.join(keep, "driverId", "left_semi").groupBy("driverId").agg(F.count_distinct("year").alias("seasons"))
-    )
-    races = (
-        slams.join(keep, "driverId", "left_semi")
-        .groupBy("driverId")
-        .agg(
-            F.sort_array(
-                F.collect_list(F.struct("date", "raceId", "year", strip_grand_prix("race").alias("race")))
-            ).alias("_r")
-        )
-        .select("driverId", F.transform("_r", lambda x: F.struct(x["year"].alias("year"), x["race"].alias("race"))).alias("races"))
-    )
+    top = per_driver.orderBy(*order).limit(n).withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    starts = results.groupBy("driverId").agg(F.count(F.lit(1)).alias("starts"))
+    seasons = res.groupBy("driverId").agg(F.count_distinct("year").alias("seasons"))
     names = drivers.select("driverId", display_name().alias("driver"))
     return (
         top.join(names, "driverId", "left")
         .join(starts, "driverId", "left")
         .join(seasons, "driverId", "left")
-        .join(races, "driverId", "left")
         .select(
             "rank", "driverId", "driver", "slams", "first_year", "last_year",
             F.coalesce(F.col("starts"), F.lit(0)).cast("long").alias("starts"),
             F.coalesce(F.col("seasons"), F.lit(0)).cast("long").alias("seasons"),
-            "races",
+            F.transform("_r", lambda x: F.struct(x["year"].alias("year"), x["race"].alias("race"))).alias("races"),
         )
     )
 

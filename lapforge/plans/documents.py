@@ -19,6 +19,8 @@ persisted for the duration of the build and released at the end.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,11 +63,10 @@ def driver_documents(t: RacingTables) -> tuple[dict[str, DataFrame], list[DataFr
         qualifying.season_quali_gap(gaps),
     )
     split = seasons.season_split(res, t.sprint_results, t.races, lead)
-    pool = laps.overtake_pool(flagged, t.results, t.races)
-    finals = ch.final_standings(t.driver_standings, t.races)
+    pool = laps.overtake_pool(flagged, t.results, t.races).persist(keep)
+    finals = ch.final_standings(t.driver_standings, t.races).persist(keep)
     fight = ch.title_fight(ch.counted_points(t.results, t.sprint_results, t.races), ch.calendar_rounds(t.races))
-    slam_laps = slams.slam_laps(t.lap_times, t.races)
-    flags = slams.grand_slam_flags(res, slam_laps)
+    flags = slams.grand_slam_flags(res, t.lap_times, t.races).persist(keep)
     prof = profiles.driver_profiles(res, finals, t.drivers)
     grid_wins = results.wins_by_grid(res).groupBy("driverId").agg(
         F.map_from_entries(
@@ -105,22 +106,32 @@ def driver_documents(t: RacingTables) -> tuple[dict[str, DataFrame], list[DataFr
         "league/final_standings": finals,
         "league/data_through": results.data_through(res),
     }
-    return sections, [res, flagged, times]
+    return sections, [res, flagged, times, flags, pool, finals]
+
 
+def build_driver_documents(t: RacingTables, out_dir: str, parallel_writes: int = 4) -> dict[str, tuple[str, StructType]]:
+    """Compute every section and write each to ``out_dir/<section>``; returns each path and schema.
 
-def build_driver_documents(t: RacingTables, out_dir: str) -> dict[str, tuple[str, StructType]]:
-    """Compute every section and write each to ``out_dir/<section>``; returns each path and schema."""
+    The shared intermediates are materialised first; the sections, independent
+    of each other, are then written by ``parallel_writes`` concurrent jobs so
+    that small sections do not leave the cluster idle.
+    """
     sections, persisted = driver_documents(t)
-    written = {}
     try:
-        for name, df in sections.items():
+        for df in persisted:
+            df.count()
+
+        def write(item: tuple[str, DataFrame]) -> tuple[str, tuple[str, StructType]]:
+            name, df = item
             path = f"{out_dir}/{name}"
             write_json(df, path)
-            written[name] = (path, df.schema)
+            return name, (path, df.schema)
+
+        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+            return dict(pool.map(write, sections.items()))
     finally:
         for df in persisted:
             df.unpersist()
-    return written
 
 
 def build_driver_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def _finals(t: RacingTables) -> DataFrame:
 
 
 def _slam_flags(t: RacingTables) -> DataFrame:
-    return slams.grand_slam_flags(_res(t), slams.slam_laps(t.lap_times, t.races))
+    return slams.grand_slam_flags(_res(t), t.lap_times, t.races)
 
 
 # Preparation
@@ -257,8 +257,7 @@ def race_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def led_every_lap(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
-    sl = slams.slam_laps(t.lap_times, t.races)
-    return slams.led_every_lap(sl, slams.race_lengths(sl))
+    return slams.led_every_lap(slams.slam_laps(t.lap_times, t.races))
 
 
 def race_fastest_lap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,22 +60,22 @@ def _slam_tables(spark, n_laps, skip_lap=None, year=2000):
         table(spark, "status_codes", [{"statusId": 1, "status": "Finished"}]),
         table(spark, "constructors", [{"constructorId": 1, "constructorRef": "a", "name": "Team A", "nationality": "x", "url": "u"}]),
     )
-    return res, slams.slam_laps(table(spark, "lap_times", lap_rows), races)
+    return res, table(spark, "lap_times", lap_rows), races
 
 
 def test_slam_length_rule(spark):
-    res, sl = _slam_tables(spark, 20)
-    flags = {r.resultId: r for r in slams.grand_slam_flags(res, sl).collect()}
+    res, laps_table, races = _slam_tables(spark, 20)
+    flags = {r.resultId: r for r in slams.grand_slam_flags(res, laps_table, races).collect()}
     assert flags[10].slam and not flags[10].short_race and flags[10].n_laps == 20
-    res, sl = _slam_tables(spark, 19)
-    flags = slams.grand_slam_flags(res, sl)
+    res, laps_table, races = _slam_tables(spark, 19)
+    flags = slams.grand_slam_flags(res, laps_table, races)
     assert not any(r.slam for r in flags.collect())
     assert [r.resultId for r in slams.excluded_slams(flags, res).collect()] == [10]
 
 
 def test_slam_needs_every_lap_row(spark):
-    res, sl = _slam_tables(spark, 30, skip_lap=12)
-    flags = {r.resultId: r for r in slams.grand_slam_flags(res, sl).collect()}
+    res, laps_table, races = _slam_tables(spark, 30, skip_lap=12)
+    flags = {r.resultId: r for r in slams.grand_slam_flags(res, laps_table, races).collect()}
     assert not flags[10].led_all and not flags[10].slam and flags[10].fastest
 
 
