@@ -43,11 +43,6 @@ def round_half_even_ratio(num: str | Column, den: str | Column, places: int) ->
     return (q + bump).cast("double") / F.lit(float(scale))
 
 
-def round_mean(total: str | Column, count: str | Column, places: int) -> Column:
-    """Half-even rounding of an integer mean given its sum and count."""
-    return round_half_even_ratio(total, count, places)
-
-
 def digits_only(text: str | Column) -> Column:
     """True when the text is one or more ASCII digits; never null."""
     return F.coalesce(col_of(text).rlike(DIGITS_ONLY), F.lit(False))
@@ -85,11 +80,6 @@ def lap_time_ms(text: str | Column) -> Column:
     return F.when(t.rlike(LAP_TIME_PATTERN), total)
 
 
-def least_present(*cols: str | Column) -> Column:
-    """The least non-null value of the columns, null when all are null."""
-    return F.least(*[col_of(c) for c in cols])
-
-
 def display_name(forename: str | Column = "forename", surname: str | Column = "surname") -> Column:
     """Forename, one space, surname, exactly as stored; null if either is null."""
     return F.concat(col_of(forename), F.lit(" "), col_of(surname))

@@ -223,24 +223,6 @@ def season_lap_facts(flagged: DataFrame) -> DataFrame:
     )
 
 
-def lead_share_of(facts: DataFrame) -> DataFrame:
-    """``lead_share`` from ``season_lap_facts`` output."""
-    totals = F.broadcast(season_lead_totals(facts))
-    return facts.join(totals, "year").select(
-        "year", "driverId", "laps_led", "season_lead_laps",
-        F.coalesce(
-            round_half_even_ratio(F.col("laps_led") * 100, "season_lead_laps", 1), F.lit(0.0)
-        ).alias("pct_laps_led"),
-    )
-
-
-def position_moves_of(facts: DataFrame) -> DataFrame:
-    """``position_moves`` from ``season_lap_facts`` output: drivers with a counted move."""
-    return facts.filter(F.col("clean_laps") > 0).select(
-        "year", "driverId", "gained", "lost", round_half_even_ratio("gained", "lost", 2).alias("gain_ratio")
-    )
-
-
 def car_moves(deltas: DataFrame) -> DataFrame:
     """Places gained and lost per car and race; the per-race reduction before any season join."""
     return deltas.groupBy("raceId", "driverId", "year").agg(

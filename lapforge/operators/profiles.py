@@ -62,8 +62,6 @@ def driver_profiles(res: DataFrame, finals: DataFrame, drivers: DataFrame, n: in
     return prof.select(F.row_number().over(order).cast("int").alias("order"), "*").drop("_pool_rank")
 
 
-PROFILE_COLUMNS = ["order", "driverId", "driver", "last", "starts", "span", "era", "win", "pole", "podium", "points", "titles"]
-
 _PROFILES_CTE = f"""{RES_CTE},
 w AS (SELECT driverId, COUNT(*) AS wins FROM res WHERE fin = 1 GROUP BY driverId),
 pool AS (SELECT driverId, row_number() OVER (ORDER BY wins DESC, driverId) AS pr FROM w QUALIFY pr <= 30),

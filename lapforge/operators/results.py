@@ -372,15 +372,20 @@ FROM res GROUP BY year, driverId
 """
 
 
-def round_points(results: DataFrame, sprint_results: DataFrame, races: DataFrame) -> DataFrame:
+def round_points(
+    results: DataFrame, sprint_results: DataFrame, races: DataFrame, drivers: DataFrame | None = None
+) -> DataFrame:
     """Race plus sprint points per season, round and driver, all years.
 
     The two fact tables are unioned before a single join and aggregate, so the
-    calendar is joined once.
+    calendar is joined once.  ``drivers`` (any frame with a ``driverId``
+    column) restricts the result to those drivers with a semi join.
     """
     facts = results.select("raceId", "driverId", "points").unionByName(
         sprint_results.select("raceId", "driverId", "points")
     )
+    if drivers is not None:
+        facts = facts.join(drivers.select("driverId").distinct(), "driverId", "left_semi")
     return (
         facts.join(races.select("raceId", "year", "round"), "raceId")
         .groupBy("year", "round", "driverId")

@@ -108,14 +108,6 @@ JOIN ll ON rr.year = ll.year AND rr.driverId = ll.driverId AND rr.label = ll.lab
 """
 
 
-SUMMARY_COLUMNS = [
-    "year", "driverId", "team", "races", "wins", "podiums", "poles", "fastest_quali", "points", "race_points",
-    "sprint_points", "dnf", "finish_rate", "avg_grid", "avg_finish", "avg_quali", "net_gain", "fastest_laps",
-    "laps_led", "season_lead_laps", "pct_laps_led", "gained", "lost", "gain_ratio", "h2h_n", "h2h_won", "h2h_pct",
-    "teammates", "quali_gap_s", "quali_gap_n", "quali_gap_best_s",
-]
-
-
 def season_summary(
     seasons: DataFrame,
     poles: DataFrame,

@@ -105,6 +105,8 @@ def test_quali_gaps_and_season_medians(spark):
     assert (row.quali_gap_s, row.quali_gap_n, row.quali_gap_best_s) == (-0.4, 3, -0.2)
     mates = {r.raceId: r for r in qualifying.fastest_teammate(times).filter("driverId = 1").collect()}
     assert (mates[4].mate_id, mates[4].mate_q1_ms, mates[4].mate_q2_ms, mates[4].mate_q3_ms) == (3, 80100, 80800, 80600)
+    whole = {r.raceId: r for r in qualifying.weekend_gaps(qualifying.fastest_teammate(times, splice=False)).filter("driverId = 1").collect()}
+    assert (whole[4].gap_ms, whole[4].gap_best_ms) == (900, -100)
     # A two-car team's gaps are opposites.
     other = {r.raceId: r.gap_ms for r in qualifying.weekend_gaps(qualifying.fastest_teammate(times)).filter("driverId = 2").collect()}
     assert other[1] == 200 and other[2] == 400
@@ -135,6 +137,18 @@ def test_title_fight_carries_points(spark):
     assert got == [(1, 33.0, "Circuit 1"), (2, 33.0, "Circuit 2"), (3, 51.0, "Circuit 3"), (4, 51.0, "Circuit 4")]
 
 
+def test_round_points_for_chosen_drivers(spark):
+    races = races_of(spark, 2025, 2)
+    base = {"constructorId": 1, "statusId": 1, "laps": 1, "positionOrder": 1, "grid": 1, "positionText": "1", "number": 1}
+    res = table(spark, "results", [dict(base, resultId=1, raceId=1, driverId=9, points=25.0),
+                                   dict(base, resultId=2, raceId=1, driverId=8, points=18.0)])
+    spr = table(spark, "sprint_results", [dict(base, resultId=5, raceId=1, driverId=9, points=8.0)])
+    chosen = spark.createDataFrame([(9,)], "driverId long")
+    got = [(r.driverId, r.round, r.points) for r in results.round_points(res, spr, races, chosen).collect()]
+    assert got == [(9, 1, 33.0)]
+    assert results.round_points(res, spr, races).count() == 2
+
+
 def test_unfinished_season_leader_is_champion(spark):
     races = races_of(spark, 2024, 4)
     rows = []
