@@ -118,3 +118,40 @@ lg AS (
 )
 SELECT driverId, axis, value, value / NULLIF(MAX(value) OVER (PARTITION BY axis), 0) AS share FROM lg
 """
+
+
+def era_neutral_profiles(res: DataFrame, drivers: DataFrame, n: int = 30, top: int = 6) -> DataFrame:
+    """The leading winners' share of starts finished in the first ``top`` places, beside the points-finish rate.
+
+    The points-finish rate depends on how many places each era's scoring
+    system paid; a fixed finishing threshold compares eras on equal terms.
+    Same pool and starts as ``driver_profiles``; rates are percentages of all
+    matched entries, rounded half to even to 1 decimal.
+    """
+    pool = top_winners(res, n).select("driverId")
+    fin = F.col("fin")
+    stats = (
+        res.join(pool, "driverId", "left_semi")
+        .groupBy("driverId")
+        .agg(
+            F.count(F.lit(1)).alias("starts"),
+            F.min("year").alias("era"),
+            F.count_if(F.col("points") > 0).alias("_pts"),
+            F.count_if(fin <= top).alias("_top"),
+        )
+    )
+    names = drivers.select("driverId", display_name().alias("driver"))
+    return stats.join(names, "driverId", "left").select(
+        "driverId", "driver", "starts", "era",
+        round_half_even_ratio(F.col("_pts") * 100, "starts", 1).alias("points"),
+        round_half_even_ratio(F.col("_top") * 100, "starts", 1).alias(f"top{top}"),
+    )
+
+
+ERA_NEUTRAL_PROFILES_SQL = f"""
+WITH {_PROFILES_CTE}
+SELECT st.driverId, d.forename || ' ' || d.surname AS driver, st.starts, st.fy AS era,
+       {sql_round_ratio('st.npts * 100', 'st.starts', 1)} AS points,
+       {sql_round_ratio('(SELECT COUNT(*) FROM res r WHERE r.driverId = st.driverId AND r.fin <= 6) * 100', 'st.starts', 1)} AS top6
+FROM st LEFT JOIN drivers d ON st.driverId = d.driverId
+"""

@@ -296,6 +296,11 @@ def driver_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.driver_profiles(_res(t), _finals(t), t.drivers)
 
 
+def era_neutral_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return profiles.era_neutral_profiles(_res(t), t.drivers)
+
+
 def profile_axis_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return profiles.profile_axis_shares(profiles.driver_profiles(_res(t), _finals(t), t.drivers))
