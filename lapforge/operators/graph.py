@@ -2,11 +2,12 @@
 
 Two drivers are linked when they drove for the same team in the same race.
 Rather than materialising driver pairs, each (race, team) entry group is a
-hyperedge: labels flow driver -> group (minimum) -> driver (minimum), plus a
-pointer-jumping step that follows a label's own label, until nothing
-changes.  Every step is a grouped aggregate with partial aggregation, so a
-driver in a huge share of the entries does not land whole in one task.  The
-label table is checkpointed each round to keep the lineage short.
+hyperedge: labels flow driver -> group (minimum) -> driver (minimum), twice
+per round, followed by a pointer-jumping step that follows a label's own
+label, until a round changes nothing.  Every step is a grouped aggregate with
+partial aggregation, so a driver in a huge share of the entries does not land
+whole in one task.  The label table is checkpointed each round (a reliable
+checkpoint in the shared folder) to keep the lineage short.
 """
 
 from __future__ import annotations
@@ -33,14 +34,16 @@ def teammate_components(results: DataFrame, max_rounds: int = MAX_ROUNDS) -> Dat
     )
     labels = results.filter(F.col("driverId").isNotNull()).select("driverId").distinct()
     labels = labels.select("driverId", F.col("driverId").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        group_min = members.join(labels, "driverId").groupBy("g").agg(F.min("label").alias("gl"))
-        spread = (
-            members.join(group_min, "g").groupBy("driverId").agg(F.min("gl").alias("nl"))
-        )
-        stepped = labels.join(spread, "driverId", "left").select(
+
+    def propagate(current: DataFrame) -> DataFrame:
+        group_min = members.join(current, "driverId").groupBy("g").agg(F.min("label").alias("gl"))
+        spread = members.join(group_min, "g").groupBy("driverId").agg(F.min("gl").alias("nl"))
+        return current.join(spread, "driverId", "left").select(
             "driverId", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
         )
+
+    for _ in range(max_rounds):
+        stepped = propagate(propagate(labels))
         jumped = (
             stepped.join(stepped.select(F.col("driverId").alias("label"), F.col("label").alias("ll")), "label", "left")
             .select("driverId", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"))
