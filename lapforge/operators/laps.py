@@ -256,7 +256,12 @@ def overtake_pool(flagged: DataFrame, results: DataFrame, races: DataFrame, min_
     Unrounded ``_ratio`` is kept for ranking; ``ratio`` and ``avg_grid`` are rounded
     half to even (2 and 1 dp).  Starts and moves come from one lap aggregate.
     """
-    facts = season_lap_facts(flagged).filter((F.col("clean_laps") > 0) & (F.col("starts") >= min_starts))
+    return overtake_pool_of(season_lap_facts(flagged), results, races, min_starts)
+
+
+def overtake_pool_of(facts: DataFrame, results: DataFrame, races: DataFrame, min_starts: int = 10) -> DataFrame:
+    """``overtake_pool`` from ``season_lap_facts`` output."""
+    pool = facts.filter((F.col("clean_laps") > 0) & (F.col("starts") >= min_starts))
     grid = F.nullif(F.col("grid"), F.lit(0))
     grids = (
         results.select("raceId", "driverId", grid.alias("grid"))
@@ -264,7 +269,7 @@ def overtake_pool(flagged: DataFrame, results: DataFrame, races: DataFrame, min_
         .groupBy("year", "driverId")
         .agg(F.sum("grid").alias("_gs"), F.count("grid").alias("_gn"))
     )
-    return facts.join(grids, ["year", "driverId"], "left").select(
+    return pool.join(grids, ["year", "driverId"], "left").select(
         "year", "driverId", "starts", "gained", "lost",
         F.try_divide(F.col("gained").cast("double"), F.nullif(F.col("lost"), F.lit(0))).alias("_ratio"),
         round_half_even_ratio("gained", "lost", 2).alias("ratio"),

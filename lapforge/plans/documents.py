@@ -13,15 +13,15 @@ Output layout under the target folder:
   leaders and totals, cross-era profiles and axis shares, overtaking tables,
   final standings and the date the data runs to.
 
-Shared intermediates (matched results, flagged laps, qualifying times) are
-persisted for the duration of the build and released at the end.
+Shared intermediates (matched results, parsed qualifying, per-season lap
+facts, lead laps, slam flags, final standings) are written once to a run
+folder under the shared checkpoint folder and read by every section.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from lapforge.operators import championship as ch
 from lapforge.operators import laps, profiles, qualifying, results, seasons, slams
 from lapforge.sources.sinks import write_json
-from lapforge.sources.storage import run_folder
+from lapforge.sources.storage import materialize, run_folder
 from lapforge.sources.tables import RacingTables, load_tables
 
 
@@ -40,14 +40,27 @@ def _nest(df: DataFrame, order: list[str], name: str, key: str = "driverId") ->
     return df.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(*ordered))).alias(name))
 
 
-def driver_documents(t: RacingTables) -> tuple[dict[str, DataFrame], list[DataFrame]]:
-    """All sections of the build as DataFrames, and the persisted intermediates to release."""
-    keep = StorageLevel.MEMORY_AND_DISK
-    res = results.enriched(t.results, t.races, t.status_codes, t.constructors).persist(keep)
-    flagged = laps.flagged_laps(t.lap_times, t.pit_stops, t.races).persist(keep)
-    facts = laps.season_lap_facts(flagged)
-    times = qualifying.qualifying_times(t.qualifying, t.races).persist(keep)
-    lead = laps.lead_laps(t.lap_times, t.races)
+def driver_documents(t: RacingTables, parallel: int = 4) -> dict[str, DataFrame]:
+    """All sections of the build as DataFrames.
+
+    The intermediates that several sections share are written once as tables
+    in a run folder under the shared checkpoint folder: their lineage is cut,
+    so each section's plan stays small, and a lost executor costs a re-read of
+    those files rather than a recomputation from the raw tables.
+    """
+    work = run_folder(t.spark, "driver_documents_work")
+    shared = {
+        "results": results.enriched(t.results, t.races, t.status_codes, t.constructors),
+        "qualifying": qualifying.qualifying_times(t.qualifying, t.races),
+        "lap_facts": laps.season_lap_facts(laps.flagged_laps(t.lap_times, t.pit_stops, t.races)),
+        "lead_laps": laps.lead_laps(t.lap_times, t.races),
+        "finals": ch.final_standings(t.driver_standings, t.races),
+    }
+    shared["slam_flags"] = slams.grand_slam_flags(shared["results"], t.lap_times, t.races)
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        written = dict(pool.map(lambda kv: (kv[0], materialize(kv[1], f"{work}/{kv[0]}")), shared.items()))
+    res, times, facts = written["results"], written["qualifying"], written["lap_facts"]
+    lead, finals, flags = written["lead_laps"], written["finals"], written["slam_flags"]
     led = laps.laps_led(lead)
     fastest = qualifying.fastest_teammate(times)
     gaps = qualifying.weekend_gaps(fastest)
@@ -63,10 +76,8 @@ def driver_documents(t: RacingTables) -> tuple[dict[str, DataFrame], list[DataFr
         qualifying.season_quali_gap(gaps),
     )
     split = seasons.season_split(res, t.sprint_results, t.races, lead)
-    pool = laps.overtake_pool(flagged, t.results, t.races).persist(keep)
-    finals = ch.final_standings(t.driver_standings, t.races).persist(keep)
+    pool = laps.overtake_pool_of(facts, t.results, t.races)
     fight = ch.title_fight(ch.counted_points(t.results, t.sprint_results, t.races), ch.calendar_rounds(t.races))
-    flags = slams.grand_slam_flags(res, t.lap_times, t.races).persist(keep)
     prof = profiles.driver_profiles(res, finals, t.drivers)
     grid_wins = results.wins_by_grid(res).groupBy("driverId").agg(
         F.map_from_entries(
@@ -106,32 +117,26 @@ def driver_documents(t: RacingTables) -> tuple[dict[str, DataFrame], list[DataFr
         "league/final_standings": finals,
         "league/data_through": results.data_through(res),
     }
-    return sections, [res, flagged, times, flags, pool, finals]
+    return sections
 
 
 def build_driver_documents(t: RacingTables, out_dir: str, parallel_writes: int = 4) -> dict[str, tuple[str, StructType]]:
     """Compute every section and write each to ``out_dir/<section>``; returns each path and schema.
 
-    The shared intermediates are materialised first; the sections, independent
-    of each other, are then written by ``parallel_writes`` concurrent jobs so
-    that small sections do not leave the cluster idle.
+    The sections, independent of each other once the shared intermediates are
+    checkpointed, are written by ``parallel_writes`` concurrent jobs so that
+    small sections do not leave the cluster idle.
     """
-    sections, persisted = driver_documents(t)
-    try:
-        for df in persisted:
-            df.count()
-
-        def write(item: tuple[str, DataFrame]) -> tuple[str, tuple[str, StructType]]:
-            name, df = item
-            path = f"{out_dir}/{name}"
-            write_json(df, path)
-            return name, (path, df.schema)
-
-        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-            return dict(pool.map(write, sections.items()))
-    finally:
-        for df in persisted:
-            df.unpersist()
+    sections = driver_documents(t, parallel_writes)
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, tuple[str, StructType]]:
+        name, df = item
+        path = f"{out_dir}/{name}"
+        write_json(df, path)
+        return name, (path, df.schema)
+
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        return dict(pool.map(write, sections.items()))
 
 
 def build_driver_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -32,3 +32,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in ``folder`` and return a scan of it.
+
+    Cuts the lineage (later plans start from the written files, so they stay
+    small and a lost executor re-reads files instead of recomputing), at the
+    cost of one write; unlike an eager reliable checkpoint, the input is
+    computed only once.  ``folder`` should come from ``run_folder``.
+    """
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
