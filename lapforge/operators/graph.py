@@ -6,8 +6,9 @@ hyperedge: labels flow driver -> group (minimum) -> driver (minimum), twice
 per round, followed by a pointer-jumping step that follows a label's own
 label, until a round changes nothing.  Every step is a grouped aggregate with
 partial aggregation, so a driver in a huge share of the entries does not land
-whole in one task.  The label table is checkpointed each round (a reliable
-checkpoint in the shared folder) to keep the lineage short.
+whole in one task.  Each round's labels are written as a table in a run
+folder under the shared checkpoint folder, which keeps the lineage short and
+lets a lost executor re-read a round instead of recomputing all of them.
 """
 
 from __future__ import annotations
@@ -15,25 +16,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapforge.sources.storage import checkpoint_root
+from lapforge.sources.storage import materialize, run_folder
 
 MAX_ROUNDS = 200
 
 
 def teammate_components(results: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Per driver in ``results``: the smallest driverId of its teammate group and the group's size."""
-    spark = results.sparkSession
-    checkpoint_root(spark)
+    work = run_folder(results.sparkSession, "teammate_components")
     members = (
         results.filter(F.col("driverId").isNotNull())
         .select(F.struct("raceId", "constructorId").alias("g"), "driverId", "raceId", "constructorId")
         .filter(F.col("raceId").isNotNull() & F.col("constructorId").isNotNull())
         .select("g", "driverId")
         .distinct()
-        .checkpoint()
     )
+    members = materialize(members, f"{work}/members")
     labels = results.filter(F.col("driverId").isNotNull()).select("driverId").distinct()
-    labels = labels.select("driverId", F.col("driverId").alias("label")).checkpoint()
+    labels = materialize(labels.select("driverId", F.col("driverId").alias("label")), f"{work}/labels-0")
 
     def propagate(current: DataFrame) -> DataFrame:
         group_min = members.join(current, "driverId").groupBy("g").agg(F.min("label").alias("gl"))
@@ -42,13 +42,12 @@ def teammate_components(results: DataFrame, max_rounds: int = MAX_ROUNDS) -> Dat
             "driverId", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
         )
 
-    for _ in range(max_rounds):
+    for step in range(1, max_rounds + 1):
         stepped = propagate(propagate(labels))
-        jumped = (
-            stepped.join(stepped.select(F.col("driverId").alias("label"), F.col("label").alias("ll")), "label", "left")
-            .select("driverId", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"))
-            .checkpoint()
-        )
+        jumped = stepped.join(
+            stepped.select(F.col("driverId").alias("label"), F.col("label").alias("ll")), "label", "left"
+        ).select("driverId", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"))
+        jumped = materialize(jumped, f"{work}/labels-{step}")
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "driverId").filter(
             F.col("label") != F.col("old")
         )

@@ -3,9 +3,9 @@
 A stored table is a Parquet folder partitioned by ``year``.  An update
 replaces the rows of a set of keys: only the year partitions those keys fall
 in are rewritten (dynamic partition overwrite), so a micro-batch touching one
-season never rewrites the others.  The new partition contents are
-checkpointed to the shared checkpoint folder before the overwrite, which cuts
-the plan's dependence on the files being replaced.  Replaying an update with
+season never rewrites the others.  The new partition contents are first
+written to a fresh folder under the shared checkpoint folder, which cuts the
+plan's dependence on the files being replaced.  Replaying an update with
 the same rows gives the same table, so a batch re-run after a failure counts
 nothing twice.
 """
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lapforge.sources.storage import checkpoint_root
+from lapforge.sources.storage import materialize, run_folder
 
 PARTITION = "year"
 
@@ -40,7 +40,6 @@ def replace_keys(spark: SparkSession, path: str, keys: list[str], touched: DataF
     ``touched`` lists the keys (with ``year``) being rewritten; ``rows`` are
     their new rows, possibly fewer (a key with no new row is deleted).
     """
-    checkpoint_root(spark)
     touched = touched.select(*keys).distinct()
     if _exists(spark, path):
         years = touched.select(PARTITION).distinct()
@@ -49,7 +48,7 @@ def replace_keys(spark: SparkSession, path: str, keys: list[str], touched: DataF
         merged = kept.unionByName(rows)
     else:
         merged = rows
-    merged = merged.checkpoint()
+    merged = materialize(merged, run_folder(spark, "stored-table-update"))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
