@@ -28,8 +28,12 @@ def round_half_even_ratio(num: str | Column, den: str | Column, places: int) ->
 
     Works in integer arithmetic (floor quotient and remainder), so ties are
     detected exactly and never depend on the binary value of a double.  A null
-    or zero denominator gives null.
+    or zero denominator gives null.  Arguments are SQL expressions (a column
+    name is one) or Columns; SQL text is turned into one expression with a
+    single call, which keeps plan building cheap.
     """
+    if isinstance(num, str) and isinstance(den, str):
+        return F.expr(_round_sql(num, den, places))
     scale = 10**places
     n = col_of(num).cast("long") * F.lit(scale)
     d = F.when(col_of(den) != 0, col_of(den).cast("long"))
@@ -43,6 +47,17 @@ def round_half_even_ratio(num: str | Column, den: str | Column, places: int) ->
     return (q + bump).cast("double") / F.lit(float(scale))
 
 
+def _round_sql(num: str, den: str, places: int) -> str:
+    scale = 10**places
+    d0 = f"CAST(({den}) AS BIGINT)"
+    n = f"(CAST(({num}) AS BIGINT) * {scale} * IF({d0} < 0, -1, 1))"
+    d = f"ABS(NULLIF({d0}, 0))"
+    r = f"PMOD({n}, {d})"
+    q = f"(({n} - {r}) DIV {d})"
+    bump = f"IF(2 * {r} > {d} OR (2 * {r} = {d} AND PMOD({q}, 2) = 1), 1, 0)"
+    return f"CAST({q} + {bump} AS DOUBLE) / {float(scale)}"
+
+
 def digits_only(text: str | Column) -> Column:
     """True when the text is one or more ASCII digits; never null."""
     return F.coalesce(col_of(text).rlike(DIGITS_ONLY), F.lit(False))

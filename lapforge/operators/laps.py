@@ -76,7 +76,7 @@ def lead_share(laps: DataFrame) -> DataFrame:
     return per_driver.join(totals, "year").select(
         "year", "driverId", "laps_led", "season_lead_laps",
         F.coalesce(
-            round_half_even_ratio(F.col("laps_led") * 100, "season_lead_laps", 1), F.lit(0.0)
+            round_half_even_ratio("laps_led * 100", "season_lead_laps", 1), F.lit(0.0)
         ).alias("pct_laps_led"),
     )
 
@@ -106,7 +106,7 @@ def lap_leaders_by_season(led: DataFrame, seasons: DataFrame, drivers: DataFrame
         .join(names, "driverId", "left")
         .select(
             "year", "rank", "driverId", "driver", "laps_led",
-            round_half_even_ratio(F.col("laps_led") * 100, "season_lead_laps", 1).alias("pct"),
+            round_half_even_ratio("laps_led * 100", "season_lead_laps", 1).alias("pct"),
         )
     )
 

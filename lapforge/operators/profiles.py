@@ -44,7 +44,7 @@ def driver_profiles(res: DataFrame, finals: DataFrame, drivers: DataFrame, n: in
     names = drivers.select("driverId", name.alias("driver"), last_token(name).alias("last"))
 
     def rate(c: str):
-        return round_half_even_ratio(F.col(c) * 100, "starts", 1)
+        return round_half_even_ratio(f"{c} * 100", "starts", 1)
 
     prof = (
         pool.join(stats, "driverId")
@@ -143,8 +143,8 @@ def era_neutral_profiles(res: DataFrame, drivers: DataFrame, n: int = 30, top: i
     names = drivers.select("driverId", display_name().alias("driver"))
     return stats.join(names, "driverId", "left").select(
         "driverId", "driver", "starts", "era",
-        round_half_even_ratio(F.col("_pts") * 100, "starts", 1).alias("points"),
-        round_half_even_ratio(F.col("_top") * 100, "starts", 1).alias(f"top{top}"),
+        round_half_even_ratio("_pts * 100", "starts", 1).alias("points"),
+        round_half_even_ratio("_top * 100", "starts", 1).alias(f"top{top}"),
     )
 
 

@@ -167,7 +167,7 @@ def season_results(res: DataFrame, since: int = SINCE, with_poles: bool = False)
     )
     return agg.select(
         "year", "driverId", "team", "races", "wins", "podiums", "dnf",
-        round_half_even_ratio(F.col("_classified") * 100, "races", 1).alias("finish_rate"),
+        round_half_even_ratio("_classified * 100", "races", 1).alias("finish_rate"),
         round_half_even_ratio("_grid_sum", "_grid_n", 2).alias("avg_grid"),
         round_half_even_ratio("_fin_sum", "_fin_n", 2).alias("avg_finish"),
         "net_gain", "fastest_laps", "race_points", *(["poles"] if with_poles else []),

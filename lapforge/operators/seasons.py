@@ -153,7 +153,9 @@ def season_summary(
         "dnf", "finish_rate", "avg_grid", "avg_finish", "avg_quali", "net_gain", "fastest_laps",
         laps_led.alias("laps_led"),
         season_lead.alias("season_lead_laps"),
-        F.coalesce(round_half_even_ratio(laps_led * 100, season_lead, 1), F.lit(0.0)).alias("pct_laps_led"),
+        F.coalesce(
+            round_half_even_ratio("coalesce(laps_led, 0) * 100", "coalesce(_season_lead, 0)", 1), F.lit(0.0)
+        ).alias("pct_laps_led"),
         F.when(moved, F.col("gained")).otherwise(zero).alias("gained"),
         F.when(moved, F.col("lost")).otherwise(zero).alias("lost"),
         F.when(moved, round_half_even_ratio("gained", "lost", 2)).alias("gain_ratio"),
