@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from lapforge.operators import championship as ch
 from lapforge.operators import laps, profiles, qualifying, results, seasons, slams
 from lapforge.sources.sinks import write_json
-from lapforge.sources.storage import materialize, run_folder
+from lapforge.sources.storage import materialize, remove_run_folder, run_folder
 from lapforge.sources.tables import RacingTables, load_tables
 
 
@@ -40,15 +40,14 @@ def _nest(df: DataFrame, order: list[str], name: str, key: str = "driverId") ->
     return df.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(*ordered))).alias(name))
 
 
-def driver_documents(t: RacingTables, parallel: int = 4) -> dict[str, DataFrame]:
+def driver_documents(t: RacingTables, work: str, parallel: int = 4) -> dict[str, DataFrame]:
     """All sections of the build as DataFrames.
 
     The intermediates that several sections share are written once as tables
-    in a run folder under the shared checkpoint folder: their lineage is cut,
+    in ``work`` (a run folder under the shared checkpoint folder): their lineage is cut,
     so each section's plan stays small, and a lost executor costs a re-read of
     those files rather than a recomputation from the raw tables.
     """
-    work = run_folder(t.spark, "driver_documents_work")
     shared = {
         "results": results.enriched(t.results, t.races, t.status_codes, t.constructors),
         "qualifying": qualifying.qualifying_times(t.qualifying, t.races),
@@ -124,10 +123,12 @@ def build_driver_documents(t: RacingTables, out_dir: str, parallel_writes: int =
     """Compute every section and write each to ``out_dir/<section>``; returns each path and schema.
 
     The sections, independent of each other once the shared intermediates are
-    checkpointed, are written by ``parallel_writes`` concurrent jobs so that
-    small sections do not leave the cluster idle.
+    written, are written by ``parallel_writes`` concurrent jobs so that small
+    sections do not leave the cluster idle.  The work folder of the shared
+    intermediates is removed once every section is written.
     """
-    sections = driver_documents(t, parallel_writes)
+    work = run_folder(t.spark, "driver_documents_work")
+    sections = driver_documents(t, work, parallel_writes)
 
     def write(item: tuple[str, DataFrame]) -> tuple[str, tuple[str, StructType]]:
         name, df = item
@@ -136,7 +137,9 @@ def build_driver_documents(t: RacingTables, out_dir: str, parallel_writes: int =
         return name, (path, df.schema)
 
     with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-        return dict(pool.map(write, sections.items()))
+        written = dict(pool.map(write, sections.items()))
+    remove_run_folder(t.spark, work)
+    return written
 
 
 def build_driver_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,3 +44,18 @@ def materialize(df: DataFrame, folder: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(folder)
     return df.sparkSession.read.parquet(folder)
+
+
+def remove_run_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder made by ``run_folder`` in this run, once nothing reads it any more.
+
+    Only folders under the checkpoint root whose name this module generated
+    are accepted; any other path is refused.
+    """
+    root = checkpoint_root(spark)
+    name = folder[len(root) + 1:] if folder.startswith(root + "/") else ""
+    if not name or "/" in name or len(name) < 33 or not all(c in "0123456789abcdef" for c in name[-32:]):
+        raise ValueError(f"not a run folder made here: {folder}")
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

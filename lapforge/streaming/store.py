@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lapforge.sources.storage import materialize, run_folder
+from lapforge.sources.storage import materialize, remove_run_folder, run_folder
 
 PARTITION = "year"
 
@@ -48,10 +48,12 @@ def replace_keys(spark: SparkSession, path: str, keys: list[str], touched: DataF
         merged = kept.unionByName(rows)
     else:
         merged = rows
-    merged = materialize(merged, run_folder(spark, "stored-table-update"))
+    staging = run_folder(spark, "stored-table-update")
+    merged = materialize(merged, staging)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
         .parquet(path)
     )
+    remove_run_folder(spark, staging)
