@@ -20,6 +20,7 @@ EDGE_SPACE = r"^\s+|\s+$"
 
 
 def col_of(c: str | Column) -> Column:
+    """A Column from a column name or a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 
 def sql_round_ratio(num: str, den: str, places: int) -> str:
-    """DuckDB text rounding the exact quotient of two integers half to even."""
+    """DuckDB text rounding the exact quotient of two integers half to even (null for a zero divisor)."""
     s = 10**places
-    n = f"(CAST({num} AS HUGEINT) * {s})"
-    d = f"NULLIF(CAST({den} AS HUGEINT), 0)"
+    d0 = f"CAST({den} AS HUGEINT)"
+    n = f"(CAST({num} AS HUGEINT) * {s} * (CASE WHEN {d0} < 0 THEN -1 ELSE 1 END))"
+    d = f"abs(NULLIF({d0}, 0))"
     r = f"((({n} % {d}) + {d}) % {d})"
     q = f"(({n} - {r}) // {d})"
     bump = f"(CASE WHEN 2 * {r} > {d} OR (2 * {r} = {d} AND ((({q} % 2) + 2) % 2) = 1) THEN 1 ELSE 0 END)"
@@ -19,14 +20,17 @@ def sql_round_ratio(num: str, den: str, places: int) -> str:
 
 
 def sql_digits(col: str) -> str:
+    """DuckDB text: the column is one or more ASCII digits (never null)."""
     return f"coalesce(regexp_full_match({col}, '[0-9]+'), false)"
 
 
 def sql_fin(col: str) -> str:
+    """DuckDB text: the finishing place when the text is all digits, else null."""
     return f"(CASE WHEN {sql_digits(col)} THEN TRY_CAST({col} AS INTEGER) END)"
 
 
 def sql_lap_ms(col: str) -> str:
+    """DuckDB text: "[m:]ss.fff" lap time in milliseconds, the fraction read as thousandths."""
     t = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
     pat = "^(?:([0-9]+):)?([0-9]+)\\.([0-9]+)$"
     mins = f"regexp_extract({t}, '{pat}', 1)"
@@ -61,6 +65,7 @@ def laps_cte(since: int, name: str = "laps") -> str:
 
 
 def names_cte(name: str = "names") -> str:
+    """DuckDB CTE: display name per driver."""
     return f"""{name} AS (
   SELECT driverId, forename || ' ' || surname AS driver FROM drivers
 )"""

@@ -49,11 +49,16 @@ def table_report(tables: RacingTables, name: str) -> DataFrame:
 
 
 def racing_tables_report(tables: RacingTables) -> DataFrame:
+    """The load report, one row per racing table, for already opened tables."""
     return reduce(DataFrame.unionByName, [table_report(tables, n) for n in TABLE_NAMES])
 
 
 def load_racing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load report for the ten tables under ``data_dir``."""
+    """The load report for the ten tables under ``data_dir``.
+
+    The typed tables opened here are kept for the session (see
+    ``load_tables``), so later jobs over the same folder reuse them.
+    """
     return racing_tables_report(load_tables(spark, data_dir))
 
 

@@ -95,6 +95,7 @@ def struct_of(columns: list[tuple[str, str]]) -> StructType:
 
 
 def table_schema(name: str) -> StructType:
+    """The declared schema of racing table ``name``."""
     return struct_of(SCHEMAS[name])
 
 # Tables whose size is fixed whatever the data volume; only these are broadcast unconditionally.

@@ -58,3 +58,18 @@ def test_load_report_counts_copies_and_orphans(spark, odd):
     laps = load_tables(spark, odd).lap_times
     assert rep["lap_times"].rows == laps.count()
     assert rep["lap_times"].repeated_rows == laps.count() - laps.distinct().count()
+
+
+def test_only_own_run_folders_can_be_removed(spark):
+    import pytest
+
+    from lapforge.sources.storage import checkpoint_root, remove_run_folder, run_folder
+
+    root = checkpoint_root(spark)
+    for foreign in ("/tmp", root, f"{root}/../elsewhere-0123456789abcdef0123456789abcdef", f"{root}/named-by-hand"):
+        with pytest.raises(ValueError):
+            remove_run_folder(spark, foreign)
+    mine = run_folder(spark, "scratch")
+    spark.range(3).write.parquet(mine)
+    remove_run_folder(spark, mine)
+    assert not os.path.exists(mine.replace("file:", ""))
