@@ -73,3 +73,22 @@ def test_only_own_run_folders_can_be_removed(spark):
     spark.range(3).write.parquet(mine)
     remove_run_folder(spark, mine)
     assert not os.path.exists(mine.replace("file:", ""))
+
+
+def test_flagship_from_delimited_text_equals_parquet(spark):
+    from lapforge.operators.seasons import season_summary_of
+    from lapforge.sources.tables import TABLE_NAMES
+    from support import rows_of
+
+    src = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in TABLE_NAMES:
+        # One headed CSV file per table, nulls written as \N like the public export.
+        df = spark.read.parquet(f"{src}/{name}.parquet")
+        tmp = f"{folder}/{name}-parts"
+        df.coalesce(1).write.option("header", True).option("nullValue", "\\N").option("emptyValue", "").csv(tmp)
+        part = next(p for p in os.listdir(tmp) if p.startswith("part-"))
+        os.link(os.path.join(tmp, part), os.path.join(folder, f"{name}.csv"))
+    from_csv = season_summary_of(load_tables(spark, folder, fmt="csv"))
+    from_parquet = season_summary_of(load_tables(spark, src))
+    assert rows_of(from_csv) == rows_of(from_parquet)
