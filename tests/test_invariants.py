@@ -64,3 +64,14 @@ def test_summary_agrees_with_its_parts(spark, sf001):
                           .withColumnRenamed("gain_ratio", "r"), ["year", "driverId"])
     assert joined.filter((F.col("gained") != F.col("g")) | (F.col("lost") != F.col("l"))).count() == 0
     assert summary.filter(F.col("points") != F.col("race_points") + F.col("sprint_points")).count() == 0
+
+
+def test_ratios_are_null_never_nan(spark, odd):
+    """Empty means and zero-loss ratios come out as null, so JSON output stays valid."""
+    for name in ("season_summary", "position_moves", "overtake_pool", "driver_profiles", "profile_axis_shares",
+                 "season_quali_gap", "season_split", "qualifying_summary", "lead_share"):
+        df = getattr(jobs, name)(spark, odd)
+        doubles = [c for c, t in df.dtypes if t == "double"]
+        if doubles:
+            row = df.select(*[F.count_if(F.isnan(c)).alias(c) for c in doubles]).first()
+            assert all(v == 0 for v in row), (name, row)
