@@ -258,6 +258,11 @@ def deeper_session_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return qualifying.deeper_session_rate(qualifying.fastest_teammate(_times(load_tables(spark, data_dir))))
 
 
+def quali_gap_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season and driver, how much best-of-weekend qualifying gaps overstate same-session gaps."""
+    return qualifying.quali_gap_inflation(qualifying.fastest_teammate(_times(load_tables(spark, data_dir))))
+
+
 def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of drivers linked by chains of teammates, with the group's smallest driverId and size."""
     return graph.teammate_components(load_tables(spark, data_dir).results)
