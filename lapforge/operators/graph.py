@@ -8,7 +8,9 @@ label, until a round changes nothing.  Every step is a grouped aggregate with
 partial aggregation, so a driver in a huge share of the entries does not land
 whole in one task.  Each round's labels are written as a table in a run
 folder under the shared checkpoint folder, which keeps the lineage short and
-lets a lost executor re-read a round instead of recomputing all of them.
+lets a lost executor re-read a round instead of recomputing all of them; a
+round's folder is removed once the next round no longer reads it, and the
+member table once the labels settle, so only the final labels stay.
 """
 
 from __future__ import annotations
@@ -16,14 +18,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapforge.sources.storage import materialize, run_folder
+from lapforge.sources.storage import materialize, remove_run_folder, run_folder
 
 MAX_ROUNDS = 200
 
 
 def teammate_components(results: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Per driver in ``results``: the smallest driverId of its teammate group and the group's size."""
-    work = run_folder(results.sparkSession, "teammate_components")
+    spark = results.sparkSession
     members = (
         results.filter(F.col("driverId").isNotNull())
         .select(F.struct("raceId", "constructorId").alias("g"), "driverId", "raceId", "constructorId")
@@ -31,9 +33,11 @@ def teammate_components(results: DataFrame, max_rounds: int = MAX_ROUNDS) -> Dat
         .select("g", "driverId")
         .distinct()
     )
-    members = materialize(members, f"{work}/members")
+    members_at = run_folder(spark, "teammate-members")
+    members = materialize(members, members_at)
     labels = results.filter(F.col("driverId").isNotNull()).select("driverId").distinct()
-    labels = materialize(labels.select("driverId", F.col("driverId").alias("label")), f"{work}/labels-0")
+    labels_at = run_folder(spark, "teammate-labels")
+    labels = materialize(labels.select("driverId", F.col("driverId").alias("label")), labels_at)
 
     def propagate(current: DataFrame) -> DataFrame:
         group_min = members.join(current, "driverId").groupBy("g").agg(F.min("label").alias("gl"))
@@ -42,21 +46,25 @@ def teammate_components(results: DataFrame, max_rounds: int = MAX_ROUNDS) -> Dat
             "driverId", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
         )
 
-    for step in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         stepped = propagate(propagate(labels))
         jumped = stepped.join(
             stepped.select(F.col("driverId").alias("label"), F.col("label").alias("ll")), "label", "left"
         ).select("driverId", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"))
-        jumped = materialize(jumped, f"{work}/labels-{step}")
+        jumped_at = run_folder(spark, "teammate-labels")
+        jumped = materialize(jumped, jumped_at)
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "driverId").filter(
             F.col("label") != F.col("old")
         )
         done = changed.isEmpty()
-        labels = jumped
+        # The previous round's labels are read by nothing from here on.
+        remove_run_folder(spark, labels_at)
+        labels, labels_at = jumped, jumped_at
         if done:
             break
     else:
         raise RuntimeError(f"teammate groups did not settle within {max_rounds} rounds")
+    remove_run_folder(spark, members_at)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         "driverId", F.col("label").alias("component"), "component_size"
