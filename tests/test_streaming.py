@@ -106,3 +106,43 @@ def test_live_title_fight_matches_batch(spark, sf001, n_files):
     got = read_stored(spark, paths.table("title_fight"), live.TITLE_SCHEMA)
     want = jobs.title_fight(spark, sf001).select("year", "driverId", "round", "cum_points")
     assert rows_of(got) == rows_of(want)
+
+
+@pytest.mark.parametrize("job", ["laps_led", "position_moves"])
+def test_batch_replayed_after_a_crash_counts_once(spark, sf001, monkeypatch, job):
+    """The second stored-table write of the run succeeds, then the job fails before the batch
+    commits; after a restart the batch runs again, and the stored table must still equal the batch
+    result.  (For on-track moves the failure falls between the per-car and the per-season write.)"""
+    from pyspark.errors import StreamingQueryException
+
+    t = load_tables(spark, sf001)
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _land(landing, _arrivals(f"{sf001}/lap_times.parquet", 4, copies_every=3), 0)
+    paths = live.StreamPaths(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    real = live.replace_keys
+    calls = {"n": 0}
+
+    def write_then_fail(*args, **kwargs):
+        real(*args, **kwargs)
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("made-up failure after the write, before the commit")
+
+    def start():
+        stream = live.table_stream(spark, landing, "*.parquet", "lap_times", files_per_trigger=1)
+        if job == "laps_led":
+            return live.start_live_laps_led(spark, stream, t.races, paths, available_now=True)
+        return live.start_live_position_moves(spark, stream, t.races, t.pit_stops, paths, available_now=True)
+
+    monkeypatch.setattr(live, "replace_keys", write_then_fail)
+    with pytest.raises(StreamingQueryException):
+        start().awaitTermination()
+    monkeypatch.setattr(live, "replace_keys", real)
+    start().awaitTermination()
+    assert calls["n"] == 2
+    if job == "laps_led":
+        got = read_stored(spark, paths.table("laps_led"), live.LAPS_LED_SCHEMA)
+        assert rows_of(got) == rows_of(jobs.laps_led(spark, sf001))
+    else:
+        got = read_stored(spark, paths.table("position_moves"), live.MOVES_SCHEMA)
+        assert rows_of(got) == rows_of(jobs.position_moves(spark, sf001))
