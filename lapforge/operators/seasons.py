@@ -115,14 +115,14 @@ def season_summary(
     sprints: DataFrame,
     lap_facts: DataFrame,
     lead_totals: DataFrame,
-    h2h: DataFrame,
     gaps: DataFrame,
 ) -> DataFrame:
     """The flagship: one row per season_results row with every measure and its default.
 
     All inputs but ``lead_totals`` are keyed by (year, driverId) and already
     aggregated, so the left joins are between small tables sharing one hash
-    partitioning.  ``lap_facts`` (``season_lap_facts``) carries laps led and
+    partitioning.  ``quali`` is ``teammate_h2h(..., with_summary=True)``: the
+    qualifying summary and the head-to-head from one pass.  ``lap_facts`` (``season_lap_facts``) carries laps led and
     on-track moves together, so the lap table feeds a single join;
     ``lead_totals`` (one row per year, from ``season_lead_totals``) is joined
     on year alone, so drivers who never led still get the season total.
@@ -131,11 +131,10 @@ def season_summary(
     lap_cols = lap_facts.select(*keys, "laps_led", "gained", "lost", F.col("clean_laps").alias("_clean"))
     df = (
         seasons.join(poles, keys, "left")
-        .join(quali.select(*keys, "fastest_quali", "avg_quali"), keys, "left")
+        .join(quali.select(*keys, "fastest_quali", "avg_quali", "h2h_n", "h2h_won", "h2h_pct", "teammates"), keys, "left")
         .join(sprints, keys, "left")
         .join(lap_cols, keys, "left")
         .join(F.broadcast(lead_totals.withColumnRenamed("season_lead_laps", "_season_lead")), "year", "left")
-        .join(h2h, keys, "left")
         .join(gaps, keys, "left")
     )
     zero = F.lit(0).cast("long")
@@ -175,8 +174,8 @@ def season_summary_of(t) -> DataFrame:
     The lap table is processed once (flagged, reduced per driver-season);
     season lead-lap totals come from the position-1 rows alone, a filter the
     Parquet scan applies.  The matched results feed the season aggregate with
-    poles included, and the parsed qualifying rows feed the summary, the
-    head-to-head and the gaps.
+    poles included, and the parsed qualifying rows feed one aggregate for the
+    summary and head-to-head, and the gaps.
     """
     from lapforge.operators import laps, qualifying, results
 
@@ -189,11 +188,10 @@ def season_summary_of(t) -> DataFrame:
     return season_summary(
         season.drop("poles"),
         season.select("year", "driverId", "poles"),
-        qualifying.qualifying_summary(times),
+        qualifying.teammate_h2h(times, t.drivers, with_summary=True),
         results.sprint_points(t.sprint_results, t.races),
         facts,
         lead_totals,
-        qualifying.teammate_h2h(times, t.drivers),
         qualifying.season_quali_gap(gaps),
     )
 

@@ -67,11 +67,10 @@ def driver_documents(t: RacingTables, work: str, parallel: int = 4) -> dict[str,
     summary = seasons.season_summary(
         season.drop("poles"),
         season.select("year", "driverId", "poles"),
-        qualifying.qualifying_summary(times),
+        qualifying.teammate_h2h(times, t.drivers, with_summary=True),
         results.sprint_points(t.sprint_results, t.races),
         facts,
         laps.season_lead_totals(led),
-        qualifying.teammate_h2h(times, t.drivers),
         qualifying.season_quali_gap(gaps),
     )
     split = seasons.season_split(res, t.sprint_results, t.races, lead)
