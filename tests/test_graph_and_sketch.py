@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import math
+import os
+
+import pytest
 
 from lapforge.operators.graph import teammate_components
 from lapforge.plans import jobs
@@ -43,17 +46,21 @@ def test_components_on_made_up_chains(spark):
     assert got[7] == (7, 1) and got[3] == (1, 3)
 
 
-def test_components_match_union_find(spark, sf001):
-    res = load_tables(spark, sf001).results
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_components_match_union_find(spark, folder):
+    path = f"{os.environ['TEST_DATA_DIR']}/{folder}"
+    res = load_tables(spark, path).results
     rows = [(r.raceId, r.constructorId, r.driverId) for r in res.select("raceId", "constructorId", "driverId").collect()]
-    got = {r.driverId: (r.component, r.component_size) for r in jobs.teammate_components(spark, sf001).collect()}
+    got = {r.driverId: (r.component, r.component_size) for r in jobs.teammate_components(spark, path).collect()}
     assert got == _union_find(rows)
 
 
-def test_approx_medians_within_rank_error(spark, sf001):
-    approx = {(r.year, r.driverId): r for r in jobs.approx_season_quali_gap(spark, sf001).collect()}
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_medians_within_rank_error(spark, folder):
+    path = f"{os.environ['TEST_DATA_DIR']}/{folder}"
+    approx = {(r.year, r.driverId): r for r in jobs.approx_season_quali_gap(spark, path).collect()}
     gaps = {}
-    for r in jobs.weekend_gaps(spark, sf001).collect():
+    for r in jobs.weekend_gaps(spark, path).collect():
         if r.gap_ms is not None:
             gaps.setdefault((r.year, r.driverId), []).append((r.gap_ms, r.gap_best_ms))
     assert set(approx) == set(gaps)
