@@ -1,16 +1,14 @@
-"""Teammate graph: groups of drivers linked by chains of shared cars.
-
-Two drivers are linked when they drove for the same team in the same race.
-Rather than materialising driver pairs, each (race, team) entry group is a
-hyperedge: labels flow driver -> group (minimum) -> driver (minimum), twice
-per round, followed by a pointer-jumping step that follows a label's own
-label, until a round changes nothing.  Every step is a grouped aggregate with
-partial aggregation, so a driver in a huge share of the entries does not land
-whole in one task.  Each round's labels are written as a table in a run
-folder under the shared checkpoint folder, which keeps the lineage short and
-lets a lost executor re-read a round instead of recomputing all of them; a
-round's folder is removed once the next round no longer reads it, and the
-member table once the labels settle, so only the final labels stay.
+"""Connected groups over links too many for one machine, and the teammate graph built on them.
+
+Links are rewritten in alternating "large star" and "small star" steps: every
+node hands its larger neighbours, then its smaller ones, to the smallest node
+it knows.  Labels only ever fall, so the steps end when every node points
+straight at the smallest node of its group; long chains shorten by about half
+each round.  Each step is a grouped minimum with partial aggregation and a join
+that adaptive execution can split, so a node with very many links does not
+land whole in one task.  Every round is written as a table under the shared
+checkpoint folder: a lost executor re-reads a round instead of recomputing all
+of them, and a round's folder is removed once nothing reads it.
 """
 
 from __future__ import annotations
@@ -20,52 +18,67 @@ from pyspark.sql import functions as F
 
 from lapforge.sources.storage import materialize, remove_run_folder, run_folder
 
-MAX_ROUNDS = 200
 
+def connected_components(links: DataFrame) -> DataFrame:
+    """Per node that some row of ``links`` (two columns) joins to another: ``node`` and ``root``, its group's smallest node.
+
+    Repeated links, links of a node to itself and links with a null end do no
+    harm.  The smallest node of a group has no row of its own.
+    """
+    spark = links.sparkSession
+    a, b = (F.col(f"`{c}`") for c in links.columns)
+    stars = links.filter(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).distinct()
+    at = run_folder(spark, "links")
+    stars = materialize(stars, at)
+    while not _settled(stars):
+        next_at = run_folder(spark, "links")
+        stars = materialize(_small_star(_large_star(stars)), next_at)
+        remove_run_folder(spark, at)
+        at = next_at
+    return stars
+
+
+def _large_star(stars: DataFrame) -> DataFrame:
+    """Every node's larger neighbours point to the smallest of the node and its neighbours."""
+    ends = stars.select("node", F.col("root").alias("other")).union(stars.select("root", "node"))
+    lowest = ends.groupBy("node").agg(F.min("other").alias("lowest"))
+    larger = stars.select(F.col("root").alias("node"), F.col("node").alias("other"))
+    return larger.join(lowest, "node").select(
+        F.col("other").alias("node"), F.least("node", "lowest").alias("root")
+    ).distinct()
+
+
+def _small_star(stars: DataFrame) -> DataFrame:
+    """Every node and its smaller neighbours point to the smallest of them."""
+    lowest = stars.groupBy("node").agg(F.min("root").alias("lowest"))
+    smaller = stars.join(lowest, "node").filter("root != lowest").select(F.col("root").alias("node"), F.col("lowest").alias("root"))
+    return smaller.union(lowest).distinct()
+
+
+def _settled(stars: DataFrame) -> bool:
+    """Whether every node has one root and no root is a node."""
+    roles = stars.select("node", F.lit(1).alias("roles")).union(stars.select("root", F.lit(1)).distinct())
+    return roles.groupBy("node").agg(F.sum("roles").alias("roles")).filter("roles > 1").isEmpty()
+
+
+def teammate_components(results: DataFrame) -> DataFrame:
+    """Per driver in ``results``: the smallest driverId of its teammate group and the group's size.
 
-def teammate_components(results: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Per driver in ``results``: the smallest driverId of its teammate group and the group's size."""
-    spark = results.sparkSession
-    members = (
-        results.filter(F.col("driverId").isNotNull())
-        .select(F.struct("raceId", "constructorId").alias("g"), "driverId", "raceId", "constructorId")
-        .filter(F.col("raceId").isNotNull() & F.col("constructorId").isNotNull())
-        .select("g", "driverId")
-        .distinct()
+    Two drivers are linked when they drove for the same team in the same race.
+    A team's drivers are each linked to the lowest of them, never to one another.
+    """
+    entries = results.filter("driverId IS NOT NULL").select("driverId", "raceId", "constructorId")
+    lowest = (
+        entries.filter("raceId IS NOT NULL AND constructorId IS NOT NULL")
+        .groupBy("raceId", "constructorId")
+        .agg(F.min("driverId").alias("lowest"), F.collect_set("driverId").alias("drivers"))
     )
-    members_at = run_folder(spark, "teammate-members")
-    members = materialize(members, members_at)
-    labels = results.filter(F.col("driverId").isNotNull()).select("driverId").distinct()
-    labels_at = run_folder(spark, "teammate-labels")
-    labels = materialize(labels.select("driverId", F.col("driverId").alias("label")), labels_at)
-
-    def propagate(current: DataFrame) -> DataFrame:
-        group_min = members.join(current, "driverId").groupBy("g").agg(F.min("label").alias("gl"))
-        spread = members.join(group_min, "g").groupBy("driverId").agg(F.min("gl").alias("nl"))
-        return current.join(spread, "driverId", "left").select(
-            "driverId", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
-        )
-
-    for _ in range(max_rounds):
-        stepped = propagate(propagate(labels))
-        jumped = stepped.join(
-            stepped.select(F.col("driverId").alias("label"), F.col("label").alias("ll")), "label", "left"
-        ).select("driverId", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"))
-        jumped_at = run_folder(spark, "teammate-labels")
-        jumped = materialize(jumped, jumped_at)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "driverId").filter(
-            F.col("label") != F.col("old")
-        )
-        done = changed.isEmpty()
-        # The previous round's labels are read by nothing from here on.
-        remove_run_folder(spark, labels_at)
-        labels, labels_at = jumped, jumped_at
-        if done:
-            break
-    else:
-        raise RuntimeError(f"teammate groups did not settle within {max_rounds} rounds")
-    remove_run_folder(spark, members_at)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "driverId", F.col("label").alias("component"), "component_size"
+    links = lowest.select(F.explode("drivers").alias("driverId"), "lowest").distinct()
+    roots = connected_components(links)
+    labelled = (
+        entries.select("driverId").distinct()
+        .join(roots.withColumnRenamed("node", "driverId"), "driverId", "left")
+        .select("driverId", F.coalesce("root", "driverId").alias("component"))
     )
+    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labelled.join(sizes, "component").select("driverId", "component", "component_size")
