@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapforge.llm import quality, token_counts
+from lapforge.llm import exact_copies, mixing, quality, simhash, token_counts
 
 # The share of labels kept back to measure the classifier: ids whose checksum falls on 0 of 5.
 HELD_OUT = "crc32(CAST(doc_id AS string)) % 5 = 0"
@@ -44,3 +44,20 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         quality.quality_score(F.col("text"), weights).alias("score"),
     )
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document, to keep one document per group."""
+    groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), width=3, distance=3)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the copy of its text that is kept and how many there are."""
+    return exact_copies.copy_groups(read_table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a training mix takes of every document, with sources weighted 1, 2, 3 in turn."""
+    mix = mixing.mix(read_table(spark, data_dir, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
