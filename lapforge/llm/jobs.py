@@ -12,12 +12,21 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapforge.llm import exact_copies, mixing, quality, simhash, token_counts
+from lapforge.llm import decontamination, exact_copies, mixing, quality, simhash, token_counts, url_rules, warc
+from lapforge.sources.storage import run_folder
 
 # The share of labels kept back to measure the classifier: ids whose checksum falls on 0 of 5.
 HELD_OUT = "crc32(CAST(doc_id AS string)) % 5 = 0"
 # Documents scoring at least this are predicted good.
 GOOD_SCORE = 0.3
+# Hosts and paths that a crawl keeps or leaves out, as (host, path, verdict).
+URL_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +70,26 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a training mix takes of every document, with sources weighted 1, 2, 3 in turn."""
     mix = mixing.mix(read_table(spark, data_dir, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats benchmark items, and which documents to drop for it."""
+    docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return decontamination.contamination(docs, benchmark).select(
+        "doc_id", "n_words", "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which crawled pages the URL rules allow, and the rule that decided."""
+    return url_rules.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written as web archives under the shared checkpoint folder, and what reading those returns."""
+    folder = run_folder(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    return warc.read_pages(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")
