@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapforge.llm.rows import KEY, row_key, without
 from lapforge.sources.storage import materialize, run_folder
 
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -50,7 +51,7 @@ def _starts(words: str, length: int, step: int = 1) -> Column:
 def overlaps(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per document that repeats a benchmark window: its key, ``hit_words`` (positions from 0) and ``item_ids`` (sorted strings).
 
-    The key is ``id`` (doc_id, -1 for null) and ``hash`` (of id and text), as ``row_key`` gives it.
+    The key is that of ``rows.row_key``.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), _words("text").alias("words")).filter("size(words) > 0")
@@ -59,7 +60,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> Dat
     found = [_windows_in(keyed, items, length, window) for length in sorted(lengths)]
     if not found:
         found = [keyed.select("id", "hash", F.lit(0).alias("at"), F.lit(0).alias("length"), F.lit("").alias("item_id")).limit(0)]
-    hits = reduce(DataFrame.unionAll, found).groupBy("id", "hash").agg(
+    hits = reduce(DataFrame.unionAll, found).groupBy(*KEY).agg(
         F.collect_set(F.struct("at", "length")).alias("runs"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
     )
     covered = F.array_distinct(F.flatten(F.transform("runs", lambda r: F.sequence(r["at"], r["at"] + r["length"] - 1))))
@@ -101,11 +102,6 @@ def _plain(words: str, start: Column, length: int) -> Column:
     return F.translate(_run(words, start, length), UPPER, LOWER)
 
 
-def row_key() -> list[Column]:
-    """Columns ``id`` and ``hash`` that tell rows of documents apart by id and text, free of nulls."""
-    return [F.coalesce("doc_id", F.lit(-1)).alias("id"), F.xxhash64("doc_id", "text").alias("hash")]
-
-
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per document: ``doc_id``, its key, ``n_words``, ``n_hit`` words in benchmark windows, ``item_ids`` and ``contaminated``.
 
@@ -115,7 +111,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     hits = overlaps(docs, benchmark, window)
     counted = docs.select("doc_id", *row_key(), F.size(_words("text")).cast("long").alias("n_words"))
     n_hit = F.coalesce(F.size("hit_words"), F.lit(0)).cast("long")
-    return counted.join(hits, ["id", "hash"], "left").select(
+    return counted.join(hits, KEY, "left").select(
         "doc_id", "id", "hash", "n_words", n_hit.alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
         ((n_hit > 0) & (CLEAN_SHARE * n_hit >= F.col("n_words"))).alias("contaminated"),
@@ -124,9 +120,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the contaminated documents; all columns stay."""
-    gone = contamination(docs, benchmark).filter("contaminated").select("id", "hash").distinct()
+    gone = contamination(docs, benchmark).filter("contaminated").select(*KEY).distinct()
     gone = materialize(gone, run_folder(docs.sparkSession, "contaminated"))
-    return docs.select(F.struct("*").alias("doc"), *row_key()).join(gone, ["id", "hash"], "left_anti").select("doc.*")
+    return without(docs, gone)
 
 
 def cut_spans(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -137,5 +133,5 @@ def cut_spans(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     kept = F.filter(pieces, lambda piece, i: ~F.array_contains("hit_words", i))
     lead = F.regexp_extract("text", f"^(?:{BETWEEN_WORDS})?", 0)
     cut = F.when(F.col("hit_words").isNull(), F.col("text")).otherwise(F.concat(lead, F.array_join(kept, "")))
-    joined = docs.select(F.struct("*").alias("doc"), "text", *row_key()).join(hits, ["id", "hash"], "left")
+    joined = docs.select(F.struct("*").alias("doc"), "text", *row_key()).join(hits, KEY, "left")
     return joined.select(F.col("doc").withField("text", cut).alias("doc")).select("doc.*")

@@ -9,10 +9,11 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapforge.llm import decontamination, exact_copies, mixing, quality, simhash, token_counts, url_rules, warc
+from lapforge.llm import decontamination, exact_copies, line_dedup, mixing, quality, simhash, token_counts, url_rules, warc
 from lapforge.sources.storage import run_folder
 
 # The share of labels kept back to measure the classifier: ids whose checksum falls on 0 of 5.
@@ -40,13 +41,19 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"), path.read_text(encoding="utf-8"))
 
 
+def trained_weights(docs: DataFrame, data_dir: str) -> np.ndarray:
+    """The classifier learnt from ``docs`` and the labels that are not held out."""
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return quality.train(docs, labels.filter(f"NOT ({HELD_OUT})"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document from a classifier trained on the labels not held out.
 
     Null ids are never held out; repeated rows are each scored.
     """
     docs = read_table(spark, data_dir, "documents")
-    weights = quality.train(docs, read_table(spark, data_dir, "labels").filter(f"NOT ({HELD_OUT})"))
+    weights = trained_weights(docs, data_dir)
     scored = docs.select(
         "doc_id",
         F.expr(f"coalesce({HELD_OUT}, false)").alias("held_out"),
@@ -93,3 +100,9 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), folder)
     return warc.read_pages(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")
+
+
+def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that the corpus has before it, exactly or within two edits."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from lapforge.llm.rows import KEY, row_key
 from lapforge.sources.storage import materialize, run_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -131,6 +132,9 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """``docs`` as the mix takes them: a row per copy, with all columns and ``copy``, counted from 1."""
     taken = mix(docs, **options).filter("copies > 0").select(
         F.coalesce("doc_id", F.lit(-1)).alias("id"), F.col("row_hash").alias("hash"), "copies"
-    ).distinct()
-    rows = docs.select(F.struct("*").alias("doc"), F.coalesce("doc_id", F.lit(-1)).alias("id"), F.xxhash64("doc_id", "text").alias("hash"))
-    return rows.join(taken, ["id", "hash"]).select("doc.*", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    )
+    taken = materialize(taken.distinct(), run_folder(docs.sparkSession, "mixed-copies"))
+    rows = docs.select(F.struct("*").alias("doc"), *row_key()).join(taken, KEY)
+    return rows.select("doc", F.explode(F.sequence(F.lit(1), "copies")).alias("nth")).select(
+        F.col("doc").withField("copy", F.col("nth")).alias("doc")
+    ).select("doc.*")

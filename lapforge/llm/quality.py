@@ -141,3 +141,9 @@ def quality_score(text: Column, weights: np.ndarray) -> Column:
             yield pa.array([of(text.as_py()) for text in batch], pa.float64())
 
     return score(F.coalesce(text, F.lit("")))
+
+
+def keep_good(docs: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
+    """The rows of ``docs`` that score at least ``least``; all columns stay."""
+    scored = docs.select(F.struct("*").alias("doc"), quality_score(F.col("text"), weights).alias("score"))
+    return scored.filter(F.col("score") >= least).select("doc.*")

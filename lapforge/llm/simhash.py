@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapforge.llm.rows import KEY, one_of_each, row_key, without
 from lapforge.operators.graph import connected_components
 from lapforge.sources.storage import materialize, run_folder
 
@@ -107,19 +108,35 @@ def near_pairs(prints: DataFrame, distance: int) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 3, distance: int = 3) -> DataFrame:
-    """Per document: ``doc_id``, ``row_hash``, ``print`` and ``component_id``, the smallest doc_id reachable by links.
+    """Per document: ``doc_id``, its key, ``print``, ``root`` (the group's smallest fingerprint) and ``component_id``, the smallest doc_id reachable by links.
 
-    One row per input row.  ``row_hash`` is a hash of the row's id and text,
-    which tells rows with the same id apart.  Rows with a null id belong to
+    One row per input row.  Rows with a null id belong to
     groups like others, but never name one; a group of such rows only has a
     null ``component_id``.  Texts without words are all alike.
     """
     spark = docs.sparkSession
-    prints = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_hash"), fingerprint(F.col("text"), width).alias("print"))
+    prints = docs.select("doc_id", *row_key(), fingerprint(F.col("text"), width).alias("print"))
     prints = materialize(prints, run_folder(spark, "fingerprints"))
     nodes = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
     roots = connected_components(near_pairs(nodes.select("print"), distance)).withColumnRenamed("node", "print")
     rooted = nodes.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
     groups = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = materialize(rooted.join(groups, "root").select("print", "component_id"), run_folder(spark, "groups"))
-    return prints.join(named, "print").select("doc_id", "row_hash", "print", "component_id")
+    named = materialize(rooted.join(groups, "root").select("print", "root", "component_id"), run_folder(spark, "groups"))
+    return prints.join(named, "print").select("doc_id", *KEY, "print", "root", "component_id")
+
+
+def drop_near_copies(docs: DataFrame, width: int = 3, distance: int = 3) -> DataFrame:
+    """``docs`` with one row per near-duplicate group, the one with the smallest doc_id, and all its columns.
+
+    Rows without an id stay only where the whole group has none.
+    """
+    spark = docs.sparkSession
+    groups = near_duplicate_groups(docs, width, distance)
+    rank = F.struct((F.col("id") == -1).alias("last"), *KEY)
+    shared = groups.groupBy("root").agg(F.min(rank).alias("stays"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    shared = materialize(shared.select("root", "stays"), run_folder(spark, "shared-groups"))
+    members = groups.join(shared, "root").groupBy(*KEY).agg(F.max(rank == F.col("stays")).alias("stays"), F.count(F.lit(1)).alias("n"))
+    members = materialize(members, run_folder(spark, "group-members"))
+    # A row that stays but is itself repeated is taken out with the others, and put back once.
+    repeated = members.filter("stays AND n > 1").select(*KEY)
+    return without(docs, members.filter("NOT stays OR n > 1").select(*KEY)).unionByName(one_of_each(docs, repeated))
