@@ -62,6 +62,8 @@ def copy_groups(docs: DataFrame) -> DataFrame:
     )
     rows = flagged.filter("maybe_copied").groupBy("text_sha256", "doc_id").agg(F.count(F.lit(1)).alias("times"))
     groups = rows.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.sum("times").alias("group_size"))
+    # Read from a table, the groups are a plain side of the join, and adaptive execution can split a text with very many rows.
+    groups = materialize(groups, run_folder(docs.sparkSession, "text-groups"))
     compared = rows.join(groups, "text_sha256").withColumn("nth", F.explode(F.sequence(F.lit(1), F.col("times"))))
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("nth") == 1)
     return alone.unionByName(compared.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256"))
