@@ -10,10 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A finishing place is a classified result only when its text is all ASCII digits.
-DIGITS_ONLY = r"^[0-9]+$"
+DIGITS_ONLY = r"^[0-9]+\z"
 
 # Qualifying lap text: optional minutes, seconds, a dot and a fraction read as thousandths.
-LAP_TIME_PATTERN = r"^(?:([0-9]+):)?([0-9]+)\.([0-9]+)$"
+LAP_TIME_PATTERN = r"^(?:([0-9]+):)?([0-9]+)\.([0-9]+)\z"
 
 # Leading and trailing white space, stripped before parsing lap times and names.
 EDGE_SPACE = r"^\s+|\s+$"

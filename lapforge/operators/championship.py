@@ -119,7 +119,9 @@ def title_fight(points: DataFrame, rounds: DataFrame) -> DataFrame:
     driver-season, a range frame up to the current round, gives both the carry
     through missed or unraced rounds and the totals.
     """
-    pts = points.select("year", "driverId", "round", F.col("points").cast("double").alias("_p"), F.lit(False).alias("_spine"))
+    # Summed per round first, so that the window holds a row per round however many races a driver enters.
+    per_round = points.groupBy("year", "driverId", "round").agg(F.sum(F.col("points").cast("double")).alias("_p"))
+    pts = per_round.withColumn("_spine", F.lit(False))
     drivers = pts.select("year", "driverId").distinct()
     # Broadcast: the calendar's rounds are bounded (see calendar_rounds), and a
     # shuffle join on year alone would put a whole season in one task.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lapforge.functions.expressions import display_name, round_half_even_ratio
 from lapforge.functions.sql import RES_CTE, laps_cte, sql_round_ratio
+from lapforge.sources.storage import materialize, run_folder
 
 SINCE = 2015
 LAP_COLUMNS = ["raceId", "driverId", "lap", "position", "milliseconds"]
@@ -301,20 +302,26 @@ SELECT year, driverId, starts, gained, lost, ratio, avg_grid FROM pool
 
 
 def _gained_place(pool: DataFrame) -> DataFrame:
-    w = Window.partitionBy("year").orderBy(F.col("gained").desc(), F.col("driverId").asc())
-    return pool.withColumn("place", F.row_number().over(w).cast("int"))
+    """``pool`` with each driver's ``place`` in its season by places gained, and the season's ``pool_size``.
 
+    A driver's place is the number of drivers with more places gained plus its
+    turn among those with as many.  So a season's drivers are only counted per
+    value, and never sorted in one task.
+    """
+    pool = materialize(pool, run_folder(pool.sparkSession, "overtake-pool"))
+    counts = pool.groupBy("year", "gained").agg(F.count(F.lit(1)).alias("_n"))
+    season = Window.partitionBy("year")
+    more = season.orderBy(F.col("gained").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ahead = counts.select(
+        "year", "gained", F.coalesce(F.sum("_n").over(more), F.lit(0)).alias("_ahead"), F.sum("_n").over(season).alias("pool_size")
+    )
+    turn = F.row_number().over(Window.partitionBy("year", "gained").orderBy("driverId"))
+    return pool.withColumn("_turn", turn).join(ahead, ["year", "gained"]).withColumn("place", (F.col("_ahead") + F.col("_turn")).cast("int"))
 
-def overtake_rank(pool: DataFrame) -> DataFrame:
-    """Per season, each pool driver's place by places gained and the pool size.
 
-    Place and size come from two window functions over the same year
-    partitioning, so the pool (and the lap work behind it) is consumed once.
-    A place over the whole pool needs a season's pool members in one sorted
-    partition; that is one row per driver-season, not per lap or race.
-    """
-    size = F.count(F.lit(1)).over(Window.partitionBy("year"))
-    return _gained_place(pool).select("year", "driverId", "place", size.alias("pool_size"))
+def overtake_rank(pool: DataFrame) -> DataFrame:
+    """Per season, each pool driver's place by places gained and the pool size."""
+    return _gained_place(pool).select("year", "driverId", "place", "pool_size")
 
 
 OVERTAKE_RANK_SQL = f"""

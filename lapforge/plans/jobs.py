@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapforge.operators import championship as ch
 from lapforge.operators import graph, laps, profiles, qualifying, results, seasons, slams
+from lapforge.sources.sinks import write_json
+from lapforge.sources.storage import run_folder
 from lapforge.sources.tables import RacingTables, load_tables
 
 
@@ -144,6 +146,18 @@ def season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.season_summary_of(load_tables(spark, data_dir))
 
 
+def write_season_summary(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the season summary as JSON, one object per row with null fields kept, and return the written rows.
+
+    A rerun replaces the contents of ``folder``; without one, a new folder
+    under the shared checkpoint folder is used.
+    """
+    summary = season_summary(spark, data_dir)
+    folder = folder or run_folder(spark, "season_summary")
+    write_json(summary, folder)
+    return spark.read.schema(summary.schema).json(folder)
+
+
 # Laps and overtaking
 
 

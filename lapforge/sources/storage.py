@@ -1,13 +1,12 @@
 """Where jobs keep durable intermediate state (checkpoints, stored tables).
 
 The shared folder comes from the session setting ``spark.checkpoint.dir``,
-as a cluster names it.  Only a local session without that setting gets a
-fresh private folder, made for this process.
+as a cluster names it.  A session without that setting gets a fresh folder on
+its default file system, which must be a shared one unless the session is local.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,15 +19,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or sc.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
+        path = sc._jvm.org.apache.hadoop.fs.Path(f"/tmp/lapforge-checkpoints-{uuid.uuid4().hex}")
+        root = path.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(path).toString()
+        if root.startswith("file:") and not sc.master.startswith("local["):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="lapforge-checkpoints-", dir="/tmp")
         spark.conf.set(CHECKPOINT_SETTING, root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store the path names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
@@ -56,6 +62,10 @@ def remove_run_folder(spark: SparkSession, folder: str) -> None:
     name = folder[len(root) + 1:] if folder.startswith(root + "/") else ""
     if not name or "/" in name or len(name) < 33 or not all(c in "0123456789abcdef" for c in name[-32:]):
         raise ValueError(f"not a run folder made here: {folder}")
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
+    remove_made_here(spark, folder)
+
+
+def remove_made_here(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the calling code itself made in this run."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

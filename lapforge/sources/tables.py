@@ -26,6 +26,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from lapforge.sources.storage import path_exists
+
 # Declared column types per table, in the order the public results database lists them.
 SCHEMAS: dict[str, list[tuple[str, str]]] = {
     "races": [
@@ -104,6 +106,9 @@ FIXED_SIZE_TABLES = ("constructors", "status_codes")
 # The null token of the delimited-text export; "NA" and "" stay text.
 CSV_NULL_TOKEN = "\\N"
 
+# Tables that the public export stores under another name.
+EXPORT_NAMES = {"status_codes": "status"}
+
 
 def _typed(df: DataFrame, name: str, text_input: bool) -> DataFrame:
     missing = [c for c, _ in SCHEMAS[name] if c not in df.columns]
@@ -117,19 +122,24 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     """Read one racing table from ``root`` by column name with declared types.
 
     ``fmt`` is "parquet" (``<root>/<name>.parquet``, a file or a folder of
-    parts) or "csv" (``<root>/<name>.csv`` with a header row).
+    parts) or "csv" (``<root>/<name>.csv`` with a header row; quotes inside
+    quoted text are doubled).  The public export names the status codes ``status``.
     """
     if name not in SCHEMAS:
         raise KeyError(f"unknown racing table {name!r}")
     if fmt == "parquet":
         return _typed(spark.read.parquet(f"{root}/{name}.parquet"), name, text_input=False)
     if fmt == "csv":
+        path = f"{root}/{name}.csv"
+        if name in EXPORT_NAMES and not path_exists(spark, path):
+            path = f"{root}/{EXPORT_NAMES[name]}.csv"
         raw = (
             spark.read.option("header", True)
+            .option("escape", '"')
             .option("inferSchema", False)
             .option("nullValue", CSV_NULL_TOKEN)
             .option("mode", "PERMISSIVE")
-            .csv(f"{root}/{name}.csv")
+            .csv(path)
         )
         return _typed(raw, name, text_input=True)
     raise ValueError(f"unsupported format {fmt!r}")
@@ -159,20 +169,9 @@ class RacingTables:
         return self.table(name)
 
 
-# Typed table frames per session, folder and format, so that the jobs of one
-# session share one scan definition per table instead of re-reading footers.
-_OPENED: dict[tuple[int, str, str], RacingTables] = {}
-
-
-def load_tables(spark: SparkSession, root: str, fmt: str = "parquet", refresh: bool = False) -> RacingTables:
-    """The typed tables under ``root``, kept per session for later jobs.
-
-    ``refresh`` drops the kept frames, for a folder whose files have changed.
-    """
-    key = (id(spark), root.rstrip("/"), fmt)
-    if refresh or key not in _OPENED:
-        _OPENED[key] = RacingTables(spark, root, fmt)
-    return _OPENED[key]
+def load_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> RacingTables:
+    """The typed tables under ``root``, with their files listed anew, so that a job sees files added since the last one."""
+    return RacingTables(spark, root, fmt)
 
 
 def fixed(df: DataFrame) -> DataFrame:

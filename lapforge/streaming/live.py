@@ -9,7 +9,8 @@ state are committed with each batch, and a re-run batch rewrites the same
 rows, so nothing counts twice.
 
 The ``*_job`` functions run a job over a folder of tables until all present
-rows are read (``availableNow``) and return the stored table.
+rows are read (``availableNow``) and return the stored table.  Given the
+``StreamPaths`` of an earlier run, they go on from where it stopped.
 """
 
 from __future__ import annotations
@@ -28,18 +29,24 @@ from lapforge.functions.sql import RES_CTE
 from lapforge.operators import championship as ch
 from lapforge.sources.storage import run_folder
 from lapforge.sources.tables import fixed, load_tables, struct_of, table_schema
-from lapforge.streaming.store import read_stored, replace_keys
+from lapforge.streaming.store import read_stored, replace_keys, update_name
 
 SINCE = 2015
 LAP_KEY = ["raceId", "driverId", "lap", "position", "milliseconds"]
 
 
 def table_stream(spark: SparkSession, folder: str, file_glob: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming read of the Parquet files in ``folder`` matching ``file_glob``, typed as table ``name``."""
-    reader = spark.readStream.schema(table_schema(name)).option("pathGlobFilter", file_glob)
+    """A streaming read of the Parquet files, or folders of parts, in ``folder`` that match ``file_glob``, typed as table ``name``."""
+    reader = spark.readStream.schema(table_schema(name))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{file_glob}")
+
+
+def stored_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A streaming read of the whole table ``name`` under ``data_dir``, be it one file or a folder of parts."""
+    # A stream takes a plain path for a folder; a pattern also finds a single file.
+    return table_stream(spark, data_dir, f"{name}.parque[t]", name)
 
 
 @dataclass
@@ -91,16 +98,16 @@ def start_live_laps_led(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("year", "driverId", "laps_led")
-        replace_keys(spark, table, ["year", "driverId"], rows, rows)
+        replace_keys(spark, table, ["year", "driverId"], rows, rows, update_name(batch, batch_id))
 
     return _start(counts, paths, handle, available_now)
 
 
-def live_laps_led_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_laps_led_job(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     """Laps led from 2015, with the lap table read as a stream to the end."""
     t = load_tables(spark, data_dir)
-    paths = StreamPaths(run_folder(spark, "live_laps_led"))
-    stream = table_stream(spark, data_dir, "lap_times.parquet", "lap_times")
+    paths = paths or StreamPaths(run_folder(spark, "live_laps_led"))
+    stream = stored_table_stream(spark, data_dir, "lap_times")
     start_live_laps_led(spark, stream, t.races, paths, available_now=True).awaitTermination()
     return read_stored(spark, paths.table("laps_led"), LAPS_LED_SCHEMA)
 
@@ -176,7 +183,7 @@ def start_live_position_moves(
     car_table, moves_table = paths.table("car_moves"), paths.table("position_moves")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        replace_keys(spark, car_table, ["year", "raceId", "driverId"], batch, batch)
+        replace_keys(spark, car_table, ["year", "raceId", "driverId"], batch, batch, update_name(batch, batch_id))
         touched = batch.select("year", "driverId").distinct()
         stored = read_stored(spark, car_table, CAR_MOVES).join(touched, ["year", "driverId"], "left_semi")
         totals = (
@@ -188,16 +195,16 @@ def start_live_position_moves(
                 round_half_even_ratio("gained", "lost", 2).alias("gain_ratio"),
             )
         )
-        replace_keys(spark, moves_table, ["year", "driverId"], touched, totals)
+        replace_keys(spark, moves_table, ["year", "driverId"], touched, totals, update_name(batch, batch_id))
 
     return _start(cars, paths, handle, available_now)
 
 
-def live_position_moves_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_position_moves_job(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     """On-track moves from 2015, with the lap table read as a stream to the end."""
     t = load_tables(spark, data_dir)
-    paths = StreamPaths(run_folder(spark, "live_position_moves"))
-    stream = table_stream(spark, data_dir, "lap_times.parquet", "lap_times")
+    paths = paths or StreamPaths(run_folder(spark, "live_position_moves"))
+    stream = stored_table_stream(spark, data_dir, "lap_times")
     start_live_position_moves(spark, stream, t.races, t.pit_stops, paths, available_now=True).awaitTermination()
     return read_stored(spark, paths.table("position_moves"), MOVES_SCHEMA)
 
@@ -226,21 +233,21 @@ def start_live_title_fight(
     points_table, title_table = paths.table("round_points"), paths.table("title_fight")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        replace_keys(spark, points_table, ["year", "driverId", "round"], batch, batch.select(*ROUND_POINTS_SCHEMA.fieldNames()))
+        replace_keys(spark, points_table, ["year", "driverId", "round"], batch, batch.select(*ROUND_POINTS_SCHEMA.fieldNames()), update_name(batch, batch_id))
         touched = batch.select("year", "driverId").distinct()
         stored = read_stored(spark, points_table, ROUND_POINTS_SCHEMA).join(touched, ["year", "driverId"], "left_semi")
         fight = ch.title_fight(stored, rounds).select(*TITLE_SCHEMA.fieldNames())
-        replace_keys(spark, title_table, ["year", "driverId"], touched, fight)
+        replace_keys(spark, title_table, ["year", "driverId"], touched, fight, update_name(batch, batch_id))
 
     return _start(per_round, paths, handle, available_now)
 
 
-def live_title_fight_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_title_fight_job(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     """Running title points from 2015, with results and sprint results read as streams to the end."""
     t = load_tables(spark, data_dir)
-    paths = StreamPaths(run_folder(spark, "live_title_fight"))
-    res = table_stream(spark, data_dir, "results.parquet", "results")
-    spr = table_stream(spark, data_dir, "sprint_results.parquet", "sprint_results")
+    paths = paths or StreamPaths(run_folder(spark, "live_title_fight"))
+    res = stored_table_stream(spark, data_dir, "results")
+    spr = stored_table_stream(spark, data_dir, "sprint_results")
     start_live_title_fight(spark, res, spr, t.races, paths, available_now=True).awaitTermination()
     return read_stored(spark, paths.table("title_fight"), TITLE_SCHEMA)
 
@@ -281,16 +288,16 @@ def start_incremental_season_results(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*SEASON_TOTALS_SCHEMA.fieldNames())
-        replace_keys(spark, table, ["year", "driverId"], rows, rows)
+        replace_keys(spark, table, ["year", "driverId"], rows, rows, update_name(batch, batch_id))
 
     return _start(totals, paths, handle, available_now)
 
 
-def incremental_season_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_season_results_job(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     """Season totals from 2015, merged batch by batch from the results stream."""
     t = load_tables(spark, data_dir)
-    paths = StreamPaths(run_folder(spark, "incremental_season_results"))
-    res = table_stream(spark, data_dir, "results.parquet", "results")
+    paths = paths or StreamPaths(run_folder(spark, "incremental_season_results"))
+    res = stored_table_stream(spark, data_dir, "results")
     start_incremental_season_results(spark, res, t.races, t.status_codes, t.constructors, paths, True).awaitTermination()
     return read_stored(spark, paths.table("season_totals"), SEASON_TOTALS_SCHEMA)
 

@@ -92,3 +92,35 @@ def test_flagship_from_delimited_text_equals_parquet(spark):
     from_csv = season_summary_of(load_tables(spark, folder, fmt="csv"))
     from_parquet = season_summary_of(load_tables(spark, src))
     assert rows_of(from_csv) == rows_of(from_parquet)
+
+
+def test_public_export_loads_as_shipped(spark):
+    """Status codes lie in status.csv, and a quote inside quoted text is doubled."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(folder, "status.csv"), "w") as f:
+        # Made-up causes of retirement.
+        f.write('statusId,status\n1,"Finished"\n2,"Lost ""Bob"", the wheel"\n')
+    rows = read_table(spark, folder, "status_codes", fmt="csv").collect()
+    assert [tuple(r) for r in rows] == [(1, "Finished"), (2, 'Lost "Bob", the wheel')]
+
+
+def test_jobs_see_files_added_in_the_same_session(spark):
+    from lapforge.plans import jobs
+
+    source = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/results.parquet")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source.write.parquet(f"{folder}/results.parquet")
+    before = jobs.classify_results(spark, folder).count()
+    source.write.mode("append").parquet(f"{folder}/results.parquet")
+    assert jobs.classify_results(spark, folder).count() == 2 * before
+
+
+def test_season_summary_is_written_and_replaced(spark):
+    from lapforge.plans import jobs
+    from support import rows_of
+
+    source = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/summary"
+    for _ in range(2):
+        written = jobs.write_season_summary(spark, source, folder)
+    assert rows_of(written) == rows_of(jobs.season_summary(spark, source))

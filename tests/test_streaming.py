@@ -13,8 +13,8 @@ import pytest
 from support import rows_of
 
 from lapforge.plans import jobs
-from lapforge.sources.tables import load_tables
-from lapforge.streaming import live
+from lapforge.sources.tables import TABLE_NAMES, load_tables
+from lapforge.streaming import live, store
 from lapforge.streaming.store import read_stored
 
 
@@ -146,3 +146,46 @@ def test_batch_replayed_after_a_crash_counts_once(spark, sf001, monkeypatch, job
     else:
         got = read_stored(spark, paths.table("position_moves"), live.MOVES_SCHEMA)
         assert rows_of(got) == rows_of(jobs.position_moves(spark, sf001))
+
+
+@pytest.mark.parametrize("job", ["laps_led", "position_moves", "title_fight", "season_results"])
+def test_tables_stored_as_folders_of_parts_are_read_whole(spark, job):
+    """Live jobs over tables rewritten as folders give the batch result, and go on when started again."""
+    source = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in TABLE_NAMES:
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(2).write.parquet(f"{folder}/{name}.parquet")
+    live_job = live.incremental_season_results_job if job == "season_results" else getattr(live, f"live_{job}_job")
+    paths = live.StreamPaths(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    first = rows_of(live_job(spark, folder, paths))
+    batch = getattr(jobs, job)(spark, source)
+    columns = [c for c in live_job(spark, folder, paths).columns if c in batch.columns]
+    again = live_job(spark, folder, paths)
+    assert first and rows_of(again) == first
+    assert rows_of(again.select(*columns)) == rows_of(batch.select(*columns))
+
+
+def test_update_interrupted_between_deleting_and_writing_loses_nothing(spark, monkeypatch):
+    """The first attempt stages its rows, then a year's folder disappears before the table is written."""
+    schema = "year int, driverId bigint, laps_led bigint"
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    old = spark.createDataFrame([(2020, 1, 5), (2020, 17, 6), (2021, 1, 7)], schema)
+    store.replace_keys(spark, path, ["year", "driverId"], old, old, "query-0")
+    new = spark.createDataFrame([(2020, 1, 50)], schema)
+
+    class Crash(Exception):
+        pass
+
+    real = store.write_partitions
+
+    def crash(*args):
+        os.rename(f"{path}/year=2020", f"{path}-gone")
+        raise Crash
+
+    monkeypatch.setattr(store, "write_partitions", crash)
+    with pytest.raises(Crash):
+        store.replace_keys(spark, path, ["year", "driverId"], new, new, "query-1")
+    monkeypatch.setattr(store, "write_partitions", real)
+    store.replace_keys(spark, path, ["year", "driverId"], new, new, "query-1")
+    rows = read_stored(spark, path, live.LAPS_LED_SCHEMA).collect()
+    assert sorted(map(tuple, rows)) == [(2020, 1, 50), (2020, 17, 6), (2021, 1, 7)]
