@@ -39,7 +39,7 @@ def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
 
 
 def _stored_keys(edits: int) -> list[Column]:
-    length = F.char_length("line")
+    length = F.col("size")
     return [_key(i, length, *_segment(length, i, edits)) for i in range(edits + 1)]
 
 
@@ -47,7 +47,7 @@ def _sought_keys(edits: int) -> list[Column]:
     """Substrings that can be a segment of a line as long or up to ``edits`` characters shorter."""
     keys = []
     for shorter in range(edits + 1):
-        length = F.char_length("line") - shorter
+        length = F.col("size") - shorter
         for i in range(edits + 1):
             start, width = _segment(length, i, edits)
             first, last = max(-i, shorter - (edits - i)), min(i, shorter + (edits - i))
@@ -78,10 +78,10 @@ def _lines(docs: DataFrame) -> DataFrame:
 def near_lines(docs: DataFrame, edits: int = EDITS, shortest: int = SHORTEST) -> DataFrame:
     """Pairs (``a``, ``b``) of hashes of different lines at most ``edits`` edits apart, each pair once."""
     spark = docs.sparkSession
-    long_lines = _lines(docs).filter(F.char_length("line") >= shortest).select("line", F.xxhash64("line").alias("of"))
+    long_lines = _lines(docs).filter(F.char_length("line") >= shortest).select("line", F.xxhash64("line").alias("of"), F.char_length("line").alias("size"))
     # One row per distinct line, with its keys as plain columns: those stored, then those sought.
     keys = {f"k{i}": key for i, key in enumerate([*_stored_keys(edits), *_sought_keys(edits)])}
-    facts = {"size": F.char_length("line"), "odd": _odd_letters(), **keys}
+    facts = {"size": F.col("size"), "odd": _odd_letters(), **keys}
     known = long_lines.select("of", *[c.alias(n) for n, c in facts.items()]).groupBy("of").agg(*[F.first(n).alias(n) for n in facts])
     known = materialize(known, run_folder(spark, "line-keys"))
 
