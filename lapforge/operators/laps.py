@@ -1,10 +1,9 @@
 """Lap-table operators: laps led, lead share, pit masking and on-track moves.
 
-``lap_times`` is by far the largest table.  Every operator here shuffles it at
-most once, on ``raceId``: the calendar join, the removal of exact copies, the
-pit flags and the previous-lap window are all keyed by ``raceId`` (plus driver
-and lap), so they reuse that one hash partitioning.  A race holds a bounded
-number of laps, so no partition grows with the share of any one driver.
+``lap_times`` is by far the largest table.  The removal of exact copies, the pit
+flags and the previous-lap window are all keyed by race and driver, so they share
+one shuffle.  A car's race holds a bounded number of laps, so no partition grows
+with the share of any one driver.
 Aggregation to one row per car and race happens before anything is joined to
 per-season tables.
 """
@@ -129,10 +128,10 @@ WHERE r.rank <= 5
 def flagged_laps(lap_times: DataFrame, pit_stops: DataFrame, races: DataFrame, since: int = SINCE) -> DataFrame:
     """Distinct lap rows from ``since`` with ``pit_in``, ``pit_out``, the previous position and its presence.
 
-    Pit stops enter as marker rows in the same union as the laps, so a single
-    hash partitioning on ``raceId`` feeds the calendar join, the de-duplication
-    and both windows; no second shuffle of the lap table is needed for the
-    pit-stop match.  A stop without a lap row marks nothing.
+    Pit stops enter as marker rows in the same union as the laps, and both
+    windows run over a car's race, so the lap table is shuffled once.  Laps of
+    earlier seasons are dropped before that where the calendar is broadcast.  A
+    stop without a lap row marks nothing.
     """
     laps = lap_times.select(*LAP_COLUMNS, F.lit(False).alias("_stop"))
     stops = pit_stops.select(
@@ -141,11 +140,10 @@ def flagged_laps(lap_times: DataFrame, pit_stops: DataFrame, races: DataFrame, s
         F.lit(None).cast("long").alias("milliseconds"),
         F.lit(True).alias("_stop"),
     )
-    rows = laps.unionByName(stops).repartition("raceId").join(_calendar(races, since), "raceId")
-    per_lap = Window.partitionBy("raceId", "driverId", "lap")
-    marked = rows.withColumn("pit_in", F.max("_stop").over(per_lap)).filter(~F.col("_stop"))
-    distinct_laps = marked.dropDuplicates(LAP_COLUMNS + ["year", "pit_in"])
+    rows = laps.unionByName(stops).join(_calendar(races, since), "raceId")
     by_car = Window.partitionBy("raceId", "driverId").orderBy("lap")
+    marked = rows.withColumn("pit_in", F.max("_stop").over(by_car.rangeBetween(0, 0))).filter(~F.col("_stop"))
+    distinct_laps = marked.dropDuplicates(LAP_COLUMNS + ["year", "pit_in"])
     return distinct_laps.select(
         *LAP_COLUMNS, "year", "pit_in",
         F.coalesce(F.lag("pit_in").over(by_car), F.lit(False)).alias("pit_out"),

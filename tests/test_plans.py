@@ -8,8 +8,8 @@ import pytest
 
 from lapforge.plans import jobs
 
-BATCH_JOBS = [n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
-              and n not in {"load_tables", "DataFrame", "SparkSession", "RacingTables", "teammate_components"}]
+BATCH_JOBS = [n for n, job in vars(jobs).items() if not n.startswith("_") and n != "teammate_components"
+              and getattr(job, "__module__", "") == jobs.__name__]
 
 
 def plan_text(df) -> str:
