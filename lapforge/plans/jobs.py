@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lapforge.operators import championship as ch
-from lapforge.operators import graph, laps, profiles, qualifying, results, seasons, slams
+from lapforge.operators import comparisons, graph, laps, profiles, qualifying, results, seasons, slams
 from lapforge.sources.sinks import write_json
 from lapforge.sources.storage import run_folder
 from lapforge.sources.tables import RacingTables, load_tables
@@ -376,3 +376,24 @@ def profile_axis_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profile measure of the leading winners as a share of the group's best."""
     t = load_tables(spark, data_dir)
     return profiles.profile_axis_shares(profiles.driver_profiles(_res(t), _finals(t), t.drivers))
+
+
+# Same car, different driver
+
+
+def constructor_h2h_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season and team, the qualifying record of every teammate pairing, with changes of drivers marked."""
+    t = load_tables(spark, data_dir)
+    return comparisons.constructor_h2h_matrix(qualifying.teammate_pairs(_times(t)), t.results, t.races)
+
+
+def place_gain_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every classified drive from 2015, the places won at the start, on track, by pit stops and late."""
+    t = load_tables(spark, data_dir)
+    return comparisons.place_gain_sources(_flagged(t), t.results)
+
+
+def race_pace_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season and driver, the race pace gap to teammates on laps clear of pit stops."""
+    t = load_tables(spark, data_dir)
+    return comparisons.race_pace_gap(_flagged(t), t.results)
