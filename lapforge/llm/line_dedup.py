@@ -25,6 +25,8 @@ from lapforge.sources.storage import materialize, run_folder
 EDITS = 2
 # Shorter lines must be equal to count as repeated: a few edits would make them another line.
 SHORTEST = 30
+# The most numbers (line hashes or line positions) that one broadcast holds: about 100 MB.
+BROADCAST_NUMBERS = 4_000_000
 # Letters whose counts, odd or even, are compared before two lines meet.
 LETTERS = "etaoinshrdlucmwg"
 
@@ -95,6 +97,8 @@ def near_lines(docs: DataFrame, edits: int = EDITS, shortest: int = SHORTEST) ->
     met = stored.join(sought, "key").filter(once & alike).select("a", "b").distinct()
     met = materialize(met, run_folder(spark, "line-candidates"))
     wanted = met.select(F.col("a").alias("of")).union(met.select("b")).distinct()
+    # Where the lines to fetch are few, their texts are found without a shuffle of all lines.
+    wanted = F.broadcast(wanted) if 2 * met.count() <= BROADCAST_NUMBERS else wanted
     texts = materialize(long_lines.join(wanted, "of", "left_semi").select("line", "of").distinct(), run_folder(spark, "candidate-lines"))
     pairs = met.join(texts.toDF("line_a", "a"), "a").join(texts.toDF("line_b", "b"), "b")
     return pairs.filter(F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b")
@@ -123,6 +127,8 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = SHO
     One row per input row.  A null text stays null and has one line, like an empty one.
     """
     repeats = materialize(repeated_lines(docs, edits, shortest), run_folder(docs.sparkSession, "repeated-lines"))
+    numbers = repeats.agg(F.sum(F.size("repeats") + 2)).first()[0] or 0
+    repeats = F.broadcast(repeats) if numbers <= BROADCAST_NUMBERS else repeats
     lines = F.split("text", "\n")
     kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("repeats", i)), "\n")
     rows = docs.select(F.struct("*").alias("doc"), "text", *row_key()).join(repeats, KEY, "left")
