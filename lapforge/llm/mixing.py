@@ -4,12 +4,13 @@ Each source gets a share of the corpus by its weight, up to a number of copies
 of everything it has.  Whole copies are allocated with certainty.  What is left
 of a target is filled by a sample of fixed size in which longer documents are
 likelier: every document draws random odds, divides them by its odds of
-inclusion, and the lowest quotients are taken as long as their words fit the gap.
+inclusion, and the lowest quotients are taken.  A document longer than what is
+still missing is passed over and the draw goes on behind it, until none fits.
 One last document, the one whose length comes closest, closes what stays open.
 
 A source may hold most of the corpus, so its documents are never ranked in one
 task: they are summed by bands of the quotient first, and only the band in which
-the target falls is ordered row by row.
+the words run over is ordered row by row.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from lapforge.sources.storage import materialize, run_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
+# Where a document stands in its source's draw.
+PLACE = ("rank", "row_hash", "doc_id")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_copies: int = 3) -> DataFrame:
@@ -60,7 +63,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_copies: int =
 
     ``size`` counts words (a null text has none), ``row_hash`` tells rows with
     equal ids apart.  A source's taken words miss its target by less than half
-    of one of its documents.  The draw depends on ids, texts and ``seed`` alone, so
+    of any document left out of the draw.  The draw depends on ids, texts and ``seed`` alone, so
     reruns agree.  Rows repeated with their id and text are taken or left together.
     """
     spark = docs.sparkSession
@@ -73,36 +76,61 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_copies: int =
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-12)).otherwise(0)
     gap = F.greatest(F.col("target") - F.col("whole") * F.col("source_size"), F.lit(0.0))
     targets = targets.withColumn("whole", whole).withColumn("gap", gap).withColumnRenamed("source", "of")
-    rows = sizes.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of")
-
-    bands = F.ceil(F.sqrt("n"))
-    rows = rows.withColumn("rank", _pareto_rank(seed)).withColumn("band", F.floor(F.col("rank") * bands))
-    per_band = rows.groupBy("source", "band").agg(F.sum("size").alias("words"))
-    earlier = W.partitionBy("source").orderBy("band").rowsBetween(W.unboundedPreceding, -1)
-    starts = per_band.select(
-        F.col("source").alias("of"), F.col("band").alias("in_band"), "words",
-        F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before"),
-    )
-    rows = rows.join(starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("band") == F.col("in_band"))).drop("of", "in_band")
-
-    # Bands that lie wholly below the gap are taken, those above are not, and one per source is ordered.
-    out = ["doc_id", "row_hash", "source", "size", "source_size", "target", "whole", "gap"]
-    split = (F.col("before") < F.col("gap")) & (F.col("before") + F.col("words") > F.col("gap"))
-    clear = rows.filter(~split).select(*out, (F.col("before") < F.col("gap")).alias("drawn"))
-    in_order = W.partitionBy("source", "band").orderBy("rank", "row_hash", "doc_id").rangeBetween(W.unboundedPreceding, W.currentRow)
-    reached = F.col("before") + F.sum("size").over(in_order)
-    ordered = rows.filter(split).withColumn("drawn", reached <= F.col("gap")).select(*out, "drawn")
-    drawn = materialize(clear.unionByName(ordered), run_folder(spark, "drawn-documents"))
+    # Rows repeated with their id and text are one unit, so they fit or do not fit together.
+    units = sizes.groupBy("source", "doc_id", "row_hash", "size").agg(F.count(F.lit(1)).alias("rows"))
+    units = units.withColumn("words", F.col("size") * F.col("rows")).join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    units = units.withColumn("rank", _pareto_rank(seed)).withColumn("band", F.floor(F.col("rank") * F.ceil(F.sqrt("n"))))
+    units = materialize(units, run_folder(spark, "ranked-documents"))
+
+    gaps = _gaps(units, targets.select("of", F.floor("gap").alias("open")))
+    fits_all = F.forall("gaps", lambda g: (F.struct(*PLACE) < g["place"]) | _fits(g["open"]))
+    drawn = units.join(gaps, F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumn("drawn", fits_all).drop("gaps")
+    drawn = materialize(drawn, run_folder(spark, "drawn-documents"))
     copies = (F.col("whole") + (F.col("drawn") | F.col("closes")).cast("long")).alias("copies")
-    return _with_closing_document(drawn).select("doc_id", "row_hash", "size", "source_size", "target", copies)
+    mixed = _with_closing_document(drawn).select("doc_id", "row_hash", "size", "source_size", "target", copies, "rows")
+    return mixed.withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))).drop("rows", "row")
+
+
+def _fits(gap: Column) -> Column:
+    return (gap > 0) & (F.col("words") <= gap)
+
+
+def _gaps(units: DataFrame, opened: DataFrame) -> DataFrame:
+    """Per source ``of``: ``gaps``, the words still missing (``open``) from each ``place`` in the draw on.
+
+    The units that fit a gap are taken in order until one runs over; from its
+    place on, what is left is the next gap.  A unit is drawn if it fits all gaps
+    up to its place.
+    """
+    spark = units.sparkSession
+    start = F.struct(F.lit(-1.0).alias("rank"), F.lit(0).cast("long").alias("row_hash"), F.lit(None).cast("long").alias("doc_id"))
+    gap = materialize(opened.withColumn("place", start), run_folder(spark, "open-words"))
+    gaps = gap
+    while not gap.isEmpty():
+        left = units.select("source", "band", "words", F.struct(*PLACE).alias("at")).join(gap, F.col("source").eqNullSafe(F.col("of")))
+        left = left.filter((F.col("at") >= F.col("place")) & _fits(F.col("open"))).select("of", "band", "words", "at", "open")
+        earlier = W.partitionBy("of").orderBy("band").rowsBetween(W.unboundedPreceding, -1)
+        bands = left.groupBy("of", "band").agg(F.sum("words").alias("in_band"), F.first("open").alias("open"))
+        bands = bands.withColumn("before", F.coalesce(F.sum("in_band").over(earlier), F.lit(0)))
+        over = bands.filter((F.col("before") <= F.col("open")) & (F.col("before") + F.col("in_band") > F.col("open")))
+        over = over.select(F.col("of").alias("over_of"), F.col("band").alias("over_band"), "before")
+        ordered = left.join(over, F.col("of").eqNullSafe(F.col("over_of")) & (F.col("band") == F.col("over_band")))
+        reached = F.col("before") + F.sum("words").over(W.partitionBy("of", "band").orderBy("at").rowsBetween(W.unboundedPreceding, W.currentRow))
+        first = (
+            ordered.withColumn("reached", reached).filter("reached > open")
+            .groupBy("of").agg(F.min(F.struct("at", (F.col("open") - F.col("reached") + F.col("words")).alias("open"))).alias("next"))
+        )
+        gap = materialize(first.select("of", F.col("next.open").alias("open"), F.col("next.at").alias("place")), run_folder(spark, "open-words"))
+        gaps = gaps.unionByName(gap)
+    return materialize(gaps.groupBy("of").agg(F.collect_list(F.struct("place", "open")).alias("gaps")), run_folder(spark, "draw-gaps"))
 
 
 def _with_closing_document(drawn: DataFrame) -> DataFrame:
     """``drawn`` plus ``closes``: true for the document per source whose length fits best what the draw left open."""
     left = drawn.groupBy(F.col("source").alias("of")).agg(
-        (F.first("gap") - F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0))).alias("open")
+        (F.first("gap") - F.sum(F.when(F.col("drawn"), F.col("words")).otherwise(0))).alias("open")
     )
-    miss = F.abs(F.col("size") - F.col("open"))
+    miss = F.abs(F.col("words") - F.col("open"))
     best = (
         drawn.filter("NOT drawn").join(left, F.col("source").eqNullSafe(F.col("of")))
         .filter(miss < F.col("open"))

@@ -171,6 +171,19 @@ def test_mix_meets_capped_targets(spark):
     assert sorted(map(str, mix)) == sorted(map(str, mixing.mix(docs.repartition(5)).collect()))
 
 
+def test_mix_passes_over_a_document_longer_than_the_gap(spark):
+    # Made-up sources; the first has one document of more than twice its target, and rows that occur twice.
+    texts = [("a", "w " * 50_000), *[("a", "w " * (5 + i % 11)) for i in range(2400)], *[(s, "w " * 300) for s in "bc" for _ in range(100)]]
+    rows = [(i, text, source, "s") for i, (source, text) in enumerate(texts)]
+    rows += rows[1:60]
+    taken, targets = Counter(), {}
+    for r in mixing.mix(spark.createDataFrame(rows, DOCS)).join(spark.createDataFrame(rows, DOCS).select("doc_id", "source").distinct(), "doc_id").collect():
+        taken[r.source] += r.copies * r.size
+        targets[r.source] = r.target
+    assert 50_000 > 2 * targets["a"]
+    assert abs(taken["a"] - targets["a"]) <= 8 and all(abs(taken[s] - targets[s]) <= 150 for s in "bc")
+
+
 def test_mixed_rows_and_odd_rows(spark, docs):
     copies = {(r.doc_id, r.row_hash): r.copies for r in mixing.mix(docs).collect()}
     rows = mixing.mixed_documents(docs)
