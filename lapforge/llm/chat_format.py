@@ -126,8 +126,8 @@ def format_turns(turns: DataFrame) -> DataFrame:
 
 def text_parts(turns: DataFrame) -> DataFrame:
     """Plain turns (conv_id, turn, role, text) as turns of one text part."""
-    part = F.struct(F.lit("text").alias("kind"), F.coalesce("text", F.lit("")).alias("text"))
-    return turns.select("conv_id", "turn", "role", F.from_json(F.to_json(F.array(part)), PARTS).alias("parts"))
+    part = F.struct(F.lit("text"), F.coalesce("text", F.lit("")), *[F.lit(None)] * 5)
+    return turns.select("conv_id", "turn", "role", F.array(part).cast(PARTS).alias("parts"))
 
 
 class _Conversation:

@@ -67,6 +67,13 @@ def test_conversations_read_back(spark):
     assert (rows[2].n_turns, rows[2].loss_chars) == (1, 0)
 
 
+def test_a_very_long_turn_keeps_its_text(spark):
+    # A made-up turn, longer than the strings that Spark's JSON reader takes.
+    turns = spark.range(1).selectExpr("id AS conv_id", "0 AS turn", "'assistant' AS role", "repeat('word ', 4200000) AS text")
+    row = chat_format.read_conversations(chat_format.format_turns(chat_format.text_parts(turns))).first()
+    assert (row.loss_chars, row.loss_sha256) == (21_000_000, sha256(b"word " * 4_200_000).hexdigest())
+
+
 def test_quality_separates_held_out_labels(spark, sf001):
     labels = {r.doc_id: r.quality for r in jobs.read_table(spark, sf001, "labels").collect()}
     rows = [r for r in jobs.document_quality(spark, sf001).collect() if r.held_out and r.doc_id in labels]
