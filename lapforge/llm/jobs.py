@@ -13,7 +13,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapforge.llm import decontamination, exact_copies, line_dedup, mixing, quality, simhash, token_counts, url_rules, warc
+from lapforge.llm import (
+    decontamination, exact_copies, license_scan, line_dedup, mixing, quality, ranked_search, simhash, token_counts, url_rules, warc
+)
 from lapforge.sources.storage import run_folder
 
 # The share of labels kept back to measure the classifier: ids whose checksum falls on 0 of 5.
@@ -28,6 +30,12 @@ URL_RULES = (
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 )
+# Phrases that name a licence, and its label.
+LICENSE_PHRASES = {
+    "under the mit license": "mit",
+    "apache license version 2": "apache-2",
+    "cc by nc": "cc-by-nc",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -109,3 +117,14 @@ def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the twenty documents that match its words best, to read beside it."""
+    docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return ranked_search.search(docs, benchmark)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names, to keep or drop it by."""
+    return license_scan.scan_licenses(read_table(spark, data_dir, "documents"), LICENSE_PHRASES)
