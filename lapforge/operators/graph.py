@@ -82,3 +82,33 @@ def teammate_components(results: DataFrame) -> DataFrame:
     )
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labelled.join(sizes, "component").select("driverId", "component", "component_size")
+
+
+def teammate_distance(results: DataFrame, subject: int) -> DataFrame:
+    """Per driver in ``results``: ``steps``, the teammate links between it and ``subject``, and ``via``, the next driver on a shortest chain.
+
+    Of several next drivers ``via`` is the lowest.  Both are null where no chain
+    exists, and ``via`` is for the subject.  Each step goes from the drivers just
+    reached to their crews, the drivers that shared a team in a race, and from
+    there to the crews' other members; no crew is turned into pairs.
+    """
+    spark = results.sparkSession
+    entries = results.filter("driverId IS NOT NULL").select("driverId", "raceId", "constructorId")
+    crews = (
+        entries.filter("raceId IS NOT NULL AND constructorId IS NOT NULL")
+        .groupBy("raceId", "constructorId").agg(F.sort_array(F.collect_set("driverId")).alias("crew"))
+        .filter("size(crew) > 1").select("crew").distinct()
+    )
+    crews = materialize(crews, run_folder(spark, "crews"))
+    reached = entries.filter(F.col("driverId") == subject).select("driverId", F.lit(0).alias("steps"), F.lit(None).cast("long").alias("via")).distinct()
+    reached = materialize(reached, run_folder(spark, "reached"))
+    steps, latest = 0, reached
+    while not latest.isEmpty():
+        steps += 1
+        # The lowest driver just reached of every crew is the way to all its members.
+        met = crews.select("crew", F.explode("crew").alias("driverId")).join(latest.select("driverId"), "driverId")
+        met = met.groupBy("crew").agg(F.min("driverId").alias("via")).select(F.explode("crew").alias("driverId"), "via")
+        new = met.groupBy("driverId").agg(F.min("via").alias("via")).join(reached.select("driverId"), "driverId", "left_anti")
+        latest = materialize(new.select("driverId", F.lit(steps).alias("steps"), "via"), run_folder(spark, "reached"))
+        reached = reached.union(latest)
+    return entries.select("driverId").distinct().join(reached, "driverId", "left")

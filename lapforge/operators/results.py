@@ -399,3 +399,24 @@ FROM (SELECT raceId, driverId, points FROM results UNION ALL SELECT raceId, driv
 JOIN races ra ON f.raceId = ra.raceId
 GROUP BY ra.year, ra.round, f.driverId
 """
+
+
+def career_cube(res: DataFrame) -> DataFrame:
+    """Starts and wins by driver, team, race name and decade, with every subtotal; null means all.
+
+    Groups without a win are left out.  Entries are counted once per full
+    combination before the subtotals multiply them.
+    """
+    attributes = ["driverId", "constructorId", "race", "decade"]
+    decade = (F.col("year") - F.pmod("year", F.lit(10))).cast("int")
+    counts = res.select("driverId", "constructorId", "race", decade.alias("decade"), (F.col("fin") == 1).cast("int").alias("won"))
+    counts = counts.groupBy(*attributes).agg(F.count(F.lit(1)).alias("starts"), F.sum(F.coalesce("won", F.lit(0))).alias("wins"))
+    return counts.cube(*attributes).agg(F.sum("starts").alias("starts"), F.sum("wins").alias("wins")).filter("wins > 0")
+
+
+CAREER_CUBE_SQL = f"""
+WITH {RES_CTE}
+SELECT driverId, constructorId, race, decade, COUNT(*) AS starts, COUNT(*) FILTER (fin = 1) AS wins
+FROM (SELECT *, CAST(year // 10 * 10 AS INTEGER) AS decade FROM res)
+GROUP BY CUBE (driverId, constructorId, race, decade) HAVING wins > 0
+"""

@@ -3,12 +3,10 @@
 Output layout under the target folder:
 
 * ``drivers/`` - one JSON object per driver: name, career totals, titles and
-  title years, wins by starting slot (JSON object keys are text), and per-season lists (season summary,
-  round-range split, overtaking place, running title points).  Every nested
-  list is bounded by the number of seasons (or seasons times rounds), never
-  by the number of races, so no document grows with a driver's race count.
-* ``timeline/``, ``comebacks/``, ``slams/`` - per-race rows keyed by driverId,
-  kept as rows rather than nested, since a long career has many races.
+  title years, wins by starting slot (JSON object keys are text), per-season lists (season summary,
+  round-range split, overtaking place, running title points), and the races:
+  the timeline, the comebacks and the grand slams.  A document grows with its
+  driver's career only.
 * ``league/<section>/`` - sections stored once: lap leaders per season, slam
   leaders and totals, cross-era profiles and axis shares, overtaking tables,
   final standings and the date the data runs to.
@@ -26,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lapforge.functions.sql import RES_CTE
 from lapforge.operators import championship as ch
 from lapforge.operators import laps, profiles, qualifying, results, seasons, slams
 from lapforge.sources.sinks import write_json
@@ -87,6 +86,7 @@ def driver_documents(t: RacingTables, work: str, parallel: int = 4) -> dict[str,
     )
     names = results.driver_names(t.drivers)
     career = results.career_totals(res, t.sprint_results, t.races, led)
+    names = names.join(career.select("driverId"), "driverId", "full")
     career = career.select("driverId", F.struct(*[c for c in career.columns if c != "driverId"]).alias("career"))
     docs = (
         names.join(career, "driverId", "left")
@@ -94,6 +94,9 @@ def driver_documents(t: RacingTables, work: str, parallel: int = 4) -> dict[str,
         .join(ch.champion_years(finals).withColumnRenamed("years", "title_years"), "driverId", "left")
         .join(grid_wins, "driverId", "left")
         .join(_nest(summary, ["year"], "seasons"), "driverId", "left")
+        .join(_nest(results.race_timeline(res), ["year", "round", "resultId"], "timeline"), "driverId", "left")
+        .join(_nest(results.comebacks(res), ["rank"], "comebacks"), "driverId", "left")
+        .join(_nest(slams.driver_slams(flags, res), ["date", "resultId"], "grand_slams"), "driverId", "left")
         .join(_nest(split, ["year", "label"], "split"), "driverId", "left")
         .join(_nest(laps.overtake_rank(pool), ["year"], "overtake_places"), "driverId", "left")
         .join(_nest(fight, ["year", "round"], "title_fight"), "driverId", "left")
@@ -101,9 +104,6 @@ def driver_documents(t: RacingTables, work: str, parallel: int = 4) -> dict[str,
     )
     sections = {
         "drivers": docs,
-        "timeline": results.race_timeline(res),
-        "comebacks": results.comebacks(res),
-        "slams": slams.driver_slams(flags, res),
         "league/excluded_slams": slams.excluded_slams(flags, res),
         "league/lap_leaders_by_season": laps.lap_leaders_by_season(led, results.scored_seasons(res), t.drivers),
         "league/slam_leaders": slams.slam_leaders(flags, res, t.results, t.drivers),
@@ -146,3 +146,30 @@ def build_driver_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     written = build_driver_documents(load_tables(spark, data_dir), run_folder(spark, "driver_documents"))
     path, schema = written["drivers"]
     return spark.read.schema(schema).json(path)
+
+
+def section_sizes(documents: DataFrame) -> DataFrame:
+    """The number of entries of each section per document with a timeline, so that a missing or cut section shows."""
+    sections = {
+        "seasons": "seasons", "timeline": "timeline", "comebacks": "comebacks", "wins_by_grid": "wins_by_grid",
+        "title_years": "champion_years", "grand_slams": "grand_slams",
+    }
+    sizes = [F.coalesce(F.size(c), F.lit(0)).cast("long").alias(name) for c, name in sections.items()]
+    return documents.filter("size(timeline) > 0").select("driverId", *sizes)
+
+
+def driver_document_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the driver documents, read them back and count the entries of each section."""
+    return section_sizes(build_driver_documents_job(spark, data_dir))
+
+
+DRIVER_DOCUMENT_SECTIONS_SQL = f"""
+WITH {RES_CTE},
+titles AS (SELECT driverId, len(years) AS n FROM ({ch.CHAMPION_YEARS_SQL})),
+slams AS (SELECT driverId, COUNT(*) AS n FROM ({slams.DRIVER_SLAMS_SQL}) GROUP BY driverId)
+SELECT driverId, COUNT(DISTINCT year) FILTER (year >= 2015) AS seasons, COUNT(*) AS timeline,
+       least(COUNT(*) FILTER (grid > 0 AND classified), 8) AS comebacks,
+       COUNT(DISTINCT grid) FILTER (grid > 0 AND fin = 1) AS wins_by_grid,
+       coalesce(MAX(titles.n), 0) AS champion_years, coalesce(MAX(slams.n), 0) AS grand_slams
+FROM res LEFT JOIN titles USING (driverId) LEFT JOIN slams USING (driverId) GROUP BY driverId
+"""

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lapforge.operators import championship as ch
-from lapforge.operators import comparisons, graph, laps, profiles, qualifying, results, seasons, slams
+from lapforge.operators import comparisons, graph, laps, profiles, qualifying, race_story, results, seasons, slams
 from lapforge.sources.sinks import write_json
-from lapforge.sources.storage import run_folder
+from lapforge.sources.storage import job_folder
 from lapforge.sources.tables import RacingTables, load_tables
 
 
@@ -119,6 +119,11 @@ def career_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.career_totals(_res(t), t.sprint_results, t.races, led)
 
 
+def career_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Starts and wins by driver, team, race name and decade in every combination, with all subtotals."""
+    return results.career_cube(_res(load_tables(spark, data_dir)))
+
+
 def top_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirty drivers with most classified wins over all years."""
     return results.top_winners(_res(load_tables(spark, data_dir)))
@@ -149,11 +154,11 @@ def season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_season_summary(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the season summary as JSON, one object per row with null fields kept, and return the written rows.
 
-    A rerun replaces the contents of ``folder``; without one, a new folder
-    under the shared checkpoint folder is used.
+    A rerun replaces the contents of ``folder``; without one, the job's own
+    folder for ``data_dir`` under the shared checkpoint folder is used.
     """
     summary = season_summary(spark, data_dir)
-    folder = folder or run_folder(spark, "season_summary")
+    folder = folder or job_folder(spark, "season-summary", data_dir)
     write_json(summary, folder)
     return spark.read.schema(summary.schema).json(folder)
 
@@ -201,6 +206,17 @@ def position_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return laps.position_moves(laps.lap_deltas(_flagged(load_tables(spark, data_dir))))
 
 
+def lead_stints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spell in the lead of every race: driver, first and last lap, and lead laps."""
+    return race_story.lead_stints(load_tables(spark, data_dir).lap_times)
+
+
+def pit_undercuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbours on track who stopped within five laps of each other, and who gained the place by it."""
+    t = load_tables(spark, data_dir)
+    return race_story.pit_undercuts(t.pit_stops, t.lap_times)
+
+
 def overtake_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season, drivers with at least ten starts and a counted move: gains, losses, ratio, mean grid."""
     return _pool(load_tables(spark, data_dir)).select(*laps.POOL_COLUMNS)

@@ -7,6 +7,7 @@ its default file system, which must be a shared one unless the session is local.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,11 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, purpose: str, data_dir: str) -> str:
+    """The folder under the checkpoint root in which a job keeps its output for ``data_dir``, the same for every run."""
+    return f"{checkpoint_root(spark)}/{purpose}-of-{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
+
+
 def materialize(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` once as a Parquet table in ``folder`` and return a scan of it.
 

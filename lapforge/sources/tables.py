@@ -103,7 +103,7 @@ def table_schema(name: str) -> StructType:
 # Tables whose size is fixed whatever the data volume; only these are broadcast unconditionally.
 FIXED_SIZE_TABLES = ("constructors", "status_codes")
 
-# The null token of the delimited-text export; "NA" and "" stay text.
+# The null token of the delimited-text export; "NA" stays text.
 CSV_NULL_TOKEN = "\\N"
 
 # Tables that the public export stores under another name.
@@ -118,6 +118,27 @@ def _typed(df: DataFrame, name: str, text_input: bool) -> DataFrame:
     return df.selectExpr(*[f"{cast}(`{c}` AS {t}) AS `{c}`" for c, t in SCHEMAS[name]])
 
 
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """A headed CSV file, or a folder of them, as text columns; ``\\N`` and empty cells are null, quoted or not.
+
+    Quoted text may hold line breaks.  A file with such text can only be read by
+    one task, so files are first searched for it: for a line with an odd number
+    of quote marks.  Files without it, as those of laps, are read in parts.
+    """
+    marks = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
+    broken = not spark.read.text(path).filter(marks % 2 == 1).isEmpty()
+    rows = (
+        spark.read.option("header", True)
+        .option("multiLine", broken)
+        .option("escape", '"')
+        .option("nullValue", CSV_NULL_TOKEN)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    return rows.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in rows.columns])
+
+
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one racing table from ``root`` by column name with declared types.
 
@@ -133,15 +154,7 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
         path = f"{root}/{name}.csv"
         if name in EXPORT_NAMES and not path_exists(spark, path):
             path = f"{root}/{EXPORT_NAMES[name]}.csv"
-        raw = (
-            spark.read.option("header", True)
-            .option("escape", '"')
-            .option("inferSchema", False)
-            .option("nullValue", CSV_NULL_TOKEN)
-            .option("mode", "PERMISSIVE")
-            .csv(path)
-        )
-        return _typed(raw, name, text_input=True)
+        return _typed(read_export(spark, path), name, text_input=True)
     raise ValueError(f"unsupported format {fmt!r}")
 
 
