@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TOKEN = re.compile(r"\w+|[^\w\s]+")
+# Where a text can be cut without cutting a token.
+BORDER = re.compile(r"\s|\b")
 SLOT_BITS = 18
 SLOTS = 1 << SLOT_BITS
 # Odd multipliers that spread pair differences over 64 bits; any odd constants do.
@@ -42,12 +44,17 @@ class _WordHashes(dict):
 
 
 def _slots(text: str, hashes: _WordHashes) -> Iterator[np.ndarray]:
-    """The slots of a text's words and pairs, repeats included, block by block."""
-    for start in range(0, len(text), BLOCK):
-        words = TOKEN.findall(text[start:start + BLOCK])
-        h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)) * SPREAD
-        pairs, gapped = (h[1:] - h[:-1]) * SPREAD + SPREAD, (h[2:] - h[:-2]) * SPREAD - SPREAD
-        yield (np.concatenate([h, pairs, gapped]) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+    """The slots of a text's words and pairs, repeats included, block by block; blocks end between words and share pairs."""
+    start, before = 0, np.empty(0, np.uint64)
+    while start < len(text):
+        border = BORDER.search(text, start + BLOCK)
+        end = border.start() if border else len(text)
+        words = TOKEN.findall(text, start, end)
+        h = np.concatenate([before, np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)) * SPREAD])
+        one, two = max(len(before), 1), max(len(before), 2)
+        pairs, gapped = (h[one:] - h[one - 1:-1]) * SPREAD + SPREAD, (h[two:] - h[two - 2:-2]) * SPREAD - SPREAD
+        yield (np.concatenate([h[len(before):], pairs, gapped]) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        start, before = end, h[-2:]
 
 
 class FtrlModel:

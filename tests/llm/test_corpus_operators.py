@@ -62,6 +62,30 @@ def test_near_pairs_equal_all_pairs(spark):
     assert {tuple(r) for r in pairs.collect()} == expected
 
 
+def test_groups_carry_the_smallest_id_reachable(spark):
+    # Made-up documents: chains of small changes, so that ends of a chain are linked only through others.
+    rng, texts = random.Random(9), []
+    for _ in range(12):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(400)]
+        for _ in range(8):
+            texts.append(" ".join(words))
+            words[rng.randrange(400)] = f"w{rng.randrange(10**6)}"
+    texts += ["", None, "  ", texts[3]]
+    ids = rng.sample(range(1000), len(texts))
+    root = dict(zip(ids, ids))
+    prints = {i: _fingerprint(t) for i, t in zip(ids, texts)}
+    changed = True
+    while changed:
+        changed = False
+        for a in ids:
+            near = min(root[b] for b in ids if (prints[a] ^ prints[b]).bit_count() <= 3)
+            changed |= near < root[a]
+            root[a] = min(near, root[a])
+    groups = simhash.near_duplicate_groups(spark.createDataFrame([*zip(ids, texts)], "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in groups.collect()} == root
+    assert len(set(root.values())) < len(ids)
+
+
 def test_one_document_stays_per_near_group(docs):
     kept = simhash.drop_near_copies(docs)
     assert kept.columns == docs.columns

@@ -127,3 +127,13 @@ def test_missing_segment_is_reported(spark):
     records = warc.read_records(spark, folder)
     assert warc.reassemble(records).first().whole
     assert not warc.reassemble(records.filter("segment IS NULL OR segment != 2")).first().whole
+
+
+def test_features_do_not_depend_on_the_block_size(monkeypatch):
+    rng = np.random.default_rng(2)
+    for text in ["", "one", "...", *["".join(rng.choice(["ab", "é1", " ", "\n", "!!", ".", "x"], 200)) for _ in range(50)]]:
+        found = []
+        for block in (1, 7, 40, 1_000_000):
+            monkeypatch.setattr(quality, "BLOCK", block)
+            found.append(sorted(np.concatenate([np.empty(0, np.int64), *quality._slots(text, quality._WordHashes())])))
+        assert all(f == found[-1] for f in found)
