@@ -1,4 +1,4 @@
-"""How races unfolded: spells in the lead, and places won by stopping earlier or later than a rival."""
+"""How races unfolded: gaps to the leader, spells in the lead, and places won by stopping earlier or later than a rival."""
 
 from __future__ import annotations
 
@@ -102,3 +102,27 @@ JOIN l a ON a.raceId = d.raceId AND a.driverId = early_driver AND a.lap = late_l
 JOIN l b ON b.raceId = d.raceId AND b.driverId = late_driver AND b.lap = late_lap + 1
 WHERE late_lap <= early_lap + {ANSWER_LAPS}
 """
+
+
+def race_trace(lap_times: DataFrame) -> DataFrame:
+    """Per lap row: the car's time since the start and its gap to the leader on that lap, null once one of its laps is missing.
+
+    Of several cars in first place the one with the least known time leads.
+    """
+    laps = lap_times.select("raceId", "driverId", "lap", "position", "milliseconds").repartition("raceId").distinct()
+    so_far = Window.partitionBy("raceId", "driverId").orderBy("lap")
+    whole = F.count(F.lit(1)).over(so_far) == F.col("lap")
+    laps = laps.withColumn("elapsed_ms", F.when(whole, F.sum("milliseconds").over(so_far)))
+    leader = F.min(F.when(F.col("position") == 1, F.col("elapsed_ms"))).over(Window.partitionBy("raceId", "lap"))
+    return laps.select("raceId", "driverId", "lap", "position", "elapsed_ms", (F.col("elapsed_ms") - leader).alias("gap_ms"))
+
+
+RACE_TRACE_SQL = """
+WITH l AS (SELECT DISTINCT raceId, driverId, lap, position, milliseconds FROM lap_times),
+e AS (
+  SELECT *, CASE WHEN COUNT(*) OVER w = lap THEN CAST(SUM(milliseconds) OVER w AS BIGINT) END AS elapsed_ms
+  FROM l WINDOW w AS (PARTITION BY raceId, driverId ORDER BY lap)
+),
+leaders AS (SELECT raceId, lap, MIN(elapsed_ms) AS lead_ms FROM e WHERE position = 1 GROUP BY raceId, lap)
+SELECT raceId, driverId, lap, position, elapsed_ms, elapsed_ms - lead_ms AS gap_ms FROM e LEFT JOIN leaders USING (raceId, lap)
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lapforge.operators import championship as ch
-from lapforge.operators import comparisons, graph, laps, profiles, qualifying, race_story, results, seasons, slams
+from lapforge.operators import comparisons, form, graph, laps, profiles, qualifying, race_story, results, seasons, slams
 from lapforge.sources.sinks import write_json
 from lapforge.sources.storage import job_folder
 from lapforge.sources.tables import RacingTables, load_tables
@@ -119,6 +119,12 @@ def career_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.career_totals(_res(t), t.sprint_results, t.races, led)
 
 
+def form_guide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known before the start about the driver and team of every race entry."""
+    t = load_tables(spark, data_dir)
+    return form.form_guide(t.results, t.sprint_results, t.races)
+
+
 def career_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Starts and wins by driver, team, race name and decade in every combination, with all subtotals."""
     return results.career_cube(_res(load_tables(spark, data_dir)))
@@ -211,6 +217,11 @@ def lead_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     return race_story.lead_stints(load_tables(spark, data_dir).lap_times)
 
 
+def race_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each car's elapsed time and gap to the leader after every lap."""
+    return race_story.race_trace(load_tables(spark, data_dir).lap_times)
+
+
 def pit_undercuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbours on track who stopped within five laps of each other, and who gained the place by it."""
     t = load_tables(spark, data_dir)

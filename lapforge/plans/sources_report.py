@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapforge.operators import agreement
+from lapforge.sources.storage import job_folder, materialize, run_folder
 from lapforge.sources.tables import FIXED_SIZE_TABLES, SCHEMAS, TABLE_NAMES, RacingTables, load_tables
 
 # Reference columns and the dimension table each must resolve to.
@@ -81,3 +83,13 @@ def _report_sql() -> str:
 
 
 LOAD_RACING_TABLES_SQL = _report_sql()
+
+
+def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the source tables with one another, store what differs with both values, and count it by check and year."""
+    t = load_tables(spark, data_dir)
+    compared = agreement.source_comparisons(t.results, t.races, t.lap_times, t.qualifying, t.driver_standings)
+    compared = materialize(compared, run_folder(spark, "source-comparisons"))
+    differences = job_folder(spark, "source-differences", data_dir)
+    compared.filter("differs").drop("differs").write.mode("overwrite").parquet(differences)
+    return agreement.source_agreement(compared)
