@@ -110,14 +110,13 @@ JOIN ll ON rr.year = ll.year AND rr.driverId = ll.driverId AND rr.label = ll.lab
 
 def season_summary(
     seasons: DataFrame,
-    poles: DataFrame,
     quali: DataFrame,
     sprints: DataFrame,
     lap_facts: DataFrame,
     lead_totals: DataFrame,
     gaps: DataFrame,
 ) -> DataFrame:
-    """The flagship: one row per season_results row with every measure and its default.
+    """The flagship: one row per row of ``seasons``, ``season_results`` with poles, with every measure and its default.
 
     All inputs but ``lead_totals`` are keyed by (year, driverId) and already
     aggregated, so the left joins are between small tables sharing one hash
@@ -130,8 +129,7 @@ def season_summary(
     keys = ["year", "driverId"]
     lap_cols = lap_facts.select(*keys, "laps_led", "gained", "lost", F.col("clean_laps").alias("_clean"))
     df = (
-        seasons.join(poles, keys, "left")
-        .join(quali.select(*keys, "fastest_quali", "avg_quali", "h2h_n", "h2h_won", "h2h_pct", "teammates"), keys, "left")
+        seasons.join(quali.select(*keys, "fastest_quali", "avg_quali", "h2h_n", "h2h_won", "h2h_pct", "teammates"), keys, "left")
         .join(sprints, keys, "left")
         .join(lap_cols, keys, "left")
         .join(F.broadcast(lead_totals.withColumnRenamed("season_lead_laps", "_season_lead")), "year", "left")
@@ -186,8 +184,7 @@ def season_summary_of(t) -> DataFrame:
     season = results.season_results(res, with_poles=True)
     gaps = qualifying.weekend_gaps(qualifying.fastest_teammate(times))
     return season_summary(
-        season.drop("poles"),
-        season.select("year", "driverId", "poles"),
+        season,
         qualifying.teammate_h2h(times, t.drivers, with_summary=True),
         results.sprint_points(t.sprint_results, t.races),
         facts,

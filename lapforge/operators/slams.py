@@ -121,7 +121,7 @@ def grand_slam_flags(
     no join fans out; races without lap rows keep their results with false
     flags and null ``n_laps``, and a shared drive's rows get the same flags.
     """
-    null = {c: F.lit(None).cast(t) for c, t in (("resultId", "long"), ("positionText", "string"), ("grid", "int"))}
+    null = {c: F.lit(None).cast(t) for c, t in (("resultId", "long"), ("positionText", "string"), ("grid", "int"), ("race", "string"), ("date", "date"))}
     cars = car_lap_facts(slam_laps(lap_times, races, since)).select(
         "raceId", "driverId", "year", "lead_n", "lead_lo", "lead_hi", "last_lap", "best",
         *[v.alias(k) for k, v in null.items()],
@@ -130,7 +130,7 @@ def grand_slam_flags(
              "best": "struct<milliseconds:bigint,driverId:bigint,lap:int>"}
     entries = res.filter(F.col("year") >= since).select(
         "raceId", "driverId", "year", *[F.lit(None).cast(t).alias(c) for c, t in facts.items()],
-        "resultId", "positionText", "grid",
+        "resultId", "positionText", "grid", "race", "date",
     )
     car = Window.partitionBy("raceId", "driverId")
     rows = _race_level(cars.unionByName(entries)).withColumns(
@@ -150,7 +150,7 @@ def grand_slam_flags(
         "resultId", "raceId", "driverId", "year",
         won.alias("won"), led_all.alias("led_all"), fast.alias("fastest"), n.alias("n_laps"), short.alias("short_race"),
         (won & pole & led_all & fast & ~short).alias("slam"),
-        pole.alias("_pole"),
+        pole.alias("_pole"), "race", "date",
     )
 
 
@@ -176,13 +176,9 @@ SELECT resultId, raceId, driverId, year, won, led_all, fastest, n_laps, short_ra
 """
 
 
-def _with_race(flags: DataFrame, res: DataFrame) -> DataFrame:
-    return flags.join(res.select("resultId", "race", "date"), "resultId")
-
-
-def driver_slams(flags: DataFrame, res: DataFrame) -> DataFrame:
+def driver_slams(flags: DataFrame) -> DataFrame:
     """Every grand slam: result, driver, season, date, full race name and race length."""
-    return _with_race(flags.filter("slam"), res).select(
+    return flags.filter("slam").select(
         "resultId", "driverId", "year", "date", "race", F.col("n_laps").alias("laps")
     )
 
@@ -193,10 +189,10 @@ SELECT resultId, driverId, year, date, race, n_laps AS laps FROM g WHERE slam
 """
 
 
-def excluded_slams(flags: DataFrame, res: DataFrame) -> DataFrame:
+def excluded_slams(flags: DataFrame) -> DataFrame:
     """Entries meeting every slam condition except the minimum race length."""
     cond = F.col("won") & F.col("_pole") & F.col("led_all") & F.col("fastest") & F.col("short_race")
-    return _with_race(flags.filter(cond), res).select(
+    return flags.filter(cond).select(
         "resultId", "driverId", "year", "race", F.col("n_laps").alias("laps")
     )
 
@@ -214,8 +210,7 @@ def slam_leaders(flags: DataFrame, res: DataFrame, results: DataFrame, drivers:
     list (bounded by its slams); the global top ``n`` is then joined to
     per-driver career counts, so the lap-derived flags are consumed once.
     """
-    slams = _with_race(flags.filter("slam"), res)
-    per_driver = slams.groupBy("driverId").agg(
+    per_driver = flags.filter("slam").groupBy("driverId").agg(
         F.count(F.lit(1)).alias("slams"),
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),

@@ -64,8 +64,7 @@ def driver_documents(t: RacingTables, work: str, parallel: int = 4) -> dict[str,
     gaps = qualifying.weekend_gaps(fastest)
     season = results.season_results(res, with_poles=True)
     summary = seasons.season_summary(
-        season.drop("poles"),
-        season.select("year", "driverId", "poles"),
+        season,
         qualifying.teammate_h2h(times, t.drivers, with_summary=True),
         results.sprint_points(t.sprint_results, t.races),
         facts,
@@ -96,7 +95,7 @@ def driver_documents(t: RacingTables, work: str, parallel: int = 4) -> dict[str,
         .join(_nest(summary, ["year"], "seasons"), "driverId", "left")
         .join(_nest(results.race_timeline(res), ["year", "round", "resultId"], "timeline"), "driverId", "left")
         .join(_nest(results.comebacks(res), ["rank"], "comebacks"), "driverId", "left")
-        .join(_nest(slams.driver_slams(flags, res), ["date", "resultId"], "grand_slams"), "driverId", "left")
+        .join(_nest(slams.driver_slams(flags), ["date", "resultId"], "grand_slams"), "driverId", "left")
         .join(_nest(split, ["year", "label"], "split"), "driverId", "left")
         .join(_nest(laps.overtake_rank(pool), ["year"], "overtake_places"), "driverId", "left")
         .join(_nest(fight, ["year", "round"], "title_fight"), "driverId", "left")
@@ -104,7 +103,7 @@ def driver_documents(t: RacingTables, work: str, parallel: int = 4) -> dict[str,
     )
     sections = {
         "drivers": docs,
-        "league/excluded_slams": slams.excluded_slams(flags, res),
+        "league/excluded_slams": slams.excluded_slams(flags),
         "league/lap_leaders_by_season": laps.lap_leaders_by_season(led, results.scored_seasons(res), t.drivers),
         "league/slam_leaders": slams.slam_leaders(flags, res, t.results, t.drivers),
         "league/slam_totals": slams.slam_totals(flags),

@@ -364,13 +364,13 @@ def grand_slam_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def driver_slams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every grand slam from 1982 with its driver, season, date, race and length."""
     t = load_tables(spark, data_dir)
-    return slams.driver_slams(_slam_flags(t), _res(t))
+    return slams.driver_slams(_slam_flags(t))
 
 
 def excluded_slams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries meeting every grand-slam condition except the minimum race length."""
     t = load_tables(spark, data_dir)
-    return slams.excluded_slams(_slam_flags(t), _res(t))
+    return slams.excluded_slams(_slam_flags(t))
 
 
 def slam_leaders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ def test_slam_length_rule(spark):
     res, laps_table, races = _slam_tables(spark, 19)
     flags = slams.grand_slam_flags(res, laps_table, races)
     assert not any(r.slam for r in flags.collect())
-    assert [r.resultId for r in slams.excluded_slams(flags, res).collect()] == [10]
+    assert [r.resultId for r in slams.excluded_slams(flags).collect()] == [10]
 
 
 def test_slam_needs_every_lap_row(spark):
