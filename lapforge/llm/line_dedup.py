@@ -4,9 +4,9 @@ A line within ``edits`` edits of another shares with it one of ``edits + 1``
 segments into which the other is cut.  So all lines are cut into segments, stored
 by line length, and every line is searched for the substrings that can still be
 such a segment: for each length and segment only a few starting positions are
-possible.  An edit changes how often at most two letters occur, so lines whose
-letter counts differ too much never meet, which keeps variants of one passage
-from making all pairs.  The lines that meet are compared by edit distance in a
+possible.  An edit changes the counts of at most two letters, each by one, so
+lines whose letter counts differ too much never meet, which keeps variants of one
+passage from making all pairs.  The lines that meet are compared by edit distance in a
 band around the diagonal, which ends as soon as the allowed edits are exceeded.
 
 Lines are known by a 64-bit hash until they meet; texts are read only for lines
@@ -27,7 +27,7 @@ EDITS = 2
 SHORTEST = 30
 # The most numbers (line hashes or line positions) that one broadcast holds: about 100 MB.
 BROADCAST_NUMBERS = 4_000_000
-# Letters whose counts, odd or even, are compared before two lines meet.
+# Letters whose counts are compared before two lines meet.
 LETTERS = "etaoinshrdlucmwg"
 
 
@@ -62,13 +62,19 @@ def _key(i: int, length: Column, start: Column, width: Column) -> Column:
     return F.xxhash64(F.lit(i), length, F.substring("line", F.greatest(start, F.lit(1)), width))
 
 
-def _odd_letters() -> Column:
-    """A bit per letter of ``LETTERS``: 1 if the line has an odd number of it."""
-    bits = [
-        ((F.length("line") - F.length(F.replace(F.col("line"), F.lit(letter), F.lit("")))) % 2) * (1 << i)
-        for i, letter in enumerate(LETTERS)
-    ]
-    return sum(bits[1:], bits[0])
+def _letter_counts() -> Column:
+    """Two bits per letter of ``LETTERS``: how often it occurs, modulo 4.
+
+    The bits are a Gray code: 00, 01, 11 and 10 for 0 to 3.  One letter more or
+    less changes one bit, so as many bits differ as letters must, or fewer.
+    """
+    codes = []
+    for i, letter in enumerate(LETTERS):
+        # Sizes in bytes are known without reading the line.
+        count = F.octet_length("line") - F.octet_length(F.replace(F.col("line"), F.lit(letter), F.lit("")))
+        code = F.call_function("shiftright", F.lit(0b10110100), count % 4 * 2).bitwiseAND(3)
+        codes.append(F.shiftleft(code.cast("long"), 2 * i))
+    return sum(codes[1:], codes[0])
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -83,17 +89,18 @@ def near_lines(docs: DataFrame, edits: int = EDITS, shortest: int = SHORTEST) ->
     long_lines = _lines(docs).filter(F.char_length("line") >= shortest).select("line", F.xxhash64("line").alias("of"), F.char_length("line").alias("size"))
     # One row per distinct line, with its keys as plain columns: those stored, then those sought.
     keys = {f"k{i}": key for i, key in enumerate([*_stored_keys(edits), *_sought_keys(edits)])}
-    facts = {"size": F.col("size"), "odd": _odd_letters(), **keys}
+    facts = {"size": F.col("size"), "letters": _letter_counts(), **keys}
     known = long_lines.select("of", *[c.alias(n) for n, c in facts.items()]).groupBy("of").agg(*[F.first(n).alias(n) for n in facts])
     known = materialize(known, run_folder(spark, "line-keys"))
 
     def keyed(side: str, names: list[str]) -> DataFrame:
-        line = [F.col(c).alias(f"{c}_{side}") for c in ("size", "odd")]
+        line = [F.col(c).alias(f"{c}_{side}") for c in ("size", "letters")]
         return known.select(F.col("of").alias(side), *line, F.explode(F.array(*names)).alias("key"))
 
     stored, sought = keyed("a", [*keys][:edits + 1]), keyed("b", [*keys][edits + 1:])
     once = (F.col("size_a") < F.col("size_b")) | (F.col("a") < F.col("b"))
-    alike = F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * edits
+    # A replaced letter changes two counts, an added one only one, and there are as many of those as the sizes differ.
+    alike = F.bit_count(F.col("letters_a").bitwiseXOR(F.col("letters_b"))) <= 2 * edits - F.abs(F.col("size_b") - F.col("size_a"))
     met = stored.join(sought, "key").filter(once & alike).select("a", "b").distinct()
     met = materialize(met, run_folder(spark, "line-candidates"))
     wanted = met.select(F.col("a").alias("of")).union(met.select("b")).distinct()
