@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapforge.operators import forecast, graph, ratings
+from lapforge.operators import forecast, graph, podiums, ratings
 from lapforge.sources import lap_store
 from lapforge.sources.storage import job_folder
 from lapforge.sources.tables import load_tables
@@ -28,6 +28,12 @@ def title_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.title_forecast(t.results, t.sprint_results, t.races)
 
 
+def podium_chances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of a podium that each entry of the latest season had before the start."""
+    t = load_tables(spark, data_dir)
+    return podiums.podium_chances(t.results, t.races)
+
+
 def teammate_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many teammate links lie between every driver and the subject driver, and through whom."""
     return graph.teammate_distance(load_tables(spark, data_dir).results, SUBJECT)

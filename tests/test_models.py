@@ -1,14 +1,15 @@
-"""Models against exact solutions of small made-up seasons: pace indexes, title chances, teammate links."""
+"""Models against exact solutions of small made-up seasons: pace indexes, title and podium chances, teammate links."""
 
 from __future__ import annotations
 
 import random
 from collections import defaultdict
+from datetime import date, timedelta
 from itertools import product
 
 import numpy as np
 
-from lapforge.operators import forecast, graph, ratings
+from lapforge.operators import forecast, graph, podiums, ratings
 
 
 def test_indexes_equal_the_dense_solution(spark):
@@ -92,3 +93,36 @@ def test_teammate_links_equal_a_search(spark):
     expected = {(d, steps.get(d), min((m for m in links[d] if steps[d] and steps[m] == steps[d] - 1), default=None) if d in steps else None) for _, d, _ in rows}
     assert {tuple(r) for r in got} == expected and len(got) == len(expected)
     assert all(r.steps is None for r in graph.teammate_distance(results, 12345).collect())
+
+
+def _podiums(spark, rows):
+    """Chances for made-up rows (race, driver, grid, position): ten races a year from 2000, two drivers a team."""
+    races = [(r, 2000 + r // 10, date(2000 + r // 10, 3, 1) + timedelta(7 * (r % 10))) for r in range(60)]
+    results = [(i, race, d, d // 2, grid, str(place)) for i, (race, d, grid, place) in enumerate(rows)]
+    schema = "resultId long, raceId long, driverId long, constructorId long, grid int, positionText string"
+    return podiums.podium_chances(spark.createDataFrame(results, schema), spark.createDataFrame(races, "raceId long, year int, date date")).collect()
+
+
+def test_podium_chances_follow_form_and_know_no_outcome(spark):
+    rng, rows = random.Random(8), []
+    for race in range(60):
+        # Driver 0 wins from any slot; the others finish as they start, more or less.
+        grid = rng.sample(range(1, 11), 10)
+        order = sorted(range(10), key=lambda d: -9 if d == 0 else grid[d] + rng.gauss(0, 3))
+        rows += [(race, d, grid[d], order.index(d) + 1) for d in range(10)]
+    got = _podiums(spark, rows)
+    past = [(grid, place <= 3) for race, _, grid, place in rows if race < 50]
+    share = {g: sum(p for s, p in past if s == g) / sum(s == g for s, _ in past) for g in range(1, 11)}
+    assert sorted(r.resultId for r in got) == list(range(500, 600)) and all(r.podium == (rows[r.resultId][3] <= 3) for r in got)
+    assert sum((r.chance - r.podium) ** 2 for r in got) < 0.9 * sum((share[rows[r.resultId][2]] - r.podium) ** 2 for r in got)
+    turned = [(race, d, grid, 11 - place if race == 59 else place) for race, d, grid, place in rows]
+    last = {r.resultId: r.chance for r in got if r.raceId == 59}
+    assert all(abs(r.chance - last[r.resultId]) < 1e-9 for r in _podiums(spark, turned) if r.raceId == 59)
+
+
+def test_podium_chances_without_a_record(spark):
+    assert {r.chance for r in _podiums(spark, [(0, 1, 1, 1), (0, 2, 2, "R")])} == {0.5}
+    # One of two earlier entries reached the podium; nobody started from slot 9.
+    got = _podiums(spark, [(0, 1, 1, 1), (0, 2, 2, 12), (10, 7, 1, 5), (10, 8, 2, "R"), (10, 9, 9, 3)])
+    assert [(r.driverId, r.podium, r.chance) for r in sorted(got)] == [(7, False, 1.0), (8, False, 0.0), (9, True, 0.5)]
+    assert _podiums(spark, []) == []
