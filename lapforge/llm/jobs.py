@@ -111,10 +111,7 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that the corpus has before it, exactly or within two edits.
-
-    Lines under 30 characters go only if they are equal: two edits can make them another line.
-    """
+    """Every document without the lines that the corpus has before it, exactly or with one word in ten changed, three at most."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs)
 

@@ -1,16 +1,21 @@
-"""Removing lines that repeat across a corpus, exactly or up to a few edits.
-
-A line within ``edits`` edits of another shares with it one of ``edits + 1``
-segments into which the other is cut.  So all lines are cut into segments, stored
-by line length, and every line is searched for the substrings that can still be
-such a segment: for each length and segment only a few starting positions are
-possible.  An edit changes the counts of at most two letters, each by one, so
-lines whose letter counts differ too much never meet, which keeps variants of one
-passage from making all pairs.  The lines that meet are compared by edit distance in a
-band around the diagonal, which ends as soon as the allowed edits are exceeded.
-
-Lines are known by a 64-bit hash until they meet; texts are read only for lines
-that have a candidate.
+"""Removing lines that repeat across a corpus, exactly or up to a few changed words.
+
+Two lines are near copies if few words must be replaced, added or left out to turn
+one into the other: one for every ten words of the shorter line, up to ``edits``.
+A line within that many edits of another shares with it one of ``edits + 1``
+segments into which the shorter one is cut.  So every line is searched for the
+runs of words that can still be such a segment: for each length and segment only a
+few starting positions are possible.
+
+Lines that share a segment are first compared with one of them only, which links
+the many variants of one passage without making pairs of them.  Only lines that are
+still in different groups then meet each other, and only if their sets of words
+differ little enough.
+
+For all this a word is two bytes, its hash, so that a run of words is a range of
+bytes and a line is a string with one character per word, whose edit distance is
+looked for in a band around the diagonal.  One changed word in 32,768 has the hash
+of the word that it replaces and goes unnoticed.
 """
 
 from __future__ import annotations
@@ -22,59 +27,58 @@ from lapforge.llm.rows import KEY, row_key
 from lapforge.operators.graph import connected_components
 from lapforge.sources.storage import materialize, run_folder
 
-EDITS = 2
-# Shorter lines must be equal to count as repeated: a few edits would make them another line.
-SHORTEST = 30
+# The most words in which near copies differ, and the words that a line must have for each.
+EDITS = 3
+WORDS_PER_EDIT = 10
+SPACES = r"[\x09-\x0D\x20]+"
 # The most numbers (line hashes or line positions) that one broadcast holds: about 100 MB.
 BROADCAST_NUMBERS = 4_000_000
-# Letters whose counts are compared before two lines meet.
-LETTERS = "etaoinshrdlucmwg"
 
 
-def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
-    """Start (from 1) and width of segment ``i`` (from 0) of a line of ``length`` characters."""
-    width, longer = F.floor(length / (edits + 1)), length % (edits + 1)
-    # The last segments are one character longer where the length does not divide evenly.
-    extra = F.greatest(longer + (i - edits - 1), F.lit(0))
-    start = width * i + extra + 1
-    return start.cast("int"), (width + (longer + i > edits).cast("int")).cast("int")
+def _allowed(size: Column, edits: int) -> Column:
+    """Edits allowed between a line of ``size`` words and one at least as long."""
+    return F.least(F.floor(size / WORDS_PER_EDIT).cast("int"), F.lit(edits))
+
 
+def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
+    """Start (from 0) and width of segment ``i`` (from 0) of a line of ``length`` words."""
+    width, longer = F.floor(length / (edits + 1)).cast("int"), length % (edits + 1)
+    # The last segments are one word longer where the length does not divide evenly.
+    return width * i + F.greatest(longer + (i - edits - 1), F.lit(0)), width + (longer + i > edits).cast("int")
 
-def _stored_keys(edits: int) -> list[Column]:
-    length = F.col("size")
-    return [_key(i, length, *_segment(length, i, edits)) for i in range(edits + 1)]
 
+def _keys(edits: int) -> Column:
+    """Hashes of the runs of words that can be a segment of a line as long or up to ``edits`` words shorter.
 
-def _sought_keys(edits: int) -> list[Column]:
-    """Substrings that can be a segment of a line as long or up to ``edits`` characters shorter."""
-    keys = []
+    The line's own segments come first.
+    """
+    found = []
     for shorter in range(edits + 1):
         length = F.col("size") - shorter
-        for i in range(edits + 1):
-            start, width = _segment(length, i, edits)
-            first, last = max(-i, shorter - (edits - i)), min(i, shorter + (edits - i))
-            keys += [_key(i, length, start + shift, width) for shift in range(first, last + 1)]
-    return keys
+        for allowed in range(max(shorter, 1), edits + 1):
+            runs = []
+            for i in range(allowed + 1):
+                start, width = _segment(length, i, allowed)
+                first, last = max(-i, shorter - (allowed - i)), min(i, shorter + (allowed - i))
+                runs += [(abs(shift) + shorter > 0, _key(i, length, start + shift, width)) for shift in range(first, last + 1)]
+            runs.sort(key=lambda run: run[0])
+            found.append(F.when(_allowed(length, edits) == allowed, F.array(*[key for _, key in runs])).otherwise(F.array().cast("array<bigint>")))
+    return F.concat(*found)
 
 
 def _key(i: int, length: Column, start: Column, width: Column) -> Column:
-    # A start before the line can only add a candidate, and a clamp costs half of what a condition does.
-    return F.xxhash64(F.lit(i), length, F.substring("line", F.greatest(start, F.lit(1)), width))
+    return F.xxhash64(F.lit(i), length, F.substring("words", start * 2 + 1, width * 2))
 
 
-def _letter_counts() -> Column:
-    """Two bits per letter of ``LETTERS``: how often it occurs, modulo 4.
+def _word_bytes(line: str) -> Column:
+    """Two bytes per word of ``line``, which read as UTF-16 are one character."""
+    words = F.array_remove(F.split(line, SPACES), "")
+    return F.unhex(F.array_join(F.transform(words, lambda word: F.hex(F.xxhash64(word).bitwiseAND(0x7FFF) + 0x1000)), ""))
 
-    The bits are a Gray code: 00, 01, 11 and 10 for 0 to 3.  One letter more or
-    less changes one bit, so as many bits differ as letters must, or fewer.
-    """
-    codes = []
-    for i, letter in enumerate(LETTERS):
-        # Sizes in bytes are known without reading the line.
-        count = F.octet_length("line") - F.octet_length(F.replace(F.col("line"), F.lit(letter), F.lit("")))
-        code = F.call_function("shiftright", F.lit(0b10110100), count % 4 * 2).bitwiseAND(3)
-        codes.append(F.shiftleft(code.cast("long"), 2 * i))
-    return sum(codes[1:], codes[0])
+
+def _odd_words(symbols: str) -> Column:
+    """64 bits that each tell whether the words falling on it are odd in number: an edit changes two at most."""
+    return F.aggregate(F.split(symbols, ""), F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(c) % 64)))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -83,42 +87,58 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.filter(F.length(F.trim("line")) > 0)
 
 
-def near_lines(docs: DataFrame, edits: int = EDITS, shortest: int = SHORTEST) -> DataFrame:
-    """Pairs (``a``, ``b``) of hashes of different lines at most ``edits`` edits apart, each pair once."""
+def _few(rows: DataFrame, numbers: int) -> DataFrame:
+    """``rows`` of so many ``numbers`` each, to be broadcast if they are few enough."""
+    return F.broadcast(rows) if numbers * rows.count() <= BROADCAST_NUMBERS else rows
+
+
+def near_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
+    """Links (two columns of line hashes) that join all near copies among the different lines of ``docs`` into groups."""
     spark = docs.sparkSession
-    long_lines = _lines(docs).filter(F.char_length("line") >= shortest).select("line", F.xxhash64("line").alias("of"), F.char_length("line").alias("size"))
-    # One row per distinct line, with its keys as plain columns: those stored, then those sought.
-    keys = {f"k{i}": key for i, key in enumerate([*_stored_keys(edits), *_sought_keys(edits)])}
-    facts = {"size": F.col("size"), "letters": _letter_counts(), **keys}
-    known = long_lines.select("of", *[c.alias(n) for n, c in facts.items()]).groupBy("of").agg(*[F.first(n).alias(n) for n in facts])
-    known = materialize(known, run_folder(spark, "line-keys"))
-
-    def keyed(side: str, names: list[str]) -> DataFrame:
-        line = [F.col(c).alias(f"{c}_{side}") for c in ("size", "letters")]
-        return known.select(F.col("of").alias(side), *line, F.explode(F.array(*names)).alias("key"))
-
-    stored, sought = keyed("a", [*keys][:edits + 1]), keyed("b", [*keys][edits + 1:])
-    once = (F.col("size_a") < F.col("size_b")) | (F.col("a") < F.col("b"))
-    # A replaced letter changes two counts, an added one only one, and there are as many of those as the sizes differ.
-    alike = F.bit_count(F.col("letters_a").bitwiseXOR(F.col("letters_b"))) <= 2 * edits - F.abs(F.col("size_b") - F.col("size_a"))
-    met = stored.join(sought, "key").filter(once & alike).select("a", "b").distinct()
-    met = materialize(met, run_folder(spark, "line-candidates"))
-    wanted = met.select(F.col("a").alias("of")).union(met.select("b")).distinct()
-    # Where the lines to fetch are few, their texts are found without a shuffle of all lines.
-    wanted = F.broadcast(wanted) if 2 * met.count() <= BROADCAST_NUMBERS else wanted
-    texts = materialize(long_lines.join(wanted, "of", "left_semi").select("line", "of").distinct(), run_folder(spark, "candidate-lines"))
-    pairs = met.join(texts.toDF("line_a", "a"), "a").join(texts.toDF("line_b", "b"), "b")
-    return pairs.filter(F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b")
-
-
-def repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = SHORTEST) -> DataFrame:
+    known = _lines(docs).select(F.xxhash64("line").alias("of"), _word_bytes("line").alias("words"))
+    known = known.filter(F.octet_length("words") >= 2 * WORDS_PER_EDIT).groupBy("of").agg(F.first("words").alias("words"))
+    known = materialize(known, run_folder(spark, "line-words")).withColumn("size", (F.octet_length("words") / 2).cast("int"))
+    keyed = known.select("of", "size", F.posexplode(_keys(edits)).alias("nth", "key"))
+    keyed = keyed.select("key", "of", (F.col("nth") <= _allowed(F.col("size"), edits)).alias("own"))
+
+    # Keys under which lines meet, with one line that has the segment as its own.
+    leads = keyed.groupBy("key").agg(F.min(F.when(F.col("own"), F.col("of"))).alias("lead"), F.min("of").alias("low"), F.max("of").alias("high"))
+    leads = materialize(leads.filter("lead IS NOT NULL AND low < high").select("key", "lead"), run_folder(spark, "shared-segments"))
+    met = materialize(keyed.join(_few(leads, 2), "key"), run_folder(spark, "lines-met"))
+    wanted = materialize(met.select("of").distinct(), run_folder(spark, "line-candidates"))
+    lines = known.join(_few(wanted, 1), "of", "left_semi").select("of", "size", F.decode("words", "UTF-16BE").alias("symbols"))
+    lines = materialize(lines.withColumn("odd", _odd_words("symbols")), run_folder(spark, "candidate-lines"))
+
+    def near(pairs: DataFrame) -> DataFrame:
+        a, b = (lines.select(F.col("of").alias(n), F.col("size").alias(f"size_{n}"), F.col("symbols").alias(f"symbols_{n}")) for n in "ab")
+        distance = F.levenshtein("symbols_a", "symbols_b", edits)
+        allowed = _allowed(F.least("size_a", "size_b"), edits)
+        return pairs.join(a, "a").join(b, "b").filter((distance >= 0) & (distance <= allowed)).select("a", "b")
+
+    led = near(met.filter("of <> lead").select(F.col("lead").alias("a"), F.col("of").alias("b")).distinct())
+    groups = connected_components(led).toDF("of", "root")
+    grouped = met.select("key", "of", "own").join(groups, "of", "left").withColumn("root", F.coalesce("root", "of"))
+    grouped = materialize(grouped, run_folder(spark, "lines-grouped"))
+    apart = grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("key")
+    rest = grouped.join(apart, "key", "left_semi").join(lines.select("of", "size", "odd"), "of")
+    rest = materialize(rest, run_folder(spark, "lines-apart"))
+    a, b = (rest.select("key", "own", *[F.col(c).alias(f"{c}_{n}") for c in ("of", "root", "size", "odd")]) for n in "ab")
+    once = (F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("of_a") < F.col("of_b")))
+    # A replaced word changes two bits, an added one only one, and there are as many of those as the sizes differ.
+    alike = F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * _allowed(F.col("size_a"), edits) - (F.col("size_b") - F.col("size_a"))
+    pairs = a.filter("own").drop("own").join(b.drop("own"), "key").filter(once & alike & (F.col("root_a") != F.col("root_b")))
+    pairs = materialize(pairs.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct(), run_folder(spark, "line-pairs"))
+    return groups.toDF("a", "b").union(near(pairs))
+
+
+def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """Per document with lines to remove: its key and ``repeats``, their numbers from 0.
 
     Of all lines linked by near copies, the first by document id and line number
     stays; documents without an id come last, and blank lines are never removed.
     """
     spark = docs.sparkSession
-    groups = connected_components(near_lines(docs, edits, shortest)).toDF("of", "root")
+    groups = connected_components(near_lines(docs, edits)).toDF("of", "root")
     lines = materialize(_lines(docs).select(*KEY, "nth", F.xxhash64("line").alias("of")), run_folder(spark, "lines"))
     grouped = lines.join(groups, "of", "left").withColumn("group", F.coalesce("root", "of"))
     place = F.struct((F.col("id") == -1).alias("last"), "id", "hash", "nth")
@@ -128,12 +148,12 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = SHORTEST
     return repeats.groupBy(*KEY).agg(F.collect_set("nth").alias("repeats"))
 
 
-def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = SHORTEST) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """``docs`` with repeated lines cut from the texts, and ``n_lines`` and ``n_dropped`` added.
 
     One row per input row.  A null text stays null and has one line, like an empty one.
     """
-    repeats = materialize(repeated_lines(docs, edits, shortest), run_folder(docs.sparkSession, "repeated-lines"))
+    repeats = materialize(repeated_lines(docs, edits), run_folder(docs.sparkSession, "repeated-lines"))
     numbers = repeats.agg(F.sum(F.size("repeats") + 2)).first()[0] or 0
     repeats = F.broadcast(repeats) if numbers <= BROADCAST_NUMBERS else repeats
     lines = F.split("text", "\n")

@@ -92,7 +92,7 @@ def test_one_document_stays_per_near_group(docs):
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "3", "5", "None"]
 
 
-def _edits(a: str, b: str) -> int:
+def _edits(a: list[str], b: list[str]) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
         new = [i]
@@ -102,26 +102,38 @@ def _edits(a: str, b: str) -> int:
     return row[-1]
 
 
-def test_near_lines_equal_all_pairs(spark):
-    rng, lines = random.Random(5), set()
-    for _ in range(60):
-        base = "".join(rng.choices("abcdeé ", k=rng.randint(12, 30)))
-        for _ in range(3):
+def _groups(links: list[tuple[str, str]]) -> set[frozenset[str]]:
+    group = {x: frozenset([x]) for link in links for x in link}
+    for a, b in links:
+        joined = group[a] | group[b]
+        group.update(dict.fromkeys(joined, joined))
+    return set(group.values())
+
+
+def test_near_lines_group_like_all_pairs(spark):
+    rng, lines = random.Random(5), {"one\ttwo  three 4 5 6 7 8 9 10", "one two three 4 5 6 7 8 9 10"}
+    for _ in range(50):
+        # Few different words, so that segments also match at other places and in unrelated lines.
+        base = rng.choices(["a", "b", "é", "😀", "word"], k=rng.randint(5, 50))
+        for _ in range(5):
             line = list(base)
-            for _ in range(rng.randint(0, 3)):
-                at = rng.randrange(len(line))
-                line[at:at + rng.randint(0, 1)] = rng.choice(["", "a", "é", "😀"])
-            lines.add(f"<{''.join(line)}>")
+            for _ in range(rng.randint(0, 5)):
+                at = rng.randrange(len(line) + 1)
+                line[at:at + rng.randint(0, 1)] = rng.choice([[], ["a"], ["new"], ["é"]])
+            lines.add(" ".join(["<", *line, ">"]))
     docs = spark.createDataFrame(list(enumerate(sorted(lines))), "doc_id long, text string")
     of = {r.of: r.line for r in docs.selectExpr("xxhash64(text) AS of", "text AS line").collect()}
-    found = [tuple(sorted((of[r.a], of[r.b]))) for r in line_dedup.near_lines(docs, edits=2, shortest=12).collect()]
-    long_lines = sorted(x for x in lines if len(x) >= 12)
-    assert sorted(found) == [(a, b) for a in long_lines for b in long_lines if a < b and _edits(a, b) <= 2]
+    found = [(of[r[0]], of[r[1]]) for r in line_dedup.near_lines(docs).collect()]
+
+    words = {line: line.split() for line in lines}
+    pairs = [(a, b) for a in lines for b in lines if a < b and _edits(words[a], words[b]) <= min(len(words[a]) // 10, len(words[b]) // 10, 3)]
+    assert _groups(found) == _groups(pairs)
+    assert len(pairs) > 50
 
 
 def test_repeated_lines_go(spark):
     docs = spark.createDataFrame(
-        [(1, "hi\n\nthis line is long enough to be compared 1", 0), (2, "new\nhi\n\nthis line is long enough to be compared 2", 0), (None, "hi", 0), (3, None, 0)],
+        [(1, "hi\n\nthis line has words enough to be compared with others 1", 0), (2, "new\nhi\n\nthis line has words enough to be compared with others 2", 0), (None, "hi", 0), (3, None, 0)],
         "doc_id long, text string, nth int",
     )
     rows = {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in line_dedup.drop_repeated_lines(docs).collect()}
