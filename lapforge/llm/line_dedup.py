@@ -40,34 +40,33 @@ def _allowed(size: Column, edits: int) -> Column:
     return F.least(F.floor(size / WORDS_PER_EDIT).cast("int"), F.lit(edits))
 
 
-def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
-    """Start (from 0) and width of segment ``i`` (from 0) of a line of ``length`` words."""
-    width, longer = F.floor(length / (edits + 1)).cast("int"), length % (edits + 1)
-    # The last segments are one word longer where the length does not divide evenly.
-    return width * i + F.greatest(longer + (i - edits - 1), F.lit(0)), width + (longer + i > edits).cast("int")
+def _runs(edits: int) -> Column:
+    """Where the segments of a shorter line can lie in another: an array of ``allowed``, ``shorter``, ``segment`` and ``shift``.
 
-
-def _keys(edits: int) -> Column:
-    """Hashes of the runs of words that can be a segment of a line as long or up to ``edits`` words shorter.
-
-    The line's own segments come first.
+    A line that is ``shorter`` words shorter and may differ in ``allowed`` words has
+    ``allowed + 1`` segments, which lie at most so many words further on or back.
     """
-    found = []
-    for shorter in range(edits + 1):
-        length = F.col("size") - shorter
-        for allowed in range(max(shorter, 1), edits + 1):
-            runs = []
+    runs = []
+    for allowed in range(1, edits + 1):
+        for shorter in range(allowed + 1):
             for i in range(allowed + 1):
-                start, width = _segment(length, i, allowed)
                 first, last = max(-i, shorter - (allowed - i)), min(i, shorter + (allowed - i))
-                runs += [(abs(shift) + shorter > 0, _key(i, length, start + shift, width)) for shift in range(first, last + 1)]
-            runs.sort(key=lambda run: run[0])
-            found.append(F.when(_allowed(length, edits) == allowed, F.array(*[key for _, key in runs])).otherwise(F.array().cast("array<bigint>")))
-    return F.concat(*found)
+                runs += [(allowed, shorter, i, shift) for shift in range(first, last + 1)]
+    names = ("allowed", "shorter", "segment", "shift")
+    return F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, run)]) for run in runs])
+
 
+def _keyed(lines: DataFrame, edits: int) -> DataFrame:
+    """(key, of, own) for every run of words that can be a segment of a line as long or shorter; ``own`` for a line's own segments.
 
-def _key(i: int, length: Column, start: Column, width: Column) -> Column:
-    return F.xxhash64(F.lit(i), length, F.substring("words", start * 2 + 1, width * 2))
+    Segments are equally wide; what the last one leaves over at the end of a line is not looked at.
+    """
+    runs = lines.select("of", "size", "words", F.explode(_runs(edits)).alias("run")).select("of", "size", "words", "run.*")
+    length = F.col("size") - F.col("shorter")
+    width = F.floor(length / (F.col("allowed") + 1)).cast("int")
+    run = F.substring("words", (width * F.col("segment") + F.col("shift")) * 2 + 1, width * 2)
+    own = (F.col("shorter") == 0) & (F.col("shift") == 0)
+    return runs.filter(_allowed(length, edits) == F.col("allowed")).select(F.xxhash64("segment", length, run).alias("key"), "of", own.alias("own"))
 
 
 def _word_bytes(line: str) -> Column:
@@ -96,39 +95,38 @@ def near_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """Links (two columns of line hashes) that join all near copies among the different lines of ``docs`` into groups."""
     spark = docs.sparkSession
     known = _lines(docs).select(F.xxhash64("line").alias("of"), _word_bytes("line").alias("words"))
-    known = known.filter(F.octet_length("words") >= 2 * WORDS_PER_EDIT).groupBy("of").agg(F.first("words").alias("words"))
+    known = known.filter(F.octet_length("words") >= 2 * WORDS_PER_EDIT).distinct()
     known = materialize(known, run_folder(spark, "line-words")).withColumn("size", (F.octet_length("words") / 2).cast("int"))
-    keyed = known.select("of", "size", F.posexplode(_keys(edits)).alias("nth", "key"))
-    keyed = keyed.select("key", "of", (F.col("nth") <= _allowed(F.col("size"), edits)).alias("own"))
-
-    # Keys under which lines meet, with one line that has the segment as its own.
-    leads = keyed.groupBy("key").agg(F.min(F.when(F.col("own"), F.col("of"))).alias("lead"), F.min("of").alias("low"), F.max("of").alias("high"))
-    leads = materialize(leads.filter("lead IS NOT NULL AND low < high").select("key", "lead"), run_folder(spark, "shared-segments"))
-    met = materialize(keyed.join(_few(leads, 2), "key"), run_folder(spark, "lines-met"))
-    wanted = materialize(met.select("of").distinct(), run_folder(spark, "line-candidates"))
-    lines = known.join(_few(wanted, 1), "of", "left_semi").select("of", "size", F.decode("words", "UTF-16BE").alias("symbols"))
-    lines = materialize(lines.withColumn("odd", _odd_words("symbols")), run_folder(spark, "candidate-lines"))
-
-    def near(pairs: DataFrame) -> DataFrame:
-        a, b = (lines.select(F.col("of").alias(n), F.col("size").alias(f"size_{n}"), F.col("symbols").alias(f"symbols_{n}")) for n in "ab")
-        distance = F.levenshtein("symbols_a", "symbols_b", edits)
-        allowed = _allowed(F.least("size_a", "size_b"), edits)
-        return pairs.join(a, "a").join(b, "b").filter((distance >= 0) & (distance <= allowed)).select("a", "b")
-
-    led = near(met.filter("of <> lead").select(F.col("lead").alias("a"), F.col("of").alias("b")).distinct())
-    groups = connected_components(led).toDF("of", "root")
-    grouped = met.select("key", "of", "own").join(groups, "of", "left").withColumn("root", F.coalesce("root", "of"))
+    keyed = _keyed(known, edits)
+
+    # Segments that one line has as its own and others may share.
+    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("of").alias("low"), F.max("of").alias("high"), F.max("own").alias("own"))
+    shared = materialize(shared.filter("own AND low < high").select("key", "n"), run_folder(spark, "shared-segments"))
+    met = materialize(keyed.join(_few(shared, 2), "key"), run_folder(spark, "lines-met"))
+    # The line whose segments most others share is the likeliest to be near to all of them.
+    known_by = materialize(met.groupBy("of").agg(F.sum("n").alias("weight")), run_folder(spark, "line-candidates"))
+    lines = known.join(_few(known_by, 2), "of").select("weight", "of", "size", F.decode("words", "UTF-16BE").alias("symbols"))
+    lines = lines.select("of", F.struct("weight", "of", "size", _odd_words("symbols").alias("odd"), "symbols").alias("line"))
+    met = materialize(met.join(lines, "of").select("key", "of", "own", "line"), run_folder(spark, "candidate-lines"))
+
+    size_a, size_b = F.col("a.size"), F.col("b.size")
+    allowed = _allowed(F.least(size_a, size_b), edits)
+    # A replaced word changes two bits, an added one only one, and there are as many of those as the sizes differ.
+    alike = F.bit_count(F.col("a.odd").bitwiseXOR(F.col("b.odd"))) <= 2 * allowed - F.abs(size_a - size_b)
+    distance = F.levenshtein("a.symbols", "b.symbols", edits)
+    near = alike & (distance >= 0) & (distance <= allowed)
+    link = [F.col("a.of").alias("a"), F.col("b.of").alias("b")]
+
+    leads = met.filter("own").groupBy("key").agg(F.max("line").alias("a"))
+    led = met.select("key", F.col("line").alias("b")).join(leads, "key").filter((F.col("a.of") != F.col("b.of")) & near)
+    groups = connected_components(led.select(*link)).toDF("of", "root")
+    grouped = met.join(groups, "of", "left").select("key", "own", "line", F.coalesce("root", "of").alias("root"))
     grouped = materialize(grouped, run_folder(spark, "lines-grouped"))
     apart = grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("key")
-    rest = grouped.join(apart, "key", "left_semi").join(lines.select("of", "size", "odd"), "of")
-    rest = materialize(rest, run_folder(spark, "lines-apart"))
-    a, b = (rest.select("key", "own", *[F.col(c).alias(f"{c}_{n}") for c in ("of", "root", "size", "odd")]) for n in "ab")
-    once = (F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("of_a") < F.col("of_b")))
-    # A replaced word changes two bits, an added one only one, and there are as many of those as the sizes differ.
-    alike = F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * _allowed(F.col("size_a"), edits) - (F.col("size_b") - F.col("size_a"))
-    pairs = a.filter("own").drop("own").join(b.drop("own"), "key").filter(once & alike & (F.col("root_a") != F.col("root_b")))
-    pairs = materialize(pairs.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct(), run_folder(spark, "line-pairs"))
-    return groups.toDF("a", "b").union(near(pairs))
+    rest = materialize(grouped.join(apart, "key", "left_semi"), run_folder(spark, "lines-apart"))
+    a = rest.filter("own").select("key", F.col("line").alias("a"), F.col("root").alias("root_a"))
+    b = rest.select("key", F.col("line").alias("b"), F.col("root").alias("root_b"))
+    return groups.union(a.join(b, "key").filter((F.col("root_a") != F.col("root_b")) & near).select(*link))
 
 
 def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
