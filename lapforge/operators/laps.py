@@ -196,27 +196,29 @@ SELECT raceId, driverId, lap, year, delta, greatest(delta, 0) AS gained, greates
 """
 
 
-def season_lap_facts(flagged: DataFrame) -> DataFrame:
-    """Per season and driver, every lap measure from one pass over the flagged lap rows.
-
-    ``laps_led`` (position-1 rows), ``gained``/``lost`` and ``clean_laps``
-    (the counted lap-to-lap moves) and ``starts`` (races with lap rows) are
-    reduced per car and race first, then per season and driver, so lead
-    share, on-track moves and the overtaking pool all read one aggregate and
-    the lap table is shuffled once.
-    """
+def car_facts(flagged: DataFrame) -> DataFrame:
+    """Per car and race: ``laps_led`` (position-1 rows), ``gained``/``lost`` and ``clean_laps`` (the counted lap-to-lap moves)."""
     delta = F.col("prev_position") - F.col("position")
     clean = F.col("has_prev") & ~F.col("pit_in") & ~F.col("pit_out")
-    per_car = flagged.groupBy("raceId", "driverId", "year").agg(
+    return flagged.groupBy("raceId", "driverId", "year").agg(
         F.count_if(F.col("position") == 1).alias("laps_led"),
-        F.sum(F.when(clean, F.greatest(delta, F.lit(0)))).alias("gained"),
-        F.sum(F.when(clean, F.greatest(-delta, F.lit(0)))).alias("lost"),
+        F.coalesce(F.sum(F.when(clean, F.greatest(delta, F.lit(0)))), F.lit(0)).alias("gained"),
+        F.coalesce(F.sum(F.when(clean, F.greatest(-delta, F.lit(0)))), F.lit(0)).alias("lost"),
         F.count_if(clean).alias("clean_laps"),
     )
-    return per_car.groupBy("year", "driverId").agg(
+
+
+def season_lap_facts(flagged: DataFrame) -> DataFrame:
+    """Per season and driver, every lap measure from one pass over the flagged lap rows.
+
+    The ``car_facts`` of each race and ``starts`` (races with lap rows) are
+    summed per season and driver, so lead share, on-track moves and the
+    overtaking pool all read one aggregate and the lap table is shuffled once.
+    """
+    return car_facts(flagged).groupBy("year", "driverId").agg(
         F.sum("laps_led").cast("long").alias("laps_led"),
-        F.coalesce(F.sum("gained"), F.lit(0)).cast("long").alias("gained"),
-        F.coalesce(F.sum("lost"), F.lit(0)).cast("long").alias("lost"),
+        F.sum("gained").cast("long").alias("gained"),
+        F.sum("lost").cast("long").alias("lost"),
         F.sum("clean_laps").cast("long").alias("clean_laps"),
         F.count(F.lit(1)).alias("starts"),
     )

@@ -15,19 +15,17 @@ rows are read (``availableNow``) and return the stored table.  Given the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lapforge.functions.expressions import digits_only, finishing_place, round_half_even_ratio
 from lapforge.functions.sql import RES_CTE
 from lapforge.operators import championship as ch
-from lapforge.sources.storage import run_folder
+from lapforge.operators.laps import car_facts, flagged_laps
+from lapforge.sources.storage import materialize, remove_run_folder, run_folder
 from lapforge.sources.tables import fixed, load_tables, struct_of, table_schema
 from lapforge.streaming.store import read_stored, replace_keys, update_name
 
@@ -114,77 +112,41 @@ def live_laps_led_job(spark: SparkSession, data_dir: str, paths: StreamPaths | N
 
 # On-track moves
 
-CAR_STATE = struct_of([("year", "int"), ("laps", "array<int>"), ("positions", "array<int>"), ("pits", "array<boolean>")])
+LAPS_SCHEMA = struct_of([("raceId", "bigint"), ("driverId", "bigint"), ("lap", "int"), ("position", "int"), ("milliseconds", "bigint"), ("year", "int")])
 CAR_MOVES = struct_of([("raceId", "bigint"), ("driverId", "bigint"), ("year", "int"), ("gained", "bigint"), ("lost", "bigint"), ("counted", "bigint")])
 MOVES_SCHEMA = struct_of([("year", "int"), ("driverId", "bigint"), ("gained", "bigint"), ("lost", "bigint"), ("gain_ratio", "double")])
 
 
-def car_moves_from_laps(laps: pd.DataFrame) -> tuple[int, int, int]:
-    """Gained, lost and counted rows of one car's race from its (lap, position, pit) rows.
-
-    Rows are ordered by lap; a row counts when a previous row exists and
-    neither it nor the previous row is a pit lap.
-    """
-    laps = laps.drop_duplicates("lap").sort_values("lap")
-    pos = laps["position"].to_numpy()
-    pit = laps["pit"].to_numpy()
-    if len(pos) < 2:
-        return 0, 0, 0
-    delta = pos[:-1] - pos[1:]
-    ok = ~(pit[1:] | pit[:-1])
-    d = delta[ok]
-    return int(d[d > 0].sum()), int(-d[d < 0].sum()), int(ok.sum())
-
-
-def _update_car(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    race_id, driver_id = key
-    if state.exists:
-        year, laps, positions, pits = state.get
-        known = pd.DataFrame({"lap": list(laps), "position": list(positions), "pit": list(pits)})
-    else:
-        year, known = None, pd.DataFrame({"lap": [], "position": [], "pit": []})
-    frames = [known]
-    for b in batches:
-        if year is None and len(b):
-            year = int(b["year"].iloc[0])
-        frames.append(b[["lap", "position", "pit"]])
-    rows = pd.concat(frames, ignore_index=True)
-    rows = rows.astype({"lap": "int64", "position": "int64", "pit": "bool"}).drop_duplicates("lap").sort_values("lap")
-    state.update((year, rows["lap"].tolist(), rows["position"].tolist(), rows["pit"].tolist()))
-    gained, lost, counted = car_moves_from_laps(rows)
-    yield pd.DataFrame(
-        {"raceId": [race_id], "driverId": [driver_id], "year": [year], "gained": [gained], "lost": [lost], "counted": [counted]}
-    )
-
-
 def start_live_position_moves(
     spark: SparkSession, laps: DataFrame, races: DataFrame, pit_stops: DataFrame, paths: StreamPaths,
     available_now: bool = False,
 ) -> StreamingQuery:
     """Keep places gained and lost per season and driver current from a stream of lap rows.
 
-    Each lap row is tagged with its pit flag by a stream-static join, then a
-    stateful operator keyed by (race, car) keeps that car's laps of the race (a
-    race's worth of rows) and re-derives its moves whenever a row arrives, so a
-    late row corrects the deltas around it.  Per-car rows are stored; the
-    season totals of the touched drivers are re-aggregated from them.
+    Each batch adds its laps to a store, in a folder of its own that is written
+    anew if the batch runs again.  The races that it has laps of are then worked
+    out from all their stored laps, so a late row corrects the moves around it
+    and a row delivered twice counts once.  Per-car rows are stored; the season
+    totals of the touched drivers are re-aggregated from them.
     """
     calendar = races.filter(F.col("year") >= SINCE).select("raceId", "year")
-    stops = pit_stops.select("raceId", "driverId", "lap").distinct().withColumn("pit", F.lit(True))
-    tagged = (
-        laps.select(*LAP_KEY)
-        .join(calendar, "raceId")
-        .join(stops, ["raceId", "driverId", "lap"], "left")
-        .select("raceId", "driverId", "year", "lap", "position", F.coalesce("pit", F.lit(False)).alias("pit"))
-    )
-    cars = tagged.groupBy("raceId", "driverId").applyInPandasWithState(
-        _update_car, CAR_MOVES, CAR_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    car_table, moves_table = paths.table("car_moves"), paths.table("position_moves")
+    known = laps.select(*LAP_KEY).join(calendar, "raceId")
+    lap_table, car_table, moves_table = paths.table("laps"), paths.table("car_moves"), paths.table("position_moves")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        replace_keys(spark, car_table, ["year", "raceId", "driverId"], batch, batch, update_name(batch, batch_id))
-        touched = batch.select("year", "driverId").distinct()
+        arrived = f"{lap_table}/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(arrived)
+        # Races are few beside their laps.
+        touched_races = F.broadcast(spark.read.schema(LAPS_SCHEMA).parquet(arrived).select("raceId").distinct())
+        stored_laps = spark.read.schema(LAPS_SCHEMA).parquet(lap_table).join(touched_races, "raceId", "left_semi")
+        stops = pit_stops.join(touched_races, "raceId", "left_semi")
+        facts = car_facts(flagged_laps(stored_laps, stops, races, SINCE))
+        work = run_folder(spark, "car-moves")
+        cars = materialize(
+            facts.select("raceId", "driverId", "year", "gained", "lost", F.col("clean_laps").alias("counted")), work
+        )
+        replace_keys(spark, car_table, ["year", "raceId", "driverId"], cars, cars, update_name(batch, batch_id))
+        touched = cars.select("year", "driverId").distinct()
         stored = read_stored(spark, car_table, CAR_MOVES).join(touched, ["year", "driverId"], "left_semi")
         totals = (
             stored.groupBy("year", "driverId")
@@ -196,8 +158,9 @@ def start_live_position_moves(
             )
         )
         replace_keys(spark, moves_table, ["year", "driverId"], touched, totals, update_name(batch, batch_id))
+        remove_run_folder(spark, work)
 
-    return _start(cars, paths, handle, available_now)
+    return _start(known, paths, handle, available_now)
 
 
 def live_position_moves_job(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:

@@ -67,4 +67,6 @@ def replace_keys(spark: SparkSession, path: str, keys: list[str], touched: DataF
 
 def write_partitions(rows: DataFrame, path: str) -> None:
     """Replace the partitions of the table at ``path`` that ``rows`` fall in."""
+    # Few files for a small partition, and several writers for a large one.
+    rows = rows.hint("rebalance", *PARTITION)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION).parquet(path)

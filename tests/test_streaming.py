@@ -189,3 +189,14 @@ def test_update_interrupted_between_deleting_and_writing_loses_nothing(spark, mo
     store.replace_keys(spark, path, ["year", "driverId"], new, new, "query-1")
     rows = read_stored(spark, path, live.LAPS_LED_SCHEMA).collect()
     assert sorted(map(tuple, rows)) == [(2020, 1, 50), (2020, 17, 6), (2021, 1, 7)]
+
+
+def test_live_position_moves_keeps_no_state_per_car(spark):
+    """Calling Python for every car of every race took most of the time, so no stateful operator may come back."""
+    source = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    t = load_tables(spark, source)
+    paths = live.StreamPaths(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    stream = live.stored_table_stream(spark, source, "lap_times")
+    query = live.start_live_position_moves(spark, stream, t.races, t.pit_stops, paths, available_now=True)
+    query.awaitTermination()
+    assert query.recentProgress and not any(p["stateOperators"] for p in query.recentProgress)
