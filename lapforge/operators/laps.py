@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapforge.functions.expressions import display_name, round_half_even_ratio
+from lapforge.functions.expressions import display_name, repeats_previous, round_half_even_ratio
 from lapforge.functions.sql import RES_CTE, laps_cte, sql_round_ratio
-from lapforge.sources.storage import materialize, run_folder
+from lapforge.sources.storage import materialize, run_folder, spread
 
 SINCE = 2015
 LAP_COLUMNS = ["raceId", "driverId", "lap", "position", "milliseconds"]
@@ -128,27 +128,31 @@ WHERE r.rank <= 5
 def flagged_laps(lap_times: DataFrame, pit_stops: DataFrame, races: DataFrame, since: int = SINCE) -> DataFrame:
     """Distinct lap rows from ``since`` with ``pit_in``, ``pit_out``, the previous position and its presence.
 
-    Pit stops enter as marker rows in the same union as the laps, and both
-    windows run over a car's race, so the lap table is shuffled once.  Laps of
-    earlier seasons are dropped before that where the calendar is broadcast.  A
-    stop without a lap row marks nothing.
+    Pit stops enter as marker rows in the same union as the laps, and all
+    windows run over a car's race in one order, so the lap table is shuffled and
+    sorted once.  In that order copies follow one another and a lap's stops come
+    before it.  Laps of earlier seasons are dropped before that where the
+    calendar is broadcast.  A stop without a lap row marks nothing.
     """
-    laps = lap_times.select(*LAP_COLUMNS, F.lit(False).alias("_stop"))
+    laps = lap_times.select(*LAP_COLUMNS, F.lit(True).alias("_driven"))
     stops = pit_stops.select(
         "raceId", "driverId", "lap",
         F.lit(None).cast("int").alias("position"),
         F.lit(None).cast("long").alias("milliseconds"),
-        F.lit(True).alias("_stop"),
+        F.lit(False).alias("_driven"),
     )
-    rows = laps.unionByName(stops).join(_calendar(races, since), "raceId")
-    by_car = Window.partitionBy("raceId", "driverId").orderBy("lap")
-    marked = rows.withColumn("pit_in", F.max("_stop").over(by_car.rangeBetween(0, 0))).filter(~F.col("_stop"))
-    distinct_laps = marked.dropDuplicates(LAP_COLUMNS + ["year", "pit_in"])
+    rows = spread(laps.unionByName(stops).join(_calendar(races, since), "raceId"), "raceId")
+    by_car = Window.partitionBy("raceId", "driverId")
+    order = ["lap", "_driven", "position", "milliseconds"]
+    in_order, by_lap = by_car.orderBy(*order), by_car.orderBy("lap")
+    last_stop = F.max(F.when(~F.col("_driven"), F.col("lap"))).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    marked = rows.select("*", repeats_previous(in_order, *order).alias("_copy"), last_stop.alias("_last_stop"))
+    distinct_laps = marked.filter("_driven AND NOT _copy").withColumn("pit_in", F.col("_last_stop").eqNullSafe(F.col("lap")))
     return distinct_laps.select(
         *LAP_COLUMNS, "year", "pit_in",
-        F.coalesce(F.lag("pit_in").over(by_car), F.lit(False)).alias("pit_out"),
-        F.lag("position").over(by_car).alias("prev_position"),
-        (F.row_number().over(by_car) > 1).alias("has_prev"),
+        F.coalesce(F.lag("pit_in").over(by_lap), F.lit(False)).alias("pit_out"),
+        F.lag("position").over(by_lap).alias("prev_position"),
+        (F.row_number().over(by_lap) > 1).alias("has_prev"),
     )
 
 
