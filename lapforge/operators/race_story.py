@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapforge.functions.expressions import repeats_previous
+from lapforge.sources.storage import spread
+
 # A rival's stop counts as an answer up to so many laps later.
 ANSWER_LAPS = 5
 
@@ -14,15 +17,16 @@ def lead_stints(lap_times: DataFrame) -> DataFrame:
 
     A spell ends when the driver is seen in another place or another driver
     leads a lap; missing lap rows alone do not end it.  Laps are moved once, by
-    race; a race's laps are few however many races there are.
+    race; a race's laps are few however many races there are.  Copies change no
+    greatest lap, so only those of lead laps are removed.
     """
-    laps = lap_times.select("raceId", "driverId", "lap", "position").repartition("raceId").distinct()
+    laps = spread(lap_times.select("raceId", "driverId", "lap", "position"), "raceId")
     earlier = Window.partitionBy("raceId", "driverId").orderBy("lap").rangeBetween(Window.unboundedPreceding, -1)
     leads = laps.select(
         "*",
         F.max(F.when(F.col("position") == 1, F.col("lap"))).over(earlier).alias("led_before"),
         F.max(F.when(F.col("position") != 1, F.col("lap"))).over(earlier).alias("followed_before"),
-    ).filter("position = 1")
+    ).filter("position = 1").distinct()
     anyone = Window.partitionBy("raceId").orderBy("lap").rangeBetween(Window.unboundedPreceding, -1)
     leads = leads.withColumn("anyone_before", F.max("lap").over(anyone))
     begins = F.expr("led_before IS NULL OR coalesce(followed_before > led_before, false) OR anyone_before > led_before")
@@ -109,8 +113,10 @@ def race_trace(lap_times: DataFrame) -> DataFrame:
 
     Of several cars in first place the one with the least known time leads.
     """
-    laps = lap_times.select("raceId", "driverId", "lap", "position", "milliseconds").repartition("raceId").distinct()
-    so_far = Window.partitionBy("raceId", "driverId").orderBy("lap")
+    laps = spread(lap_times.select("raceId", "driverId", "lap", "position", "milliseconds"), "raceId")
+    by_car, order = Window.partitionBy("raceId", "driverId"), ["lap", "position", "milliseconds"]
+    laps = laps.withColumn("_copy", repeats_previous(by_car.orderBy(*order), *order)).filter("NOT _copy")
+    so_far = by_car.orderBy("lap")
     whole = F.count(F.lit(1)).over(so_far) == F.col("lap")
     laps = laps.withColumn("elapsed_ms", F.when(whole, F.sum("milliseconds").over(so_far)))
     leader = F.min(F.when(F.col("position") == 1, F.col("elapsed_ms"))).over(Window.partitionBy("raceId", "lap"))

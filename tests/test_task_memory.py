@@ -19,3 +19,11 @@ def _plan(spark, capsys, job: str) -> str:
 def test_flagged_laps_are_sorted_once_and_never_hashed(spark, capsys, job):
     plan = _plan(spark, capsys, job)
     assert plan.count("Sort [") == 1 and "HashAggregate" not in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["lead_stints"],
+)
+def test_laps_are_spread_over_all_partitions(spark, capsys, job):
+    assert "REPARTITION_BY_NUM" in _plan(spark, capsys, job)
