@@ -1,10 +1,8 @@
 """Grand-slam operators: pole, win, fastest lap and every lap led in one race.
 
 Only distinct lap rows of races from 1982 count; the minimum race length
-keeps abandoned races from counting as slams.  The lap rows are hash
-partitioned by ``raceId`` once, and every reduction (race length, fastest lap,
-lead laps per car) is a hash aggregate on that key, so the lap table is
-shuffled once and reduced before it meets the results.
+keeps abandoned races from counting as slams.  Laps are reduced to one row per
+car, and one per lead lap, where they are read, so only those rows are shuffled.
 """
 
 from __future__ import annotations
@@ -21,40 +19,31 @@ LAP_COLUMNS = ["raceId", "driverId", "lap", "position", "milliseconds"]
 
 
 def slam_laps(lap_times: DataFrame, races: DataFrame, since: int = SLAM_SINCE) -> DataFrame:
-    """Distinct lap rows of races from ``since`` on, with their year, hash partitioned by ``raceId``.
-
-    Every per-race and per-car reduction downstream is keyed by ``raceId``,
-    so this one partitioning serves the de-duplication and all of them.
-    """
-    return (
-        lap_times.select(*LAP_COLUMNS)
-        .repartition("raceId")
-        .join(races.filter(F.col("year") >= since).select("raceId", "year"), "raceId")
-        .dropDuplicates(LAP_COLUMNS + ["year"])
-    )
+    """Lap rows of races from ``since`` on, with their year; ``car_lap_facts`` counts copies once."""
+    return lap_times.select(*LAP_COLUMNS).join(races.filter(F.col("year") >= since).select("raceId", "year"), "raceId")
 
 
 def car_lap_facts(laps: DataFrame) -> DataFrame:
-    """Per race and car: lead-lap count, first and last lead lap, last lap and best lap.
+    """Per race and car: lead-lap count, first and last lead lap, last lap and least lap time.
 
-    A hash aggregate on ``slam_laps`` rows; it reuses their ``raceId``
-    partitioning, so the lap table is shuffled once and reduced to one row
-    per car before any race-level step.
+    Of all measures only the count depends on copies, so that only lead laps are
+    compared with each other and the laps are never held or sorted as a whole.
     """
-    lead = F.col("position") == 1
+    lead_lap = F.when(F.col("position") == 1, F.col("lap"))
+    lead_ms = F.when(F.col("position") == 1, F.col("milliseconds"))
     return laps.groupBy("raceId", "driverId", "year").agg(
-        F.count_if(lead).alias("lead_n"),
-        F.min(F.when(lead, F.col("lap"))).alias("lead_lo"),
-        F.max(F.when(lead, F.col("lap"))).alias("lead_hi"),
+        F.count_distinct(lead_lap, lead_ms).alias("lead_n"),
+        F.min(lead_lap).alias("lead_lo"),
+        F.max(lead_lap).alias("lead_hi"),
         F.max("lap").alias("last_lap"),
-        F.min(F.struct("milliseconds", "driverId", "lap")).alias("best"),
+        F.min("milliseconds").alias("best_ms"),
     )
 
 
 def _race_level(cars: DataFrame) -> DataFrame:
     """Adds the race length and the race's fastest lap to per-car rows (a window over one race's cars)."""
     race = Window.partitionBy("raceId")
-    return cars.withColumns({"n_laps": F.max("last_lap").over(race), "race_best": F.min("best").over(race)})
+    return cars.withColumns({"n_laps": F.max("last_lap").over(race), "race_best": F.min(F.when(F.col("best_ms").isNotNull(), F.struct("best_ms", "driverId"))).over(race)})
 
 
 def race_lengths(laps: DataFrame) -> DataFrame:
@@ -95,7 +84,9 @@ SELECT raceId, driverId, n_laps FROM lel
 
 def race_fastest_lap(laps: DataFrame) -> DataFrame:
     """Per race, the lap row with the least time; ties to the lower driverId, then lap."""
-    best = car_lap_facts(laps).groupBy("raceId").agg(F.min("best").alias("_b"))
+    # The least time of each lap of a car comes first, which needs no order among whole rows.
+    best = laps.groupBy("raceId", "driverId", "lap").agg(F.min("milliseconds").alias("milliseconds"))
+    best = best.groupBy("raceId").agg(F.min(F.struct("milliseconds", "driverId", "lap")).alias("_b"))
     return best.select(
         "raceId", F.col("_b.driverId").alias("driverId"), F.col("_b.lap").alias("lap"),
         F.col("_b.milliseconds").alias("milliseconds"),
@@ -123,11 +114,10 @@ def grand_slam_flags(
     """
     null = {c: F.lit(None).cast(t) for c, t in (("resultId", "long"), ("positionText", "string"), ("grid", "int"), ("race", "string"), ("date", "date"))}
     cars = car_lap_facts(slam_laps(lap_times, races, since)).select(
-        "raceId", "driverId", "year", "lead_n", "lead_lo", "lead_hi", "last_lap", "best",
+        "raceId", "driverId", "year", "lead_n", "lead_lo", "lead_hi", "last_lap", "best_ms",
         *[v.alias(k) for k, v in null.items()],
     )
-    facts = {"lead_n": "long", "lead_lo": "int", "lead_hi": "int", "last_lap": "int",
-             "best": "struct<milliseconds:bigint,driverId:bigint,lap:int>"}
+    facts = {"lead_n": "long", "lead_lo": "int", "lead_hi": "int", "last_lap": "int", "best_ms": "long"}
     entries = res.filter(F.col("year") >= since).select(
         "raceId", "driverId", "year", *[F.lit(None).cast(t).alias(c) for c, t in facts.items()],
         "resultId", "positionText", "grid", "race", "date",

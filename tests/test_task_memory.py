@@ -27,3 +27,8 @@ def test_flagged_laps_are_sorted_once_and_never_hashed(spark, capsys, job):
 )
 def test_laps_are_spread_over_all_partitions(spark, capsys, job):
     assert "REPARTITION_BY_NUM" in _plan(spark, capsys, job)
+
+
+@pytest.mark.parametrize("job", ["driver_slams"])
+def test_laps_are_reduced_before_they_are_shuffled(spark, capsys, job):
+    assert "REPARTITION" not in _plan(spark, capsys, job)
