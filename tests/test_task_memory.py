@@ -15,7 +15,7 @@ def _plan(spark, capsys, job: str) -> str:
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("job", ["lap_deltas"])
+@pytest.mark.parametrize("job", ["lap_deltas", "pit_flags"])
 def test_flagged_laps_are_sorted_once_and_never_hashed(spark, capsys, job):
     plan = _plan(spark, capsys, job)
     assert plan.count("Sort [") == 1 and "HashAggregate" not in plan
