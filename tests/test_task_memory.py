@@ -23,7 +23,7 @@ def test_flagged_laps_are_sorted_once_and_never_hashed(spark, capsys, job):
 
 @pytest.mark.parametrize(
     "job",
-    ["race_pace_gap", "overtake_pool", "place_gain_sources", "lead_stints", "race_trace"],
+    ["race_pace_gap", "overtake_pool", "position_moves", "place_gain_sources", "lead_stints", "race_trace"],
 )
 def test_laps_are_spread_over_all_partitions(spark, capsys, job):
     assert "REPARTITION_BY_NUM" in _plan(spark, capsys, job)
