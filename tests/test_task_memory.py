@@ -29,6 +29,6 @@ def test_laps_are_spread_over_all_partitions(spark, capsys, job):
     assert "REPARTITION_BY_NUM" in _plan(spark, capsys, job)
 
 
-@pytest.mark.parametrize("job", ["driver_slams", "grand_slam_flags", "led_every_lap"])
+@pytest.mark.parametrize("job", ["driver_slams", "excluded_slams", "grand_slam_flags", "led_every_lap"])
 def test_laps_are_reduced_before_they_are_shuffled(spark, capsys, job):
     assert "REPARTITION" not in _plan(spark, capsys, job)
