@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lapforge.functions.expressions import display_name, repeats_previous, round_half_even_ratio
 from lapforge.functions.sql import RES_CTE, laps_cte, sql_round_ratio
-from lapforge.sources.storage import materialize, run_folder, spread
+from lapforge.sources.storage import materialize, partitions_for, run_folder, spread
 
 SINCE = 2015
 LAP_COLUMNS = ["raceId", "driverId", "lap", "position", "milliseconds"]
@@ -141,7 +141,7 @@ def flagged_laps(lap_times: DataFrame, pit_stops: DataFrame, races: DataFrame, s
         F.lit(None).cast("long").alias("milliseconds"),
         F.lit(False).alias("_driven"),
     )
-    rows = spread(laps.unionByName(stops).join(_calendar(races, since), "raceId"), "raceId")
+    rows = spread(laps.unionByName(stops).join(_calendar(races, since), "raceId"), partitions_for(lap_times), "raceId", "driverId")
     by_car = Window.partitionBy("raceId", "driverId")
     order = ["lap", "_driven", "position", "milliseconds"]
     in_order, by_lap = by_car.orderBy(*order), by_car.orderBy("lap")

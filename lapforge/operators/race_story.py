@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapforge.functions.expressions import repeats_previous
-from lapforge.sources.storage import spread
+from lapforge.sources.storage import partitions_for, spread
 
 # A rival's stop counts as an answer up to so many laps later.
 ANSWER_LAPS = 5
@@ -20,7 +20,7 @@ def lead_stints(lap_times: DataFrame) -> DataFrame:
     race; a race's laps are few however many races there are.  Copies change no
     greatest lap, so only those of lead laps are removed.
     """
-    laps = spread(lap_times.select("raceId", "driverId", "lap", "position"), "raceId")
+    laps = spread(lap_times.select("raceId", "driverId", "lap", "position"), partitions_for(lap_times), "raceId")
     earlier = Window.partitionBy("raceId", "driverId").orderBy("lap").rangeBetween(Window.unboundedPreceding, -1)
     leads = laps.select(
         "*",
@@ -113,7 +113,7 @@ def race_trace(lap_times: DataFrame) -> DataFrame:
 
     Of several cars in first place the one with the least known time leads.
     """
-    laps = spread(lap_times.select("raceId", "driverId", "lap", "position", "milliseconds"), "raceId")
+    laps = spread(lap_times.select("raceId", "driverId", "lap", "position", "milliseconds"), partitions_for(lap_times), "raceId")
     by_car, order = Window.partitionBy("raceId", "driverId"), ["lap", "position", "milliseconds"]
     laps = laps.withColumn("_copy", repeats_previous(by_car.orderBy(*order), *order)).filter("NOT _copy")
     so_far = by_car.orderBy("lap")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
 from lapforge.plans import jobs
+from lapforge.sources import storage
 
 
 def _plan(spark, capsys, job: str) -> str:
@@ -32,3 +34,11 @@ def test_laps_are_spread_over_all_partitions(spark, capsys, job):
 @pytest.mark.parametrize("job", ["driver_slams", "excluded_slams", "grand_slam_flags", "led_every_lap"])
 def test_laps_are_reduced_before_they_are_shuffled(spark, capsys, job):
     assert "REPARTITION" not in _plan(spark, capsys, job)
+
+
+@pytest.mark.parametrize("job", ["pit_flags"])
+def test_partitions_grow_with_the_laps(spark, capsys, monkeypatch, job):
+    laps = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/lap_times.parquet").count()
+    monkeypatch.setattr(storage, "ROWS_PER_TASK", laps // 50)
+    parts = re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", _plan(spark, capsys, job))
+    assert parts and all(int(n) >= 50 for n in parts)
