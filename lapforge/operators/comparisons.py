@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lapforge.functions.expressions import finishing_place
 from lapforge.operators.laps import _PIT_CTE, SINCE
 from lapforge.operators.qualifying import _PAIRS_CTE
+from lapforge.sources.storage import spread
 
 
 def constructor_h2h_matrix(pairs: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:
@@ -82,12 +83,12 @@ FROM d JOIN car ON d.raceId = car.raceId AND d.driverId = car.driverId
 """
 
 
-def race_pace_gap(flagged: DataFrame, results: DataFrame) -> DataFrame:
+def race_pace_gap(flagged: DataFrame, results: DataFrame, partitions: int) -> DataFrame:
     """Per season and driver: median lap-time gap to teammates on laps that both ran clear of pit stops.
 
     Each race and teammate gives one median first, so a long race or a missing
     lap weighs no more than others.  A team's cars per race are few, so pairing
-    them does not multiply the laps.
+    them does not multiply the laps, which are moved in ``partitions`` parts.
     """
     clean = flagged.filter("has_prev AND NOT pit_in AND NOT pit_out").select("raceId", "driverId", "year", "lap", "milliseconds")
     entries = results.select("raceId", "constructorId", "driverId").distinct()
@@ -96,8 +97,9 @@ def race_pace_gap(flagged: DataFrame, results: DataFrame) -> DataFrame:
         .filter("driverId != mate_id").select("raceId", "driverId", "mate_id").distinct()
     )
     other = clean.select("raceId", F.col("driverId").alias("mate_id"), "lap", F.col("milliseconds").alias("_mate_ms"))
+    paired = spread(clean.join(mates, ["raceId", "driverId"]), partitions, "raceId", "mate_id", "lap")
     return (
-        clean.join(mates, ["raceId", "driverId"]).join(other, ["raceId", "mate_id", "lap"])
+        spread(paired.join(other, ["raceId", "mate_id", "lap"]), partitions, "raceId", "driverId", "mate_id")
         .groupBy("year", "raceId", "driverId", "mate_id")
         .agg(F.median(F.col("milliseconds") - F.col("_mate_ms")).alias("_gap"), F.count(F.lit(1)).alias("_laps"))
         .groupBy("year", "driverId")
