@@ -36,7 +36,7 @@ def test_laps_are_reduced_before_they_are_shuffled(spark, capsys, job):
     assert "REPARTITION" not in _plan(spark, capsys, job)
 
 
-@pytest.mark.parametrize("job", ["pit_flags", "race_pace_gap", "race_trace", "place_gain_sources", "season_summary", "overtakes_by_ratio", "overtake_pool"])
+@pytest.mark.parametrize("job", ["pit_flags", "race_pace_gap", "race_trace", "place_gain_sources", "season_summary", "overtakes_by_ratio", "overtake_pool", "position_moves"])
 def test_partitions_grow_with_the_laps(spark, capsys, monkeypatch, job):
     laps = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/lap_times.parquet").count()
     monkeypatch.setattr(storage, "ROWS_PER_TASK", laps // 50)
