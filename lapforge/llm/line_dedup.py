@@ -69,6 +69,17 @@ def _keyed(lines: DataFrame, edits: int) -> DataFrame:
     return runs.filter(_allowed(length, edits) == F.col("allowed")).select(F.xxhash64("segment", length, run).alias("key"), "of", own.alias("own"))
 
 
+def _shared(keyed: DataFrame) -> DataFrame:
+    """Segments that one line has as its own and others may share: ``key``, and ``n``, the times it was found.
+
+    There are some twenty runs of words per line, so that only their keys are
+    shuffled and not their lines.  For that, a segment which one line alone holds
+    twice also counts as shared; it links nothing.
+    """
+    found = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("own").alias("own"))
+    return found.filter("own AND n > 1").select("key", "n")
+
+
 def _word_bytes(line: str) -> Column:
     """Two bytes per word of ``line``, which read as UTF-16 are one character."""
     words = F.array_remove(F.split(line, SPACES), "")
@@ -99,9 +110,7 @@ def near_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     known = materialize(known, run_folder(spark, "line-words")).withColumn("size", (F.octet_length("words") / 2).cast("int"))
     keyed = _keyed(known, edits)
 
-    # Segments that one line has as its own and others may share.
-    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("of").alias("low"), F.max("of").alias("high"), F.max("own").alias("own"))
-    shared = materialize(shared.filter("own AND low < high").select("key", "n"), run_folder(spark, "shared-segments"))
+    shared = materialize(_shared(keyed), run_folder(spark, "shared-segments"))
     met = materialize(keyed.join(_few(shared, 2), "key"), run_folder(spark, "lines-met"))
     # The line whose segments most others share is the likeliest to be near to all of them.
     known_by = materialize(met.groupBy("of").agg(F.sum("n").alias("weight")), run_folder(spark, "line-candidates"))

@@ -131,6 +131,15 @@ def test_near_lines_group_like_all_pairs(spark):
     assert len(pairs) > 50
 
 
+def test_shared_segments_are_found_without_moving_lines(spark, capsys):
+    keyed = spark.createDataFrame([(1, 7, True), (1, 8, False), (2, 7, False), (2, 8, False), (3, 7, True)], "key long, of long, own boolean")
+    shared = line_dedup._shared(keyed)
+    assert [tuple(r) for r in shared.collect()] == [(1, 2)]
+    capsys.readouterr()
+    shared.explain()
+    assert "(of#" not in capsys.readouterr().out
+
+
 def test_repeated_lines_go(spark):
     docs = spark.createDataFrame(
         [(1, "hi\n\nthis line has words enough to be compared with others 1", 0), (2, "new\nhi\n\nthis line has words enough to be compared with others 2", 0), (None, "hi", 0), (3, None, 0)],
