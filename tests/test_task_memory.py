@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from lapforge.operators import laps
 from lapforge.plans import jobs
 from lapforge.sources import storage
 
@@ -42,3 +43,10 @@ def test_partitions_grow_with_the_laps(spark, capsys, monkeypatch, job):
     monkeypatch.setattr(storage, "ROWS_PER_TASK", laps // 50)
     parts = re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", _plan(spark, capsys, job))
     assert parts and all(int(n) >= 50 for n in parts)
+
+
+def test_partitions_of_placed_drivers_grow_with_the_laps(spark, capsys, monkeypatch):
+    monkeypatch.setattr(laps, "materialize", lambda df, folder: df)
+    monkeypatch.setattr(storage, "ROWS_PER_TASK", 100)
+    parts = re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", _plan(spark, capsys, "overtake_rank"))
+    assert parts and all(int(n) >= 50 for n in parts)
