@@ -8,8 +8,9 @@ import re
 import pytest
 
 from lapforge.operators import laps
-from lapforge.plans import jobs
+from lapforge.plans import documents, jobs
 from lapforge.sources import storage
+from lapforge.sources.tables import load_tables
 
 
 def _plan(spark, capsys, job: str) -> str:
@@ -50,3 +51,15 @@ def test_partitions_of_placed_drivers_grow_with_the_laps(spark, capsys, monkeypa
     monkeypatch.setattr(storage, "ROWS_PER_TASK", 100)
     parts = re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", _plan(spark, capsys, "overtake_rank"))
     assert parts and all(int(n) >= 50 for n in parts)
+
+
+def test_partitions_of_documents_grow_with_the_laps(spark, capsys, monkeypatch):
+    tables = {}
+    monkeypatch.setattr(documents, "materialize", lambda df, folder: tables.setdefault(folder, df))
+    monkeypatch.setattr(storage, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(laps, "materialize", lambda df, folder: df)
+    documents.driver_documents(load_tables(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001"), "work")
+    capsys.readouterr()
+    tables["work/lap_facts"].explain()
+    parts = re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert parts and all(int(n) >= 50 for n in parts)
