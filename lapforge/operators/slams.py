@@ -2,7 +2,8 @@
 
 Only distinct lap rows of races from 1982 count; the minimum race length
 keeps abandoned races from counting as slams.  Laps are reduced to one row per
-car, and one per lead lap, where they are read, so only those rows are shuffled.
+car, and one per lead lap, where they are read, so only those rows are shuffled,
+however many races there are to join.
 """
 
 from __future__ import annotations
@@ -15,29 +16,33 @@ from lapforge.functions.sql import RES_CTE, laps_cte
 
 SLAM_SINCE = 1982
 MIN_LAPS = 20
-LAP_COLUMNS = ["raceId", "driverId", "lap", "position", "milliseconds"]
 
 
-def slam_laps(lap_times: DataFrame, races: DataFrame, since: int = SLAM_SINCE) -> DataFrame:
-    """Lap rows of races from ``since`` on, with their year; ``car_lap_facts`` counts copies once."""
-    return lap_times.select(*LAP_COLUMNS).join(races.filter(F.col("year") >= since).select("raceId", "year"), "raceId")
+def _races_from(races: DataFrame, since: int) -> DataFrame:
+    """Races from ``since`` on with their year, to join with rows reduced from laps.
+
+    Joined with the laps themselves, more races than can be broadcast would have
+    every lap shuffled and sorted.
+    """
+    return races.filter(F.col("year") >= since).select("raceId", "year").distinct()
 
 
-def car_lap_facts(laps: DataFrame) -> DataFrame:
-    """Per race and car: lead-lap count, first and last lead lap, last lap and least lap time.
+def car_lap_facts(lap_times: DataFrame, races: DataFrame, since: int = SLAM_SINCE) -> DataFrame:
+    """Per race from ``since`` and car: lead-lap count, first and last lead lap, last lap and least lap time.
 
     Of all measures only the count depends on copies, so that only lead laps are
     compared with each other and the laps are never held or sorted as a whole.
     """
     lead_lap = F.when(F.col("position") == 1, F.col("lap"))
     lead_ms = F.when(F.col("position") == 1, F.col("milliseconds"))
-    return laps.groupBy("raceId", "driverId", "year").agg(
+    cars = lap_times.groupBy("raceId", "driverId").agg(
         F.count_distinct(lead_lap, lead_ms).alias("lead_n"),
         F.min(lead_lap).alias("lead_lo"),
         F.max(lead_lap).alias("lead_hi"),
         F.max("lap").alias("last_lap"),
         F.min("milliseconds").alias("best_ms"),
     )
+    return cars.join(_races_from(races, since), "raceId")
 
 
 def _race_level(cars: DataFrame) -> DataFrame:
@@ -46,9 +51,9 @@ def _race_level(cars: DataFrame) -> DataFrame:
     return cars.withColumns({"n_laps": F.max("last_lap").over(race), "race_best": F.min(F.when(F.col("best_ms").isNotNull(), F.struct("best_ms", "driverId"))).over(race)})
 
 
-def race_lengths(laps: DataFrame) -> DataFrame:
+def race_lengths(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     """Per race with lap rows: its year and the greatest lap number of any car."""
-    return car_lap_facts(laps).groupBy("raceId", "year").agg(F.max("last_lap").alias("n_laps"))
+    return car_lap_facts(lap_times, races).groupBy("raceId", "year").agg(F.max("last_lap").alias("n_laps"))
 
 
 RACE_LENGTHS_SQL = f"""
@@ -61,9 +66,9 @@ def _leads_all(n_laps) -> Column:
     return (F.col("lead_n") == n_laps) & (F.col("lead_lo") == 1) & (F.col("lead_hi") == n_laps)
 
 
-def led_every_lap(laps: DataFrame) -> DataFrame:
+def led_every_lap(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     """Drivers whose lead laps in a race number ``n_laps`` and run from lap 1 to ``n_laps``."""
-    return _race_level(car_lap_facts(laps)).filter(_leads_all(F.col("n_laps"))).select("raceId", "driverId", "n_laps")
+    return _race_level(car_lap_facts(lap_times, races)).filter(_leads_all(F.col("n_laps"))).select("raceId", "driverId", "n_laps")
 
 
 _SLAM_LAP_CTE = f"""{laps_cte(SLAM_SINCE)},
@@ -82,12 +87,12 @@ SELECT raceId, driverId, n_laps FROM lel
 """
 
 
-def race_fastest_lap(laps: DataFrame) -> DataFrame:
+def race_fastest_lap(lap_times: DataFrame, races: DataFrame) -> DataFrame:
     """Per race, the lap row with the least time; ties to the lower driverId, then lap."""
     # The least time of each lap of a car comes first, which needs no order among whole rows.
-    best = laps.groupBy("raceId", "driverId", "lap").agg(F.min("milliseconds").alias("milliseconds"))
+    best = lap_times.groupBy("raceId", "driverId", "lap").agg(F.min("milliseconds").alias("milliseconds"))
     best = best.groupBy("raceId").agg(F.min(F.struct("milliseconds", "driverId", "lap")).alias("_b"))
-    return best.select(
+    return best.join(_races_from(races, SLAM_SINCE), "raceId", "left_semi").select(
         "raceId", F.col("_b.driverId").alias("driverId"), F.col("_b.lap").alias("lap"),
         F.col("_b.milliseconds").alias("milliseconds"),
     )
@@ -113,7 +118,7 @@ def grand_slam_flags(
     flags and null ``n_laps``, and a shared drive's rows get the same flags.
     """
     null = {c: F.lit(None).cast(t) for c, t in (("resultId", "long"), ("positionText", "string"), ("grid", "int"), ("race", "string"), ("date", "date"))}
-    cars = car_lap_facts(slam_laps(lap_times, races, since)).select(
+    cars = car_lap_facts(lap_times, races, since).select(
         "raceId", "driverId", "year", "lead_n", "lead_lo", "lead_hi", "last_lap", "best_ms",
         *[v.alias(k) for k, v in null.items()],
     )

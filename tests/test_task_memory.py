@@ -38,6 +38,18 @@ def test_laps_are_reduced_before_they_are_shuffled(spark, capsys, job):
     assert "REPARTITION" not in _plan(spark, capsys, job)
 
 
+@pytest.mark.parametrize("job", ["driver_slams", "excluded_slams", "grand_slam_flags", "led_every_lap", "race_lengths", "slam_leaders", "slam_totals"])
+def test_laps_are_reduced_before_they_meet_more_races_than_can_be_broadcast(spark, capsys, job):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(spark, capsys, job)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    above_laps = re.split(r"FileScan parquet \[[^\]]*\blap#", plan)[:-1]
+    assert above_laps and all("HashAggregate" in part.rpartition("Exchange")[2] for part in above_laps)
+
+
 @pytest.mark.parametrize("job", ["pit_flags", "race_pace_gap", "race_trace", "place_gain_sources", "season_summary", "overtakes_by_ratio", "overtake_pool", "position_moves"])
 def test_partitions_grow_with_the_laps(spark, capsys, monkeypatch, job):
     laps = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/lap_times.parquet").count()
